@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -190,6 +191,7 @@ def ridge_by_key(
     fit_split: str,
     key: str = "symbol",
     penalty: float = RIDGE_PENALTY,
+    persist: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit one ridge model per key and score that key's rows.
 
@@ -201,9 +203,10 @@ def ridge_by_key(
 
     Returns ``(scored, models)``: ``scored`` has ``key, date, split, close,
     next_close, prediction``; ``models`` one row per key with the
-    standardisation statistics and coefficients.
+    standardisation statistics and coefficients. With ``persist`` the fitted
+    output is kept for reuse by both; release it with :func:`release`.
     """
-    cols = [key, "date", "split", "close", LABEL, *inputs]
+    cols = list(dict.fromkeys([key, "date", "split", "close", LABEL, *inputs]))
     scored_schema = StructType(
         [
             StructField(key, StringType()),
@@ -265,14 +268,31 @@ def ridge_by_key(
                 "intercept": [intercept],
             }
         )
-        return pd.concat([scored, model], ignore_index=True).reindex(columns=names)
+        both = pd.concat([scored, model], ignore_index=True).reindex(columns=names)
+        for c in ("inputs", "means", "sds", "coefs"):
+            # Score rows carry no arrays: missing, not NaN.
+            both[c] = both[c].astype(object).where(both[c].notna(), None)
+        return both
 
     both = df.select(*cols).groupBy(key).applyInPandas(fit_and_score, both_schema)
+    if persist:
+        both = both.persist(StorageLevel.MEMORY_AND_DISK)
     scored = both.where(F.col("kind") == "score").select(*[f.name for f in scored_schema.fields])
     models = both.where(F.col("kind") == "model").select(*[f.name for f in model_schema.fields])
+    scored._barwise_parents = [both] if persist else []
     return scored, models
 
 
+def release(scored: DataFrame) -> None:
+    """Drop the cached fit output behind a persisted :func:`ridge_by_key` result."""
+    for parent in _persisted_parents(scored):
+        parent.unpersist()
+
+
+def _persisted_parents(df: DataFrame):
+    return getattr(df, "_barwise_parents", [])
+
+
 def score_with_coefficients(df: DataFrame, models: DataFrame, key: str = "symbol") -> DataFrame:
     """Score rows with a stored per-key ridge model: ``close + sum(z * coef) + intercept``.
 

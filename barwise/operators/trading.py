@@ -288,7 +288,7 @@ def _classification_fold(key, accounts_pdf: pd.DataFrame, signals_pdf: pd.DataFr
     """
     out = []
     if accounts_pdf.empty or signals_pdf.empty:
-        return pd.DataFrame({f.name: [] for f in _FOLD_OUT.fields})
+        return _fold_frame(out)
     sig = signals_pdf.sort_values("symbol", kind="stable")
     sig_rows = [(r.symbol, r.signal, _to_units(r.close)) for r in sig.itertuples(index=False)]
     cash_rows = accounts_pdf[accounts_pdf["kind"] == "cash"]
@@ -312,7 +312,13 @@ def _classification_fold(key, accounts_pdf: pd.DataFrame, signals_pdf: pd.DataFr
                 seq += 1
                 out.append((r.account_id, seq, symbol, "sell", qty))
                 cash += qty * close
-    return pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields])
+    return _fold_frame(out)
+
+
+def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
+    names = [f.name for f in _FOLD_OUT.fields]
+    frame = pd.DataFrame(rows, columns=names)
+    return frame.astype({"account_id": object, "seq": "int32", "symbol": object, "side": object, "qty_units": "int64"})
 
 
 def plan_classification_orders(

@@ -371,3 +371,86 @@ def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return trd.team_exposure(_accounts(spark, data_dir), _positions(spark, data_dir), latest_close_asof(spark, data_dir))
+
+
+# --- jobs: feature build, training, scoring ---------------------------------------------------------
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """Run the vendor A feature build and return the published feature table."""
+    from barwise.plans.feature_build import read_features, run_feature_build
+    from barwise.sources.sinks import new_run_dir
+
+    out = run_feature_build(spark, data_dir, new_run_dir(spark, "features"), symbols=symbols)
+    return read_features(spark, out.features)
+
+
+def build_feature_table_vendor_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the vendor B feature build and return the published feature table."""
+    from barwise.plans.feature_build import VENDOR_B_COLUMNS, run_vendor_b_build
+    from barwise.sources.sinks import new_run_dir
+
+    path = run_vendor_b_build(spark, data_dir, new_run_dir(spark, "features_vendor_b"))
+    return spark.read.parquet(path).select(*VENDOR_B_COLUMNS)
+
+
+def feature_table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.fingerprint(inputs.published_features(spark, data_dir))
+
+
+def train_next_close_model(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
+    from barwise.plans.training import run_training
+
+    return run_training(spark, data_dir, model=model, team=team)["metrics"]
+
+
+def record_training_run(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
+    from barwise.plans.training import run_training
+
+    return run_training(spark, data_dir, model=model, team=team)["runs"]
+
+
+def train_pooled_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barwise.plans.training import run_pooled_training
+
+    return run_pooled_training(spark, data_dir, kind="linear")
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barwise.plans.training import run_pooled_training
+
+    return run_pooled_training(spark, data_dir, kind="gbt")
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barwise.plans.training import holdout_evaluation as evaluate
+
+    return evaluate(inputs.published_features(spark, data_dir), CUTOFF)
+
+
+def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barwise.plans.training import batch_score as score
+
+    return score(spark, data_dir).select("symbol", "date", "close", "prediction")
+
+
+def score_newest_bars(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
+    """Train per-symbol models if none are stored, score each symbol's newest row and append it to the log."""
+    from barwise.plans.scoring import score_newest_bars as score
+    from barwise.plans.training import latest_symbol_models, run_training
+
+    features = inputs.published_features(spark, data_dir)
+    models = latest_symbol_models(spark)
+    if models is None:
+        run_training(spark, data_dir, model=model, team=team)
+        models = latest_symbol_models(spark)
+    return score(
+        spark, features, models, read_table(spark, data_dir, "tickers"), inputs.prediction_log(spark, data_dir),
+        model=model, team=team,
+    )
+
+
+def daily_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barwise.plans.daily import run_daily
+
+    return run_daily(spark, data_dir)

@@ -12,6 +12,7 @@ Both assume one writer per table at a time.
 from __future__ import annotations
 
 import logging
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,13 @@ def work_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if conf:
+        spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own scratch space is shared enough.
+        local = tempfile.mkdtemp(prefix="barwise-")
+        spark.sparkContext.setCheckpointDir(local)
+        return local
     raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their outputs")
 
 
