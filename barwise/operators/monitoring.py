@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from barwise.functions import nan_to_null
 from barwise.operators.predictions import IDENTITY
@@ -131,41 +134,50 @@ def _pearson(a: Column, b: Column) -> Column:
     return F.when((F.count(F.lit(1)) >= 2) & (sd != 0), F.try_divide(F.covar_samp(a, b), sd))
 
 
+CORRELATION_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in (*IDENTITY, "col_a", "col_b")]
+    + [StructField("n", LongType()), StructField("pearson", DoubleType()), StructField("spearman", DoubleType())]
+)
+
+
+def _pair_pearson(x: np.ndarray, y: np.ndarray) -> float | None:
+    if len(x) < 2:
+        return None
+    dx, dy = x - x.mean(), y - y.mean()
+    sx, sy = np.sqrt((dx * dx).sum()), np.sqrt((dy * dy).sum())
+    if sx == 0 or sy == 0:
+        return None
+    return float((dx * dy).sum() / (sx * sy))
+
+
+def correlation_matrix(key: tuple, pdf: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    """Pairwise-complete Pearson and Spearman correlations of one log's numeric columns."""
+    values = {c: pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in names}
+    out = []
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            mask = ~np.isnan(values[a]) & ~np.isnan(values[b])
+            x, y = values[a][mask], values[b][mask]
+            rx = pd.Series(x).rank(method="average").to_numpy()
+            ry = pd.Series(y).rank(method="average").to_numpy()
+            out.append((*key, a, b, int(mask.sum()), _pair_pearson(x, y), _pair_pearson(rx, ry)))
+    return pd.DataFrame(out, columns=[f.name for f in CORRELATION_SCHEMA.fields])
+
+
 def feature_correlations(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
     """Pearson and Spearman correlation of each column pair per identity.
 
     Each pair uses the rows where both values are present; Spearman is the
     Pearson correlation of average ranks (ties share the mean rank), ranked
-    within those rows.
+    within those rows. Ranks depend on the pair (its rows), so expressing them
+    as windows would sort every row once per column pair; instead each log's
+    rows (a bounded group: a few per trading day) meet in one grouped pandas
+    pass that produces the log's whole matrix.
     """
     names = sorted(columns)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    long = rows.select(
-        *IDENTITY,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        nan_to_null(F.col(a)).alias("x"), nan_to_null(F.col(b)).alias("y"),
-                    )
-                    for a, b in pairs
-                ]
-            )
-        ).alias("p"),
-    ).select(*IDENTITY, "p.col_a", "p.col_b", "p.x", "p.y").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    part = Window.partitionBy(*IDENTITY, "col_a", "col_b")
-
-    def avg_rank(c: str) -> Column:
-        ordered = part.orderBy(c)
-        upto_peers = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return (F.rank().over(ordered) + F.count(F.lit(1)).over(upto_peers)) / 2.0
-
-    ranked = long.withColumn("rx", avg_rank("x")).withColumn("ry", avg_rank("y"))
-    return ranked.groupBy(*IDENTITY, "col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        _pearson(F.col("x"), F.col("y")).alias("pearson"),
-        _pearson(F.col("rx"), F.col("ry")).alias("spearman"),
+    clean = rows.select(*IDENTITY, *[nan_to_null(F.col(c)).alias(c) for c in names])
+    return clean.groupBy(*IDENTITY).applyInPandas(
+        lambda key, pdf: correlation_matrix(key, pdf, names), CORRELATION_SCHEMA
     )
 
 

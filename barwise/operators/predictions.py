@@ -29,11 +29,6 @@ def log_names(log: DataFrame) -> DataFrame:
     return with_identity(counts).select("source_file", "stock", "model", "team", "n_rows")
 
 
-def _winner_order() -> Column:
-    # Latest run first (null run_ts oldest), then the larger prediction, then the larger signal.
-    return F.struct("run_ts", "prediction", "signal")
-
-
 def dedup_log(log: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """One row per (stock, model, team, date), the latest run winning; ``copies`` counts the reruns.
 
@@ -43,12 +38,21 @@ def dedup_log(log: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """
     rows = with_identity(log).withColumn("date", iso_date("date")).where(F.col("date").isNotNull())
     carried = [c for c in (keep or log.columns) if c not in ("date",)]
-    # Co-locate each log once; the collapse and later per-log windows reuse this partitioning.
+    # Co-locate each log once; the collapse and later per-log windows reuse this partitioning
+    # (a log holds a few rows per trading day, so a log is a bounded group).
     rows = rows.repartition(*IDENTITY)
-    winner = F.max(F.struct(_winner_order().alias("o"), *[F.col(c) for c in carried]))
-    return rows.groupBy(*IDENTITY, "date").agg(winner.alias("w"), F.count(F.lit(1)).alias("copies")).select(
-        *IDENTITY, "date", *[F.col(f"w.{c}").alias(c) for c in carried], "copies"
+    same_key = Window.partitionBy(*IDENTITY, "date")
+    order = [F.col(c).desc_nulls_last() for c in ("run_ts", "prediction", "signal")]
+    # Remaining columns only break exact ties, so the winner never depends on input order.
+    order += [F.col(c).desc_nulls_last() for c in carried if c not in ("run_ts", "prediction", "signal")]
+    ranked = rows.select(
+        *IDENTITY,
+        "date",
+        *carried,
+        F.row_number().over(same_key.orderBy(*order)).alias("_rn"),
+        F.count(F.lit(1)).over(same_key).alias("copies"),
     )
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def align(deduped: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
