@@ -86,7 +86,7 @@ def cutoff_split(features: DataFrame, cutoff, key: str = "symbol", order: str =
     return (
         features.withColumn("_next_date", next_date)
         .withColumn("side", side)
-        .where(~((F.col("side") == "history") & (F.col("_next_date") > c)))
+        .where(~((F.col("side") == "history") & F.coalesce(F.col("_next_date") > c, F.lit(False))))
         .drop("_next_date")
     )
 
