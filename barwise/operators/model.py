@@ -159,18 +159,26 @@ def metrics_long(metrics: DataFrame, keys) -> DataFrame:
 
 # --- per-symbol ridge --------------------------------------------------------------------------------
 
-RIDGE_PENALTY = 10.0
+# Ridge penalty per fitting row (the inputs are standardised, so it is scale free).
+RIDGE_PENALTY = 0.01
+# Standardised inputs are clipped to this many deviations: a vendor series that stops (and is
+# filled with 0) must not swing a forecast far outside anything seen in training.
+Z_LIMIT = 4.0
 
 
 def _ridge_fit(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Ridge on centred data; returns coefficients and intercept."""
+    """Ridge regression with the intercept penalised like every coefficient.
+
+    Returns coefficients and intercept. The target is the day's move, so a
+    penalised intercept keeps a few extreme moves in the history (a missing
+    price filled with 0, say) from turning into a standing drift forecast.
+    """
     if len(y) == 0:
         return np.zeros(x.shape[1]), 0.0
-    xm, ym = x.mean(axis=0), y.mean()
-    xc, yc = x - xm, y - ym
-    a = xc.T @ xc + penalty * np.eye(x.shape[1])
-    coef = np.linalg.solve(a, xc.T @ yc)
-    return coef, float(ym - xm @ coef)
+    xa = np.hstack([x, np.ones((len(y), 1))])
+    a = xa.T @ xa + penalty * np.eye(xa.shape[1])
+    sol = np.linalg.solve(a, xa.T @ y)
+    return sol[:-1], float(sol[-1])
 
 
 def _standardise_block(x: np.ndarray, fit_rows: np.ndarray):
@@ -181,7 +189,7 @@ def _standardise_block(x: np.ndarray, fit_rows: np.ndarray):
         mean, sd = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     sd = np.nan_to_num(sd)
     safe = np.where(sd > 0, sd, 1.0)
-    z = np.where(sd > 0, (x - mean) / safe, 0.0)
+    z = np.clip(np.where(sd > 0, (x - mean) / safe, 0.0), -Z_LIMIT, Z_LIMIT)
     return z, mean, sd
 
 
@@ -192,6 +200,7 @@ def ridge_by_key(
     key: str = "symbol",
     penalty: float = RIDGE_PENALTY,
     persist: bool = False,
+    check_split: str | None = "validation",
 ) -> tuple[DataFrame, DataFrame]:
     """Fit one ridge model per key and score that key's rows.
 
@@ -203,7 +212,10 @@ def ridge_by_key(
 
     Returns ``(scored, models)``: ``scored`` has ``key, date, split, close,
     next_close, prediction``; ``models`` one row per key with the
-    standardisation statistics and coefficients. With ``persist`` the fitted
+    standardisation statistics and coefficients. When rows of ``check_split``
+    exist, the fitted move is scaled by the weight in [0, 1] that fits them
+    best, so a model that does not help there falls back to the naive
+    forecast. With ``persist`` the fitted
     output is kept for reuse by both; release it with :func:`release`.
     """
     cols = list(dict.fromkeys([key, "date", "split", "close", LABEL, *inputs]))
@@ -241,9 +253,21 @@ def ridge_by_key(
         x = pdf[list(inputs)].to_numpy(dtype="float64", na_value=0.0)
         close = pdf["close"].to_numpy(dtype="float64", na_value=0.0)
         y = pdf[LABEL].to_numpy(dtype="float64", na_value=np.nan)
-        fit_rows = (pdf["split"] == fit_split).to_numpy() & ~np.isnan(y)
+        # Rows whose close or next close is a filled gap (0) would teach the model jumps that never
+        # happened; they are scored but not learned from.
+        usable = ~np.isnan(y) & (close > 0) & (np.nan_to_num(y) > 0)
+        fit_rows = (pdf["split"] == fit_split).to_numpy() & usable
         z, mean, sd = _standardise_block(x, fit_rows)
-        coef, intercept = _ridge_fit(z[fit_rows], (y - close)[fit_rows], penalty)
+        coef, intercept = _ridge_fit(z[fit_rows], (y - close)[fit_rows], penalty * max(int(fit_rows.sum()), 1))
+        check = ((pdf["split"] == check_split).to_numpy() & usable) if check_split else np.zeros(len(y), bool)
+        if check.any():
+            # Shrink the predicted move towards 0 (tomorrow closes like today) by the weight in
+            # [0, 1] that fits the held-out check rows best.
+            move = (z @ coef + intercept)[check]
+            actual = (y - close)[check]
+            denom = float(move @ move)
+            weight = min(max(float(move @ actual) / denom, 0.0), 1.0) if denom > 0 else 0.0
+            coef, intercept = coef * weight, intercept * weight
         pred = close + z @ coef + intercept
         scored = pd.DataFrame(
             {

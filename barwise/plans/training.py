@@ -166,7 +166,9 @@ def run_pooled_training(
     rows, stats = pooled_rows(features)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = rows.where((F.col("split") == "train") & F.col("z_label").isNotNull())
+        # Filled gaps (a close of 0) are scored but not learned from.
+        usable = F.col("z_label").isNotNull() & (F.col("close") > 0) & (F.col("next_close") > 0)
+        train = rows.where((F.col("split") == "train") & usable)
         fitted = mdl.pooled_pipeline(kind).fit(train)
         path = f"{store}/pooled_{kind}"
         fitted.write().overwrite().save(f"{path}/pipeline")
