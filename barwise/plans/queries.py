@@ -454,3 +454,12 @@ def daily_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from barwise.plans.daily import run_daily
 
     return run_daily(spark, data_dir)
+
+
+def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sma, ema, dema and rsi of every current bar, computed from the bars in one pass per symbol.
+
+    The batch rebuild of what the streaming refresh maintains incrementally;
+    run it after late bars have been merged, since a stream cannot rewrite history.
+    """
+    return feat.indicator_series(_bar_closes(spark, data_dir)).select("symbol", "date", "close", "sma", "ema", "dema", "rsi")
