@@ -115,17 +115,21 @@ def _long_numeric(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
 def column_profile(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
     """Per identity and numeric column: counts, missing, distinct, quartiles, mean and deviation."""
     v = F.col("value")
+    # One percentile buffer serves all three quartiles.
+    quartiles = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return _long_numeric(rows, columns).groupBy(*IDENTITY, "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(v.isNull()).alias("n_missing"),
         F.count_distinct(v).alias("n_distinct"),
         F.min(v).alias("min_value"),
-        F.percentile(v, 0.25).alias("p25"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("p75"),
+        quartiles.alias("q"),
         F.max(v).alias("max_value"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
+    ).select(
+        *IDENTITY, "column_name", "n_rows", "n_missing", "n_distinct", "min_value",
+        F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"),
+        "max_value", "mean", "std",
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +26,37 @@ MODES = ("regression", "classification")
 PLAN_COLUMNS = tuple(f.name for f in ORDER_PLAN.fields)
 
 
+def _inputs(spark: SparkSession, data_dir: str, mode: str, threshold: float) -> dict[str, DataFrame]:
+    """Accounts, net positions, latest closes and the team signals the plan needs."""
+    tickers = read_table(spark, data_dir, "tickers")
+    accounts = read_table(spark, data_dir, "accounts")
+    positions = trd.account_positions(read_table(spark, data_dir, "holdings"), accounts)
+    closes = trd.latest_close_asof(inputs.current_bars(spark, data_dir))
+    deduped = inputs.deduped_log(spark, data_dir, keep=("run_ts", "prediction", "signal"))
+    if mode == "regression":
+        signals = trd.return_signals(pred.latest_predictions(deduped, tickers), closes, threshold)
+    else:
+        signals = pred.latest_signals(deduped, tickers)
+    return {"accounts": accounts, "positions": positions, "closes": closes, "signals": signals}
+
+
+def _plan(spark: SparkSession, mode: str, parts: dict[str, DataFrame]) -> DataFrame:
+    if mode == "regression":
+        return trd.plan_regression_orders(parts["accounts"], parts["positions"], parts["signals"])
+    return trd.plan_classification_orders(parts["accounts"], parts["positions"], parts["signals"], parts["closes"])
+
+
 def plan_orders(
     spark: SparkSession,
     data_dir: str,
     mode: str = "regression",
     threshold: float = trd.DEFAULT_THRESHOLD,
-    loss_rule: str = "first",
 ) -> DataFrame:
     """The order plan for every team account (lazy; see :func:`run_trading` for the job)."""
     if mode not in MODES:
         log.warning("unknown trading mode %r: no orders are planned", mode)
         return trd.empty_plan(spark)
-    tickers = read_table(spark, data_dir, "tickers")
-    accounts = read_table(spark, data_dir, "accounts")
-    positions = trd.account_positions(read_table(spark, data_dir, "holdings"), accounts)
-    closes = trd.latest_close_asof(inputs.current_bars(spark, data_dir))
-    deduped = inputs.deduped_log(spark, data_dir, keep=("run_ts", "prediction", "signal"))
-    if mode == "regression":
-        signals = trd.return_signals(pred.latest_predictions(deduped, tickers), closes, threshold)
-        if loss_rule != "first":
-            raise ValueError("the regression plan sells the first held loss; other rules are for loss_exits()")
-        return trd.plan_regression_orders(accounts, positions, signals)
-    team_signals = pred.latest_signals(deduped, tickers)
-    return trd.plan_classification_orders(accounts, positions, team_signals, closes)
+    return _plan(spark, mode, _inputs(spark, data_dir, mode, threshold))
 
 
 def run_trading(
@@ -57,11 +66,27 @@ def run_trading(
     threshold: float = trd.DEFAULT_THRESHOLD,
     out_root: str | None = None,
 ) -> DataFrame:
-    """Write the order plan table under ``out_root`` and return it."""
+    """Write the order plan table under ``out_root`` and return it.
+
+    Signals (one row per team and symbol) and net positions feed several
+    branches of the plan (loss exit, best gain, rotation, buy), so they are
+    materialised once per run instead of being recomputed by each branch.
+    """
     out_root = out_root or new_run_dir(spark, f"order_plan_{mode}")
-    plan = plan_orders(spark, data_dir, mode=mode, threshold=threshold)
-    plan.select(*PLAN_COLUMNS).write.mode("overwrite").parquet(f"{out_root}/order_plan")
-    return spark.read.parquet(f"{out_root}/order_plan").select(*PLAN_COLUMNS)
+    path = f"{out_root}/order_plan"
+    if mode not in MODES:
+        log.warning("unknown trading mode %r: no orders are planned", mode)
+        trd.empty_plan(spark).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).select(*PLAN_COLUMNS)
+    parts = _inputs(spark, data_dir, mode, threshold)
+    cached = {k: parts[k].persist(StorageLevel.MEMORY_AND_DISK) for k in ("positions", "signals", "closes")}
+    try:
+        plan = _plan(spark, mode, {**parts, **cached})
+        plan.select(*PLAN_COLUMNS).write.mode("overwrite").parquet(path)
+    finally:
+        for df in cached.values():
+            df.unpersist()
+    return spark.read.parquet(path).select(*PLAN_COLUMNS)
 
 
 def latest_prediction_exports(latest: DataFrame) -> DataFrame:
