@@ -113,3 +113,18 @@ def write_team_exports(latest: DataFrame, exports: DataFrame, path: str) -> None
         .partitionBy("team")
         .text(f"{path}/json")
     )
+
+
+def batch_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the ``batch=<id>`` folders under ``root`` (empty when it does not exist)."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
