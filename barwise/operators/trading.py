@@ -9,8 +9,8 @@ Accounts can be far more numerous than symbols, and one team can own a large
 share of them. Per-account work therefore joins on (team, symbol) or
 (account, symbol) keys, never pairs every account with every team symbol; the
 one inherently sequential plan (classification mode, where each buy depends on
-the cash left by the previous one) runs as a grouped pandas fold over salted
-account buckets, so a large team is spread over many tasks.
+the cash left by the previous one) runs as a grouped pandas fold over account
+buckets sized to each team, so a large team is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -326,7 +326,7 @@ def plan_classification_orders(
     positions: DataFrame,
     team_signals: DataFrame,
     closes: DataFrame,
-    buckets: int = 16,
+    accounts_per_bucket: int = 20_000,
 ) -> DataFrame:
     """Order plan in classification mode.
 
@@ -335,17 +335,24 @@ def plan_classification_orders(
     shares and pays for them, ``sell`` and held sells the whole position and
     adds the proceeds. Symbols without a signal or a close are skipped.
 
-    Accounts of a team are spread over ``buckets`` groups by a hash of the
-    account id; each group receives the team's signal list once, so a team with
-    many accounts runs in parallel and no account-by-symbol table is built.
+    Each buy depends on the cash the previous step left, so the walk is
+    sequential per account. Accounts of a team are spread by a hash of the
+    account id over as many groups as the team needs to keep about
+    ``accounts_per_bucket`` accounts in each; every group receives its team's
+    signal list once, so a team holding most accounts runs on many tasks and
+    no account-by-symbol table is built.
     """
     sig = (
         team_signals.select("team", "symbol", "signal")
         .join(closes.select("symbol", "close").where(F.col("close").isNotNull()), "symbol")
         .where(F.col("signal").isin("buy", "sell"))
     )
-    bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
-    team_accounts = _team_accounts(accounts).withColumn("bucket", bucket)
+    team_accounts = _team_accounts(accounts)
+    sizes = team_accounts.groupBy("team").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(accounts_per_bucket))).cast("int").alias("n_buckets")
+    )
+    bucket = F.pmod(F.xxhash64("account_id"), F.col("n_buckets")).cast("int")
+    team_accounts = team_accounts.join(sizes, "team").withColumn("bucket", bucket).drop("n_buckets")
     cash = team_accounts.select(
         "team", "bucket", "account_id", F.lit(None).cast("string").alias("symbol"),
         F.lit("cash").alias("kind"), F.col("cash").cast("string").alias("amount"),
@@ -358,8 +365,8 @@ def plan_classification_orders(
             "team", "bucket", "account_id", "symbol", F.lit("position").alias("kind"), F.col("qty").cast("string").alias("amount")
         )
     )
-    sig_per_bucket = sig.select(
-        "team", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"), "symbol", "signal", "close"
+    sig_per_bucket = sig.join(sizes, "team").select(
+        "team", F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1)).alias("bucket"), "symbol", "signal", "close"
     )
     left = cash.unionByName(pos)
     folded = left.groupBy("team", "bucket").cogroup(sig_per_bucket.groupBy("team", "bucket")).applyInPandas(

@@ -102,3 +102,50 @@ def test_plan_never_oversells(spark):
     for r in plan:
         if r["side"] == "sell":
             assert r["qty"] <= held[r["symbol"]]
+
+
+def _brute_force_classification(accounts, holdings, signals, closes):
+    """Straight Python walk of the classification rules with exact decimals."""
+    orders = []
+    for account_id, team, cash in sorted(accounts):
+        held = {s: q for a, s, q in holdings if a == account_id}
+        seq = 0
+        for symbol in sorted(s for t, s in signals if t == team):
+            signal = signals[(team, symbol)]
+            if symbol not in closes:
+                continue
+            close = Decimal(str(closes[symbol])).quantize(Decimal("0.0001"))
+            qty = held.get(symbol, Decimal(0))
+            if signal == "buy" and qty <= 0 and close > 0:
+                n = cash // close if cash > 0 else 0
+                if n > 0:
+                    seq += 1
+                    orders.append((account_id, seq, symbol, "buy", Decimal(n)))
+                    cash -= n * close
+            elif signal == "sell" and qty > 0:
+                seq += 1
+                orders.append((account_id, seq, symbol, "sell", qty))
+                cash += qty * close
+    return orders
+
+
+def test_classification_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    symbols = [f"S{i:02d}" for i in range(12)]
+    # Made-up accounts, holdings, signals and closes.
+    accounts = [(f"a{i:03d}", rng.choice(["t1", "t2"]), Decimal(rng.randint(-50, 5000)) / 4) for i in range(40)]
+    holdings = [(a, s, Decimal(rng.randint(1, 20))) for a, _, _ in accounts for s in rng.sample(symbols, 2)]
+    signals = {(t, s): rng.choice(["buy", "sell", "hold"]) for t in ("t1", "t2") for s in symbols}
+    closes = {s: round(rng.uniform(0.5, 400), 4) for s in symbols[:-1]}
+    acc_df = spark.createDataFrame(accounts, "account_id string, team string, cash decimal(18,4)")
+    pos_df = spark.createDataFrame(
+        [(a, s, q, q > 0) for a, s, q in holdings], "account_id string, symbol string, qty decimal(18,4), held boolean"
+    )
+    sig_df = spark.createDataFrame([(t, s, v) for (t, s), v in signals.items()], "team string, symbol string, signal string")
+    cl_df = spark.createDataFrame(list(closes.items()), "symbol string, close double")
+    plan = trd.plan_classification_orders(acc_df, pos_df, sig_df, cl_df, accounts_per_bucket=3).collect()
+    got = sorted((r["account_id"], r["seq"], r["symbol"], r["side"], r["qty"]) for r in plan)
+    assert got == sorted(_brute_force_classification(accounts, holdings, signals, closes))
+    assert got
