@@ -94,9 +94,12 @@ def best_and_worst(signals: DataFrame) -> DataFrame:
 def account_positions(holdings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Net position per (account, symbol) of existing accounts; identical snapshot rows count once."""
     known = accounts.select("account_id")
+    # One exchange by account serves the semi-join, the de-duplication and the per-symbol sum
+    # (an account holds a bounded number of rows).
     return (
-        holdings.distinct()
+        holdings.repartition("account_id")
         .join(known, "account_id", "left_semi")
+        .dropDuplicates()
         .groupBy("account_id", "symbol")
         .agg(F.sum("qty").cast(MONEY).alias("qty"), F.count(F.lit(1)).alias("n_rows"))
         .withColumn("held", F.col("qty") > 0)
