@@ -75,3 +75,17 @@ def test_scaling_uses_training_rows_only(spark):
     sd = math.sqrt(2.0)
     assert out[("A", 1)] == pytest.approx(-1 / sd) and out[("A", 3)] == pytest.approx(98 / sd)
     assert out[("B", 1)] == 0.0
+
+
+def test_runs_are_recorded_and_reloadable_by_name(spark, mid_dir):
+    from barwise.plans.training import load_symbol_model
+
+    runs = queries.record_training_run(spark, mid_dir).toPandas()
+    assert runs["run_id"].is_unique and runs["symbol"].is_unique
+    for r in runs.itertuples(index=False):
+        assert r.run_name.startswith(f"{r.stock}_ridge_blue_")
+        assert r.data_name == f"data_{r.stock}.csv"
+    one = runs.iloc[0]
+    model = load_symbol_model(spark, one.run_name).collect()
+    assert [m["symbol"] for m in model] == [one.symbol]
+    assert len(model[0]["coefs"]) == len(model[0]["inputs"])
