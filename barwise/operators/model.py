@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from barwise.operators.bars import BAR_VALUES
 from barwise.schemas import MODEL_INPUTS
 
 SPLITS = ("train", "validation", "test")
@@ -383,7 +382,6 @@ def pooled_forecast(scored: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BAR_VALUES",
     "apply_missing_policy",
     "chronological_split",
     "cutoff_split",

@@ -9,7 +9,7 @@ windows reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import iso_date, normalize_signal, parse_log_name

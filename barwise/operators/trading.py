@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from barwise.functions import floor_div, to_money
-from barwise.operators.indicators import series_window
 from barwise.schemas import MONEY, ORDER_PLAN
 
 DEFAULT_THRESHOLD = 0.005
@@ -435,6 +434,5 @@ __all__ = [
     "position_sizing",
     "return_signals",
     "rotation_sells",
-    "series_window",
     "team_exposure",
 ]

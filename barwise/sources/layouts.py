@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from barwise.functions import iso_date, nan_to_null, utc_date
+from barwise.functions import iso_date, nan_to_null
 
 # Feature-file columns as the pipeline names them, in file order, with the canonical name of each.
 FEATURE_FILE = [
@@ -284,6 +284,5 @@ __all__ = [
     "require_history",
     "sort_series",
     "union_chunks",
-    "utc_date",
     "write_feature_files",
 ]

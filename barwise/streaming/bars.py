@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions import iso_date
-from barwise.operators.bars import BAR_VALUES, PRICE_COLUMNS, clean_vendor_a
+from barwise.operators.bars import PRICE_COLUMNS, clean_vendor_a
 from barwise.streaming.upsert import upsert
 
 BAR_KEY = ["symbol", "date"]
@@ -97,4 +97,4 @@ def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-__all__ = ["BAR_VALUES", "read_bars", "read_quarantine", "run_bar_validation", "run_bars_upsert"]
+__all__ = ["read_bars", "read_quarantine", "run_bar_validation", "run_bars_upsert"]
