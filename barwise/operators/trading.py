@@ -93,12 +93,9 @@ def best_and_worst(signals: DataFrame) -> DataFrame:
 def account_positions(holdings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Net position per (account, symbol) of existing accounts; identical snapshot rows count once."""
     known = accounts.select("account_id")
-    # One exchange by account serves the semi-join, the de-duplication and the per-symbol sum
-    # (an account holds a bounded number of rows).
     return (
-        holdings.repartition("account_id")
+        holdings.distinct()
         .join(known, "account_id", "left_semi")
-        .dropDuplicates()
         .groupBy("account_id", "symbol")
         .agg(F.sum("qty").cast(MONEY).alias("qty"), F.count(F.lit(1)).alias("n_rows"))
         .withColumn("held", F.col("qty") > 0)
@@ -436,3 +433,30 @@ __all__ = [
     "rotation_sells",
     "team_exposure",
 ]
+
+
+def plan_cash_audit(accounts: DataFrame, positions: DataFrame, plan: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per account with orders: cash before, sale proceeds, spend on buys and cash after, in exact decimals.
+
+    Also flags sells of more than the account holds. Orders are valued at the
+    latest usable close, like the plans themselves.
+    """
+    priced = plan.join(closes.select("symbol", "close"), "symbol", "left").join(
+        positions.select("account_id", "symbol", F.col("qty").alias("held_qty")), ["account_id", "symbol"], "left"
+    )
+    value = F.col("qty") * to_money(F.col("close"))
+    per_account = priced.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum(F.when(F.col("side") == "sell", value)), F.lit(0)).alias("proceeds"),
+        F.coalesce(F.sum(F.when(F.col("side") == "buy", value)), F.lit(0)).alias("spend"),
+        F.count_if((F.col("side") == "sell") & (F.col("qty") > F.coalesce(F.col("held_qty"), F.lit(0)))).alias("oversold"),
+    )
+    return per_account.join(accounts.select("account_id", "cash"), "account_id").select(
+        "account_id",
+        "n_orders",
+        "cash",
+        F.col("proceeds").cast("decimal(38,8)").alias("proceeds"),
+        F.col("spend").cast("decimal(38,8)").alias("spend"),
+        (F.col("cash") + F.col("proceeds") - F.col("spend")).cast("decimal(38,8)").alias("cash_after"),
+        "oversold",
+    )

@@ -463,3 +463,11 @@ def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
     run it after late bars have been merged, since a stream cannot rewrite history.
     """
     return feat.indicator_series(_bar_closes(spark, data_dir)).select("symbol", "date", "close", "sma", "ema", "dema", "rsi")
+
+
+def order_plan_cash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash before and after each account's regression-mode plan; cash_after never drops below 0 when cash starts at or above 0."""
+    from barwise.plans.trading_job import plan_orders
+
+    plan = plan_orders(spark, data_dir, mode="regression")
+    return trd.plan_cash_audit(_accounts(spark, data_dir), _positions(spark, data_dir), plan, latest_close_asof(spark, data_dir))

@@ -149,3 +149,14 @@ def test_classification_matches_brute_force(spark):
     got = sorted((r["account_id"], r["seq"], r["symbol"], r["side"], r["qty"]) for r in plan)
     assert got == sorted(_brute_force_classification(accounts, holdings, signals, closes))
     assert got
+
+
+def test_cash_audit_on_real_plan(spark, data_root):
+    from barwise.plans import queries
+
+    audit = queries.order_plan_cash_audit(spark, f"{data_root}/sf0.01").collect()
+    assert audit
+    for r in audit:
+        assert r["oversold"] == 0
+        if r["cash"] >= 0:
+            assert r["cash_after"] >= 0
