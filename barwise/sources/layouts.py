@@ -1,6 +1,6 @@
-"""File layouts of the original daily pipeline, read into and written from the canonical tables.
+"""CSV file layouts of the daily file exchange, read into and written from the canonical tables.
 
-The pipeline exchanged headered CSV files: per-company feature files with
+The daily jobs exchange headered CSV files: per-company feature files with
 German column names, prediction logs (the feature columns plus the model's
 ``Schluss_predictions``), vendor A bar and indicator downloads, and vendor B
 bars in the vendor's column order. Readers bind one declared schema per
