@@ -391,7 +391,9 @@ def build_feature_table_vendor_b(spark: SparkSession, data_dir: str) -> DataFram
     from barwise.sources.sinks import new_run_dir
 
     path = run_vendor_b_build(spark, data_dir, new_run_dir(spark, "features_vendor_b"))
-    return spark.read.parquet(path).select(*VENDOR_B_COLUMNS)
+    from barwise.schemas import VENDOR_B_FEATURES
+
+    return spark.read.schema(VENDOR_B_FEATURES).parquet(path).select(*VENDOR_B_COLUMNS)
 
 
 def feature_table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

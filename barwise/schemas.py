@@ -166,3 +166,31 @@ LOG_NUMERIC_COLUMNS = (
     "open", "high", "low", "close", "volume", "rsi", "sma", "ema", "dema", "change", "prediction",
 )
 LOG_LABEL_COLUMNS = ("direction", "advice")
+
+# Published feature tables (partitioned by symbol when written).
+FEATURES = _struct(
+    ("symbol", StringType()),
+    ("date", DateType()),
+    *[(c, DoubleType()) for c in ("open", "high", "low", "close", "volume", "rsi", "sma", "ema", "dema", "change")],
+    ("direction", StringType()),
+    ("advice", StringType()),
+    ("next_close", DoubleType()),
+)
+VENDOR_B_FEATURES = _struct(
+    ("symbol", StringType()),
+    ("date", DateType()),
+    *[(c, DoubleType()) for c in ("open", "high", "low", "close", "volume")],
+    ("trade_count", LongType()),
+    *[(c, DoubleType()) for c in ("vwap", "sma", "ema", "dema", "up_day_ratio", "change")],
+    ("direction", StringType()),
+    ("advice", StringType()),
+    ("next_close", DoubleType()),
+)
+# Forecast error report per log identity (partitioned by team, model and stock when written).
+REPORT = _struct(
+    ("stock", StringType()),
+    ("model", StringType()),
+    ("team", StringType()),
+    ("n_pairs", LongType()),
+    *[(c, DoubleType()) for c in ("mean_error", "error_std", "mae", "mse", "rmse", "mape", "max_abs_error", "r2")],
+)
