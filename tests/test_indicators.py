@@ -118,3 +118,49 @@ def test_result_does_not_depend_on_partitioning(spark, n_partitions):
     ref = _all_indicators(_series(spark, rows)).orderBy("symbol", "date").toPandas()
     got = _all_indicators(_series(spark, rows).repartition(n_partitions)).orderBy("symbol", "date").toPandas()
     pd.testing.assert_frame_equal(ref, got)
+
+
+def _brute_force(closes):
+    """Plain-Python EMA(10), DEMA(10) and Wilder RSI(14), skipping missing closes."""
+    a = 2 / 11
+    ema = ema2 = None
+    prev = None
+    gains, losses = [], []
+    g = l_ = None
+    out = []
+    for c in closes:
+        if c is None:
+            out.append((None, None, None))
+            continue
+        ema = c if ema is None else (1 - a) * ema + a * c
+        ema2 = ema if ema2 is None else (1 - a) * ema2 + a * ema
+        rsi = None
+        if prev is not None:
+            ch = c - prev
+            gains.append(max(ch, 0.0))
+            losses.append(max(-ch, 0.0))
+            if len(gains) == 14:
+                g, l_ = sum(gains) / 14, sum(losses) / 14
+            elif len(gains) > 14:
+                g, l_ = (13 * g + gains[-1]) / 14, (13 * l_ + losses[-1]) / 14
+            if len(gains) >= 14 and g + l_ != 0:
+                rsi = 100 * g / (g + l_)
+        prev = c
+        out.append((ema, 2 * ema - ema2, rsi))
+    return out
+
+
+def test_recursive_indicators_match_brute_force_with_gaps(spark):
+    rng = np.random.default_rng(5)
+    closes = [float(c) for c in 30 + np.cumsum(rng.normal(0, 0.8, 300))]
+    for i in rng.choice(300, 25, replace=False):
+        closes[i] = None
+    closes[20:24] = [closes[19]] * 4  # a flat stretch
+    days = pd.bdate_range("2019-01-01", periods=300).date
+    got = ind.with_recursive_indicators(_series(spark, [("A", d, c) for d, c in zip(days, closes)])).orderBy("date").collect()
+    want = _brute_force(closes)
+    for row, (ema, dema, rsi) in zip(got, want):
+        for name, expected in (("ema", ema), ("dema", dema), ("rsi", rsi)):
+            assert (row[name] is None) == (expected is None), (row["date"], name)
+            if expected is not None:
+                assert row[name] == pytest.approx(expected, rel=1e-12, abs=1e-12)
