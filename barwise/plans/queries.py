@@ -26,9 +26,19 @@ from barwise.sources.tables import read_table
 # --- bars ------------------------------------------------------------------------------------------
 
 
-def vendor_bars_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current bar per symbol and trading day, the latest vendor A delivery winning."""
-    return inputs.current_bars(spark, data_dir)
+def vendor_bars_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge every vendor A delivery into the keyed current-bars table and return the table.
+
+    ``table`` defaults to a fresh folder below the session's work folder; an
+    existing table is merged into (a rerun with the same deliveries changes nothing).
+    """
+    from barwise.sources.sinks import new_run_dir
+    from barwise.streaming.bars import BAR_COLUMNS, read_bars, upsert_bars
+
+    root = table or new_run_dir(spark, "bars")
+    rows = inputs.current_bars(spark, data_dir).select(*BAR_COLUMNS)
+    upsert_bars(spark, rows, f"{root}/bars", f"{root}/_staging/merge")
+    return read_bars(spark, root)
 
 
 def bar_date_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +141,16 @@ def newest_bar_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     from barwise.operators.quality import with_gate
 
+    from barwise.plans.feature_build import QUARANTINE_COLUMNS
+    from barwise.sources.sinks import new_run_dir, overwrite_partitions
+
     gated = with_gate(inputs.current_bars(spark, data_dir))
-    return gated.where(~F.col("accepted")).select("symbol", "date", "open", "high", "low", "close", "volume", "reason")
+    rejected = gated.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
+    # Each rejected symbol's previous quarantine rows are replaced; other symbols' rows stay.
+    path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    overwrite_partitions(rejected, path, ["symbol"])
+    schema = "date date, open double, high double, low double, close double, volume double, reason string, symbol string"
+    return spark.read.schema(schema).parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def newest_bar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +210,9 @@ def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics of the ten-bar-average and today's-close forecasters per symbol and split."""
-    from barwise.plans.training import stand_in_metrics
+    from barwise.plans.training import record_stand_in_metrics
 
-    return stand_in_metrics(_split_rows(spark, data_dir))
+    return record_stand_in_metrics(spark, _split_rows(spark, data_dir))
 
 
 # --- prediction logs ---------------------------------------------------------------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import model as mdl
 from barwise.plans import inputs
+from barwise.schemas import RUN_METRICS
 from barwise.sources.sinks import path_exists, work_dir
 from barwise.sources.tables import read_table
 
@@ -52,6 +53,23 @@ def stand_in_metrics(split: DataFrame) -> DataFrame:
     )
 
 
+def record_stand_in_metrics(spark: SparkSession, split: DataFrame, store: str | None = None) -> DataFrame:
+    """Compute the stand-in metrics, append them to the run-metrics table and return this run's rows."""
+    store = store or model_store(spark)
+    started = run_timestamp()
+    run_id = hashlib.sha256(f"stand_in|{started.isoformat()}|{id(split)}".encode()).hexdigest()[:32]
+    metrics = stand_in_metrics(split)
+    rows = metrics.select(
+        F.lit(run_id).alias("run_id"), "symbol", "model", "split", "metric", F.lit(0).alias("step"), "value"
+    )
+    rows.write.mode("append").parquet(f"{store}/run_metrics")
+    return (
+        spark.read.schema(RUN_METRICS).parquet(f"{store}/run_metrics")
+        .where(F.col("run_id") == run_id)
+        .select("symbol", "model", "split", "metric", "value")
+    )
+
+
 def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
