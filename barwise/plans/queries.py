@@ -42,8 +42,18 @@ def vendor_bars_latest(spark: SparkSession, data_dir: str, table: str | None = N
 
 
 def bar_date_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, rows of landed vendor A bars whose date is not a valid calendar date."""
-    return bar_ops.date_validation(inputs.raw_vendor_a(spark, data_dir))
+    """Per symbol, rows of landed vendor A bars whose date is not a valid calendar date.
+
+    Symbols with invalid dates are reported as a warning; the check never fails the job.
+    """
+    from barwise.plans.feature_build import warn_invalid_dates
+    from barwise.sources.sinks import new_run_dir
+
+    path = f"{new_run_dir(spark, 'date_checks')}/date_checks"
+    bar_ops.date_validation(inputs.raw_vendor_a(spark, data_dir)).write.mode("overwrite").parquet(path)
+    checks = spark.read.parquet(path)
+    warn_invalid_dates(checks)
+    return checks
 
 
 def bar_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,8 +424,18 @@ def build_feature_table_vendor_b(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.schema(VENDOR_B_FEATURES).parquet(path).select(*VENDOR_B_COLUMNS)
 
 
-def feature_table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.fingerprint(inputs.published_features(spark, data_dir))
+def feature_table_fingerprint(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Fingerprint each published symbol's feature rows and store them, stamped, beside earlier versions."""
+    from barwise.sources.sinks import work_dir
+
+    path = store or f"{work_dir(spark)}/fingerprints"
+    stamp = F.current_timestamp()
+    fps = feat.fingerprint(inputs.published_features(spark, data_dir)).withColumn("built_at", stamp)
+    version = F.date_format("built_at", "yyyyMMddHHmmssSSSSSS")
+    fps = fps.withColumn("version", version)
+    fps.write.mode("append").partitionBy("version").parquet(path)
+    newest = spark.read.parquet(path).agg(F.max("version").alias("v"))
+    return spark.read.parquet(path).join(newest, F.col("version") == F.col("v")).select("symbol", "n_rows", "fingerprint")
 
 
 def train_next_close_model(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
