@@ -108,32 +108,39 @@ def _bar_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sma_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bar simple moving average of every current bar's close."""
     return _bar_closes(spark, data_dir).withColumn("sma", ind.sma())
 
 
 def ema_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bar exponential moving average of every current bar's close, seeded by the first close."""
     return ind.with_recursive_indicators(_bar_closes(spark, data_dir), which=("ema",))
 
 
 def dema_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Double exponential moving average (span 10) of every current bar's close."""
     return ind.with_recursive_indicators(_bar_closes(spark, data_dir), which=("dema",))
 
 
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourteen-period Wilder RSI of every current bar's close."""
     return ind.with_recursive_indicators(_bar_closes(spark, data_dir), which=("rsi",))
 
 
 def up_day_ratio_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rising days in the fourteen-bar window ending at every current bar."""
     return _bar_closes(spark, data_dir).withColumn("up_day_ratio", ind.up_day_ratio())
 
 
 def next_close_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The close and date of each symbol's next bar: the training label."""
     return _bar_closes(spark, data_dir).select(
         "symbol", "date", "close", ind.next_value("date").alias("next_date"), ind.next_value("close").alias("next_close")
     )
 
 
 def daily_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intraday change, direction and advice of every current bar."""
     return feat.daily_change_labels(inputs.current_bars(spark, data_dir)).select(
         "symbol", "date", "change", "direction", "advice"
     )
@@ -143,12 +150,16 @@ def daily_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_bar_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and zero checks of each symbol's newest bar and the publish verdict."""
+
     from barwise.operators.quality import newest_bar_gate as gate
 
     return gate(inputs.current_bars(spark, data_dir))
 
 
 def quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar of the symbols the publish gate rejects, with the reason, written to the quarantine."""
+
     from barwise.operators.quality import with_gate
 
     from barwise.plans.feature_build import QUARANTINE_COLUMNS
@@ -177,6 +188,7 @@ def newest_bar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows: missing inputs as 0, rows without a next close dropped."""
     joined = feat.bars_with_vendor_indicators(inputs.current_bars(spark, data_dir), inputs.vendor_wide(spark, data_dir))
     labelled = joined.withColumn("next_close", ind.next_value("close")).withColumn(
         "change", F.col("close") - F.col("open")
@@ -191,10 +203,12 @@ def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """70/15/15 split of each symbol's labelled feature rows by date."""
     return _split_rows(spark, data_dir).select("symbol", "date", "split")
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded 70/10/20 split of labelled feature rows from a hash of (seed, symbol, date)."""
     return inputs.labelled_features(spark, data_dir).select("symbol", "date", mdl.random_split(seed).alias("split"))
 
 
@@ -202,17 +216,20 @@ CUTOFF = dt.date(2023, 12, 31)
 
 
 def cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History up to 2023-12-31 and the later holdout of each symbol's feature rows."""
     return mdl.cutoff_split(inputs.published_features(spark, data_dir), CUTOFF).select(
         "symbol", "date", "side", "next_close"
     )
 
 
 def zscore_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten model inputs standardised per symbol with its training rows' statistics."""
     scaled = mdl.standardize(_split_rows(spark, data_dir))
     return scaled.select("symbol", "date", "split", *mdl.MODEL_INPUTS, "next_close")
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month, day, weekday and day of year of each feature row."""
     return mdl.date_features(inputs.published_features(spark, data_dir).select("symbol", "date")).select(
         "symbol", "date", *[F.col(c).cast("int").alias(c) for c in mdl.DATE_INPUTS]
     )
@@ -229,20 +246,24 @@ def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_log_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct prediction-log file name split into stock, model and team."""
     return pred.log_names(inputs.prediction_log(spark, data_dir))
 
 
 def company_symbol_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log file's company token resolved to its trading symbol."""
     return pred.company_symbol_lookup(inputs.prediction_log(spark, data_dir), read_table(spark, data_dir, "tickers"))
 
 
 def prediction_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log row per identity and scored date, the latest run winning."""
     return inputs.deduped_log(spark, data_dir, keep=("run_ts", "close", "prediction", "signal")).select(
         "stock", "model", "team", "date", "run_ts", "close", "prediction", "signal", "copies"
     )
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged prediction paired with the next logged close of its log."""
     deduped = inputs.deduped_log(spark, data_dir, keep=("run_ts", "close", "prediction", "signal"))
     return pred.align(deduped).select(
         "stock", "model", "team", "date", "target", "prev_date", "prediction", F.col("gap_days").cast("int")
@@ -250,22 +271,26 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_team_prediction_logs(spark: SparkSession, data_dir: str, team: str = "blue") -> DataFrame:
+    """Every log row of one team, matched in the file name ignoring case."""
     return pred.team_log_rows(inputs.prediction_log(spark, data_dir), team)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest numeric prediction per team and symbol."""
     return pred.latest_predictions(
         inputs.deduped_log(spark, data_dir, keep=("run_ts", "prediction", "signal")), read_table(spark, data_dir, "tickers")
     )
 
 
 def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest normalised buy, sell or hold signal per team and symbol."""
     return pred.latest_signals(
         inputs.deduped_log(spark, data_dir, keep=("run_ts", "prediction", "signal")), read_table(spark, data_dir, "tickers")
     )
 
 
 def stale_prediction_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs whose newest scored date lags behind their symbol's newest bar."""
     return pred.stale_logs(
         inputs.deduped_log(spark, data_dir, keep=("run_ts", "prediction", "signal")),
         read_table(spark, data_dir, "tickers"),
@@ -274,6 +299,8 @@ def stale_prediction_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each team's latest predictions as CSV and a JSON object; return the JSON per team."""
+
     from barwise.plans.trading_job import run_export
 
     return run_export(spark, data_dir)
@@ -283,20 +310,25 @@ def export_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monitoring job and return its forecast error report."""
+
     from barwise.plans.monitoring_job import run_monitoring
 
     return run_monitoring(spark, data_dir)
 
 
 def error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per log and calendar month of the target date."""
     return mon.error_by_month(inputs.aligned_pairs(spark, data_dir))
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin histogram of each log's forecast errors."""
     return mon.error_histogram(inputs.aligned_pairs(spark, data_dir))
 
 
 def error_extremes_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean features behind the lowest 5%, middle and highest 5% of each log's errors."""
     return mon.error_extremes_profile(inputs.aligned_pairs(spark, data_dir))
 
 
@@ -306,34 +338,42 @@ def _profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality profile of each log's numeric columns."""
     return mon.column_profile(_profiled_rows(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson and Spearman correlation of each pair of numeric log columns, per log."""
     return mon.feature_correlations(_profiled_rows(spark, data_dir))
 
 
 def log_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift between the earlier and later half of each log."""
     return mon.data_drift(_profiled_rows(spark, data_dir))
 
 
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of target and prediction between the halves of each aligned log."""
     return mon.target_drift(inputs.aligned_pairs(spark, data_dir))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's models ranked by pooled forecast error."""
     return mon.model_leaderboard(inputs.aligned_pairs(spark, data_dir))
 
 
 def direction_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each log's predictions got the direction of the next close right."""
     return mon.direction_hit_rate(inputs.aligned_pairs(spark, data_dir))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each log's absolute error."""
     return mon.approx_error_quantiles(inputs.aligned_pairs(spark, data_dir))
 
 
 def approx_bar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct closes and close quartiles per symbol."""
     return mon.approx_bar_profile(inputs.current_bars(spark, data_dir))
 
 
@@ -341,6 +381,7 @@ def approx_bar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_close_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest usable close per symbol among its five newest bars."""
     return trd.latest_close_asof(inputs.current_bars(spark, data_dir))
 
 
@@ -349,10 +390,12 @@ def _signals(spark: SparkSession, data_dir: str, threshold: float = trd.DEFAULT_
 
 
 def return_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected return of each team's latest prediction against the latest close, classed."""
     return _signals(spark, data_dir)
 
 
 def best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team, the largest expected gain and the most negative expected loss."""
     return trd.best_and_worst(_signals(spark, data_dir)).drop("best_close")
 
 
@@ -365,39 +408,49 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net position per account and symbol from the broker snapshot."""
     return _positions(spark, data_dir)
 
 
 def position_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole shares of its team's best gain each account could buy with all its cash."""
     best = trd.best_and_worst(_signals(spark, data_dir))
     return trd.position_sizing(_accounts(spark, data_dir), best)
 
 
 def loss_exits(spark: SparkSession, data_dir: str, rule: str = "first") -> DataFrame:
+    """Loss-exit sells per account (the first held loss by default)."""
     return trd.loss_exits(_accounts(spark, data_dir), _positions(spark, data_dir), _signals(spark, data_dir), rule)
 
 
 def rotation_sells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rotation sells of rebalancing accounts."""
     return trd.rotation_sells(_accounts(spark, data_dir), _positions(spark, data_dir), _signals(spark, data_dir))
 
 
 def plan_orders_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trading job in regression mode and return the written order plan."""
+
     from barwise.plans.trading_job import run_trading
 
     return run_trading(spark, data_dir, mode="regression")
 
 
 def plan_orders_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trading job in classification mode and return the written order plan."""
+
     from barwise.plans.trading_job import run_trading
 
     return run_trading(spark, data_dir, mode="classification")
 
 
 def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's holdings at the latest usable close plus its cash."""
     return trd.portfolio_valuation(_accounts(spark, data_dir), _positions(spark, data_dir), latest_close_asof(spark, data_dir))
 
 
 def team_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and symbol, the total held quantity and its value."""
     return trd.team_exposure(_accounts(spark, data_dir), _positions(spark, data_dir), latest_close_asof(spark, data_dir))
 
 
@@ -439,36 +492,48 @@ def feature_table_fingerprint(spark: SparkSession, data_dir: str, store: str | N
 
 
 def train_next_close_model(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
+    """Train, evaluate and record one model per symbol; return the per-split errors."""
+
     from barwise.plans.training import run_training
 
     return run_training(spark, data_dir, model=model, team=team)["metrics"]
 
 
 def record_training_run(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
+    """Train one model per symbol and return the recorded runs."""
+
     from barwise.plans.training import run_training
 
     return run_training(spark, data_dir, model=model, team=team)["runs"]
 
 
 def train_pooled_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the pooled linear model; return its error per split."""
+
     from barwise.plans.training import run_pooled_training
 
     return run_pooled_training(spark, data_dir, kind="linear")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save pooled boosted trees; return their error per split."""
+
     from barwise.plans.training import run_pooled_training
 
     return run_pooled_training(spark, data_dir, kind="gbt")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol error of models trained on history, measured on the later holdout."""
+
     from barwise.plans.training import holdout_evaluation as evaluate
 
     return evaluate(inputs.published_features(spark, data_dir), CUTOFF)
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published feature row scored by the saved pooled model."""
+
     from barwise.plans.training import batch_score as score
 
     return score(spark, data_dir).select("symbol", "date", "close", "prediction")
@@ -491,6 +556,8 @@ def score_newest_bars(spark: SparkSession, data_dir: str, model: str = "ridge",
 
 
 def daily_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday run end to end; returns the refreshed monitoring report."""
+
     from barwise.plans.daily import run_daily
 
     return run_daily(spark, data_dir)
