@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from barwise.functions import iso_date, nan_to_null
+from barwise.operators.series import sort_series
 
 # Feature-file columns as the pipeline names them, in file order, with the canonical name of each.
 FEATURE_FILE = [
@@ -252,37 +253,11 @@ def read_vendor_b_bar_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# --- small series helpers ------------------------------------------------------------------------
-
-
-def sort_series(df: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
-    """Co-locate each key and order its rows by date, for writers that emit one ordered file per key."""
-    return df.repartition(key).sortWithinPartitions(key, order)
-
-
-def union_chunks(*chunks: DataFrame) -> DataFrame:
-    """Concatenate delivery chunks by column name; columns missing from a chunk become null."""
-    out = chunks[0]
-    for c in chunks[1:]:
-        out = out.unionByName(c, allowMissingColumns=True)
-    return out
-
-
-def require_history(df: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """Rows of the keys holding at least ``min_rows`` rows (a window count, no join)."""
-    from pyspark.sql import Window
-
-    return df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_n") >= min_rows).drop("_n")
-
-
 __all__ = [
     "read_feature_files",
     "read_prediction_log_files",
     "read_vendor_a_bar_files",
     "read_vendor_b_bar_files",
     "read_vendor_indicator_files",
-    "require_history",
-    "sort_series",
-    "union_chunks",
     "write_feature_files",
 ]

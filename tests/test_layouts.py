@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import features as feat
+from barwise.operators import series
 from barwise.plans import inputs
 from barwise.sources import layouts
 from barwise.sources.tables import read_table
@@ -90,5 +91,5 @@ def test_prediction_log_files_filter_team_by_name(spark):
 def test_require_history_and_union(spark):
     a = spark.createDataFrame([("x", 1), ("x", 2), ("y", 1)], "k string, v int")
     b = spark.createDataFrame([("z",)], "k string")
-    assert {r["k"] for r in layouts.require_history(a, ["k"], 2).collect()} == {"x"}
-    assert layouts.union_chunks(a, b).where(F.col("v").isNull()).count() == 1
+    assert {r["k"] for r in series.require_history(a, ["k"], 2).collect()} == {"x"}
+    assert series.union_chunks(a, b).where(F.col("v").isNull()).count() == 1
