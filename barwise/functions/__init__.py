@@ -5,6 +5,7 @@ from barwise.functions.columns import (
     direction_label,
     floor_div,
     iso_date,
+    iso_date_strict,
     nan_to_null,
     normalize_signal,
     to_money,
@@ -17,6 +18,7 @@ __all__ = [
     "direction_label",
     "floor_div",
     "iso_date",
+    "iso_date_strict",
     "nan_to_null",
     "normalize_signal",
     "parse_log_name",

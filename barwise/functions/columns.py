@@ -74,3 +74,15 @@ def floor_div(a, b) -> Column:
     """
     a, b = _col(a), _col(b)
     return F.when((a >= 0) & (b > 0), F.call_function("div", a, b))
+
+
+def iso_date_strict(c) -> Column:
+    """Like :func:`iso_date`, but a value that is not a ``yyyy-MM-dd`` date fails the query, naming it.
+
+    Nulls stay null. The check runs inside the query, so nothing is collected to find bad rows.
+    """
+    c = _col(c)
+    parsed = iso_date(c)
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: '"), c, F.lit("'")))
+    )

@@ -138,3 +138,13 @@ def test_revision_audit_first_and_last(spark):
     assert (r["n_deliveries"], r["n_versions"], r["first_close"], r["last_close"], r["close_change"]) == (2, 2, 10.0, 11.0, 1.0)
     latest = bar_ops.latest_bars(raw).where(F.col("date") == dt.date(2024, 1, 1)).first()
     assert latest["fetch_id"] == 2
+
+
+def test_strict_dates_fail_on_bad_text(spark):
+    from barwise.functions import iso_date_strict
+
+    good = spark.createDataFrame([("2020-02-29",), (None,)], "d string").select(iso_date_strict("d").alias("p"))
+    assert sorted(str(r["p"]) for r in good.collect()) == ["2020-02-29", "None"]
+    bad = spark.createDataFrame([("2021-02-30",)], "d string").select(iso_date_strict("d").alias("p"))
+    with pytest.raises(Exception, match="2021-02-30"):
+        bad.collect()
