@@ -148,3 +148,31 @@ def test_strict_dates_fail_on_bad_text(spark):
     bad = spark.createDataFrame([("2021-02-30",)], "d string").select(iso_date_strict("d").alias("p"))
     with pytest.raises(Exception, match="2021-02-30"):
         bad.collect()
+
+
+def _parse_in_python(name):
+    """The log-name rule written out in plain Python."""
+    import re
+
+    base = name[: -len(".csv")] if name.endswith(".csv") else name
+    tokens = base.split("_")
+    stock = tokens[1] if len(tokens) > 1 else None
+    rest = tokens[2:]
+    if len(rest) >= 2 and re.fullmatch(r"[A-Za-z]+", rest[-1]):
+        return stock, "_".join(rest[:-1]), rest[-1].lower()
+    return stock, ("_".join(rest) if rest else None), None
+
+
+def test_parse_log_name_matches_plain_python_on_random_names(spark):
+    import random
+
+    rng = random.Random(17)
+    alphabet = ["Acme", "blue", "Blue", "v2", "2024-06-05", "15-18-19", "", "x", "lstm", "RED", "a1", "Ünï"]
+    # Made-up file names with odd token mixes.
+    names = []
+    for _ in range(400):
+        tokens = ["Predictions"] + [rng.choice(alphabet) for _ in range(rng.randint(0, 5))]
+        names.append("_".join(tokens) + rng.choice([".csv", ".csv", ""]))
+    got = spark.createDataFrame([(n,) for n in names], "f string").select("f", parse_log_name("f").alias("p")).collect()
+    for r in got:
+        assert (r["p"]["stock"], r["p"]["model"], r["p"]["team"]) == _parse_in_python(r["f"]), r["f"]
