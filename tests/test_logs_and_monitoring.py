@@ -176,3 +176,22 @@ def test_parse_log_name_matches_plain_python_on_random_names(spark):
     got = spark.createDataFrame([(n,) for n in names], "f string").select("f", parse_log_name("f").alias("p")).collect()
     for r in got:
         assert (r["p"]["stock"], r["p"]["model"], r["p"]["team"]) == _parse_in_python(r["f"]), r["f"]
+
+
+def test_latest_signals_normalise_labels(spark):
+    # Made-up classification logs: German labels, odd case and spaces, a junk value.
+    t1, t2 = dt.datetime(2024, 1, 3, 1), dt.datetime(2024, 1, 4, 1)
+    rows = [
+        ("Predictions_Acme_signal_v1_blue.csv", t1, "2024-01-02", 10.0, None, " Kaufen "),
+        ("Predictions_Acme_signal_v1_blue.csv", t2, "2024-01-03", 10.0, None, "junk"),
+        ("Predictions_Bolt_signal_v1_blue.csv", t1, "2024-01-02", 10.0, None, "SELL"),
+        ("Predictions_Bolt_signal_v2_blue.csv", t1, "2024-01-02", 10.0, None, "halten"),
+        ("Predictions_Core_signal_v1.csv", t1, "2024-01-02", 10.0, None, "buy"),
+    ]
+    tickers = spark.createDataFrame(
+        [("ACM", "Acme", True), ("BLT", "Bolt", True), ("COR", "Core", True)],
+        "symbol string, company string, primary_listing boolean",
+    )
+    got = {(r["team"], r["symbol"]): (r["model"], r["signal"]) for r in pred.latest_signals(pred.dedup_log(_log(spark, rows)), tickers).collect()}
+    # The junk row is newer but not a signal; same date ties go to the larger model name; no team, no row.
+    assert got == {("blue", "ACM"): ("signal_v1", "buy"), ("blue", "BLT"): ("signal_v2", "hold")}
