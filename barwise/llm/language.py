@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barwise.llm.text import with_columns
 
 #: Presence vectors have this many places; n-grams are hashed to them.
-PLACES = 1 << 16
+PLACES = 1 << 15
 UNDETERMINED = "und"
 
 _LETTERS = np.array([chr(c).lower().isalpha() for c in range(0x3000)])
@@ -47,7 +47,7 @@ def presence(text: str | None, out: np.ndarray) -> None:
         if len(codes) <= order:
             break
         gram = (gram[: len(codes) - order] + codes[order:]) * np.uint32(0x9E3779B1)
-        out[gram >> np.uint32(16)] = 1
+        out[gram >> np.uint32(17)] = 1
 
 
 def _packed(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -77,17 +77,21 @@ def fit_language_model(
     order = F.xxhash64("doc_id", F.lit(12)).alias("order")
     sample = with_columns(usable.where(chosen).select("lang", order, "text"), _packed, "grams binary")
     sample = sample.select("lang", "order", "grams").toPandas().sort_values(["order", "lang"])
-    x = np.unpackbits(np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1), axis=1)
-    x = x.astype(np.float32)
-    x /= np.sqrt(x.sum(axis=1, keepdims=True))
+    packed = np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1)
+
+    def grams(rows: np.ndarray) -> np.ndarray:
+        x = np.unpackbits(packed[rows], axis=1).astype(np.float32)
+        return x / np.sqrt(x.sum(axis=1, keepdims=True))
+
     languages = sorted(set(sample["lang"]))
     target = (sample["lang"].to_numpy()[:, None] == np.array(languages, object)).astype(float)
     nth = sample.groupby("lang").cumcount().to_numpy()
-    marks = x[np.argsort(nth, kind="stable")[:landmarks]]
+    marks = grams(np.argsort(nth, kind="stable")[:landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
-    near = (x @ marks.T).astype(float) @ root
+    parts = np.array_split(np.arange(len(sample)), len(sample) // 100 + 1)
+    near = np.concatenate([grams(rows) @ marks.T for rows in parts]).astype(float) @ root
     weight = target.sum(axis=0).max() / target.sum(axis=0) @ target.T
     inner = (near * weight[:, None]).T @ near + ridge * weight.sum() * np.eye(near.shape[1])
     solved = np.linalg.solve(inner, (near * weight[:, None]).T @ target)
