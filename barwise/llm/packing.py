@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,14 +56,16 @@ class WordEncoder:
         """
         plain = [x for x in words if x.isalpha()]
         marked = [x for x in words if x[-1:] in (",", ".") and x[:-1].isalpha()]
-        ids = self.tokenizer.encode(" ".join(plain + marked), add_special_tokens=False).ids
-        ids = np.array(ids, np.uint32)
+        joined = plain + marked
+        joined = [" ".join(joined[at : at + 200]) for at in range(0, len(joined), 200)]
+        encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(plain) + 2 * len(marked):
             plain, marked, ids, ends = [], [], ids[:0], ends[:0]
         ends = np.concatenate((ends[: len(plain)], ends[len(plain) + 1 :: 2]))
         rest = list(set(words) - set(plain) - set(marked))
-        encoded = [e.ids for e in self.tokenizer.encode_batch(rest, add_special_tokens=False)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         joined = np.concatenate((ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
         lengths = np.concatenate((np.diff(ends, prepend=0), np.array([len(x) for x in encoded], np.int64)))
         return plain + marked + rest, joined, lengths
@@ -74,15 +76,17 @@ class WordEncoder:
             self._forget()
         lowered = [(x.lower() if x.isascii() else x) if x else "" for x in texts]
         words = [[x] if _ODD_SPACES.search(x) else x.split() for x in lowered]
-        new = list(set(chain.from_iterable(words)) - self.rows.keys())
-        if new:
-            for at in range(0, len(new), 20_000):
-                part, ids, lengths = self._encode_words(new[at : at + 20_000])
-                self.rows.update(zip(part, range(len(self.rows), len(self.rows) + len(part)), strict=True))
-                self.ids = np.concatenate((self.ids, ids))
-                self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
         sizes = np.array([len(x) for x in words])
-        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        flat = list(chain.from_iterable(words))
+        rows = np.fromiter(map(self.rows.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(rows < 0).tolist()
+        new = list({flat[i] for i in missing})
+        for at in range(0, len(new), 20_000):
+            part, ids, lengths = self._encode_words(new[at : at + 20_000])
+            self.rows.update(zip(part, range(len(self.rows), len(self.rows) + len(part)), strict=True))
+            self.ids = np.concatenate((self.ids, ids))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+        rows[missing] = [self.rows[flat[i]] for i in missing]
         lengths = self.starts[rows + 1] - self.starts[rows]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.repeat(self.starts[rows] - ends[:-1], lengths) + np.arange(ends[-1])]

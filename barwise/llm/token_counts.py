@@ -62,7 +62,7 @@ class TokenCounter:
                     known = [n for n in known if n is not None]
                 counts[i] += sum(known)
         distinct = list({x for _, new in waiting for x in new})
-        encoded = self.tokenizer.encode_batch(distinct, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
         lengths = dict(zip(distinct, map(len, encoded), strict=True))
         for i, new in waiting:
             counts[i] += sum(map(lengths.__getitem__, new))
