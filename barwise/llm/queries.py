@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import fingerprints, language, mixing, near_duplicates, packing, personal_data, token_counts
+from barwise.llm import (
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    token_counts,
+    vectors,
+)
 from barwise.llm.text import id_remainder
 
 
@@ -69,3 +79,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(k) for k in personal_data.KINDS], F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, whatever their labels."""
+    return vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
