@@ -13,6 +13,7 @@ from barwise.llm import (
     licenses,
     mixing,
     near_duplicates,
+    ngram_model,
     packing,
     personal_data,
     token_counts,
@@ -89,3 +90,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, whatever their labels."""
     return vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model that six sevenths of them teach."""
+    held_out = id_remainder(7) == 2
+    scored = ngram_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
