@@ -79,7 +79,8 @@ class LicenseScanner:
             if anchor.start() < done:
                 continue
             low = max(done, anchor.start() - REACH)
-            start = max([low, *(m.end() for m in _END.finditer(text, low, anchor.start()))])
+            ends = (m.end() for m in _END.finditer(text, low, anchor.start() + 1))
+            start = max([low, *(e for e in ends if e <= anchor.start())])
             end = _END.search(text, anchor.end(), anchor.end() + REACH)
             stop = end.end() if end else min(len(text), anchor.end() + REACH)
             start += len(text[start:stop]) - len(text[start:stop].lstrip())

@@ -22,7 +22,7 @@ from barwise.sources.sinks import work_dir
 #: Values that a sketch keeps, and neighbouring ones that make a term.
 KEPT, RUN = 64, 3
 #: A document is compared with so many before it in each list. Lists are sorted by the value after the run.
-NEIGHBOURS = 3
+NEIGHBOURS = 2
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
 
@@ -47,6 +47,7 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
             keys, orders, of = [], [], []
+            nodes = part.column("node").to_numpy().view(np.uint64)
             for i, sketch in enumerate(part.column("sketch").to_pylist()):
                 own = np.frombuffer(sketch, np.uint64)
                 for n in (RUN, 2) if len(own) <= RUN + 2 else (RUN,):
@@ -55,7 +56,9 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for j in range(n):
                         key = mix(key + own[j : len(own) - n + 1 + j])
                     keys.append(key)
-                    orders.append(np.append(own[n:], np.uint64(0)))
+                    # Among equal next values the order differs from list to list, so that all of a group meet.
+                    after = np.append(own[n:], np.uint64(0)) & np.uint64(0xFFFFFFFF00000000)
+                    orders.append(after | (mix(key + nodes[i]) >> np.uint64(32)))
                     of.append(np.full(len(key), i))
             if keys:
                 of = np.concatenate(of)
@@ -127,12 +130,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Documents are linked if ``percent`` of all their distinct ``width``-word shingles, at least, are in both. A text
     with fewer words is one shingle; one without words, or null, has none and no link. Documents with the same
     shingles share one node, so copies are compared once. Rows that repeat a doc_id are documents of their own, but
-    come out with one component if linked.
+    come out with one component if linked. A row without a doc_id has no component and is kept.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     base = docs.mapInArrow(_sketches(width), "doc_id long, n_shingles long, node long, sketch binary").checkpoint()
-    nodes = base.where("n_shingles > 0").groupBy("node").agg(
+    nodes = base.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc"), F.min("n_shingles").alias("n_shingles"), F.min_by("sketch", "doc_id").alias("sketch")
     )
     nodes = nodes.checkpoint()
@@ -147,9 +150,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = nodes.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.groupBy("component").agg(F.min("doc").alias("component_id"))
     members = found.join(least, "component").select("node", "component_id")
-    component = F.coalesce("component_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return base.drop("sketch").join(members, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
