@@ -21,8 +21,9 @@ from barwise.sources.sinks import work_dir
 
 #: Values that a sketch keeps, and neighbouring ones that make a term.
 KEPT, RUN = 64, 3
-#: A document is compared with so many before it in each list. Lists are sorted by the value after the run.
-NEIGHBOURS = 2
+#: A document is compared with so many before it in each list, or with one where the list is longer than ``LONG``:
+#: members of a large group meet in many lists. Lists are sorted by the value after the run.
+NEIGHBOURS, LONG = 3, 64
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
 
@@ -69,24 +70,32 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+        tail, reached = None, 0
         for batch in batches:
+            if not len(batch):
+                continue
             rows = [batch.column(c).to_numpy() for c in ("key", "node", "n")]
             seen = 0
             if tail is not None:
                 seen = len(tail[0])
                 rows = [np.concatenate(x) for x in zip(tail, rows, strict=True)]
             key, node, n = rows
+            place = np.arange(len(key))
+            begins = np.append(True, key[1:] != key[:-1])
+            rank = place - np.maximum.accumulate(np.where(begins, place, 0))
+            if seen:  # the list at the end of the last batch goes on
+                rank[key == key[seen - 1]] += reached - rank[seen - 1]
             found = []
             for lag in range(1, NEIGHBOURS + 1):
                 later = np.arange(max(lag, seen), len(key))
                 earlier = later - lag
                 small, large = np.minimum(n[later], n[earlier]), np.maximum(n[later], n[earlier])
                 good = (key[later] == key[earlier]) & (100 * small >= percent * large) & (node[later] != node[earlier])
+                good &= (rank[later] < LONG) | (lag == 1)
                 found.append(np.stack([node[later][good], node[earlier][good]]))
             pairs = np.sort(np.concatenate(found, axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-            tail = [x[-NEIGHBOURS:] for x in rows]
+            tail, reached = [x[-NEIGHBOURS:] for x in rows], rank[-1]
 
     return run
 
