@@ -160,9 +160,6 @@ def metrics_long(metrics: DataFrame, keys) -> DataFrame:
 
 # Ridge penalty per fitting row (the inputs are standardised, so it is scale free).
 RIDGE_PENALTY = 0.01
-# Standardised inputs are clipped to this many deviations: a vendor series that stops (and is
-# filled with 0) must not swing a forecast far outside anything seen in training.
-Z_LIMIT = 4.0
 
 
 def _ridge_fit(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
@@ -181,14 +178,17 @@ def _ridge_fit(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray
 
 
 def _standardise_block(x: np.ndarray, fit_rows: np.ndarray):
+    """Inputs in deviations from the fitting rows' mean; 0 where those rows all have one value."""
     if fit_rows.any():
         mean = x[fit_rows].mean(axis=0)
         sd = x[fit_rows].std(axis=0, ddof=1) if fit_rows.sum() > 1 else np.zeros(x.shape[1])
     else:
         mean, sd = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    sd = np.nan_to_num(sd)
+    if fit_rows.any():
+        # A constant such as 10.1 has a tiny deviation after rounding.
+        sd = np.where(x[fit_rows].min(axis=0) == x[fit_rows].max(axis=0), 0.0, sd)
     safe = np.where(sd > 0, sd, 1.0)
-    z = np.clip(np.where(sd > 0, (x - mean) / safe, 0.0), -Z_LIMIT, Z_LIMIT)
+    z = np.where(sd > 0, (x - mean) / safe, 0.0)
     return z, mean, sd
 
 
@@ -252,11 +252,10 @@ def ridge_by_key(
         x = pdf[list(inputs)].to_numpy(dtype="float64", na_value=0.0)
         close = pdf["close"].to_numpy(dtype="float64", na_value=0.0)
         y = pdf[LABEL].to_numpy(dtype="float64", na_value=np.nan)
-        # Rows whose close or next close is a filled gap (0) would teach the model jumps that never
-        # happened; they are scored but not learned from.
-        usable = ~np.isnan(y) & (close > 0) & (np.nan_to_num(y) > 0)
-        fit_rows = (pdf["split"] == fit_split).to_numpy() & usable
-        z, mean, sd = _standardise_block(x, fit_rows)
+        usable = ~np.isnan(y)
+        training = (pdf["split"] == fit_split).to_numpy()
+        fit_rows = training & usable
+        z, mean, sd = _standardise_block(x, training)
         coef, intercept = _ridge_fit(z[fit_rows], (y - close)[fit_rows], penalty * max(int(fit_rows.sum()), 1))
         check = ((pdf["split"] == check_split).to_numpy() & usable) if check_split else np.zeros(len(y), bool)
         if check.any():

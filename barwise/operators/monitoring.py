@@ -149,7 +149,7 @@ def _pair_pearson(x: np.ndarray, y: np.ndarray) -> float | None:
         return None
     dx, dy = x - x.mean(), y - y.mean()
     sx, sy = np.sqrt((dx * dx).sum()), np.sqrt((dy * dy).sum())
-    if sx == 0 or sy == 0:
+    if sx == 0 or sy == 0 or x.min() == x.max() or y.min() == y.max():
         return None
     return float((dx * dy).sum() / (sx * sy))
 

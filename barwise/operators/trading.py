@@ -227,7 +227,8 @@ def plan_regression_orders(
     exits, rebalance, rotation = _regression_steps(accounts, positions, signals, rotate=rotate)
     sold = exits.select("account_id", "qty", "close").unionByName(rotation.select("account_id", "qty", "close"))
     proceeds = sold.groupBy("account_id").agg(F.sum(_proceeds(F.col("qty"), F.col("close"))).alias("proceeds"))
-    budget = F.col("cash") + (F.coalesce(F.col("proceeds"), F.lit(0)) if reuse_proceeds else F.lit(0))
+    # Narrow enough that the sum keeps all eight decimals of the proceeds.
+    budget = F.col("cash") + F.coalesce(F.col("proceeds") if reuse_proceeds else F.lit(None), F.lit(0)).cast("decimal(30,8)")
     buys = (
         rebalance.join(proceeds, "account_id", "left")
         .select(

@@ -149,12 +149,16 @@ def load_symbol_model(spark: SparkSession, run_name: str, store: str | None = No
     return spark.read.parquet(f"{store}/symbol_models").where(F.col("run_name") == run_name)
 
 
-def latest_symbol_models(spark: SparkSession, store: str | None = None) -> DataFrame | None:
-    """The newest stored model of every symbol, or None when nothing was trained yet."""
+def latest_symbol_models(
+    spark: SparkSession, store: str | None = None, model: str = "ridge", team: str = "blue"
+) -> DataFrame | None:
+    """The newest model of every symbol that was trained under these names, or None if there is none."""
     store = store or model_store(spark)
     if not path_exists(spark, f"{store}/symbol_models"):
         return None
-    runs = spark.read.parquet(f"{store}/runs")
+    runs = spark.read.parquet(f"{store}/runs").where((F.col("model") == model) & (F.col("team") == team))
+    if runs.isEmpty():
+        return None
     newest = runs.groupBy("symbol").agg(F.max(F.struct("run_ts", "run_name")).alias("r")).select(
         "symbol", F.col("r.run_name").alias("run_name")
     )

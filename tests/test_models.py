@@ -89,3 +89,18 @@ def test_runs_are_recorded_and_reloadable_by_name(spark, mid_dir):
     model = load_symbol_model(spark, one.run_name).collect()
     assert [m["symbol"] for m in model] == [one.symbol]
     assert len(model[0]["coefs"]) == len(model[0]["inputs"])
+
+
+def test_stored_models_reproduce_the_evaluated_forecasts(spark, mid_dir):
+    rows = split_rows(inputs.published_features(spark, mid_dir))
+    scored, models = mdl.ridge_by_key(rows, mdl.MODEL_INPUTS, fit_split="train")
+    served = mdl.score_with_coefficients(rows, models).select("symbol", "date", F.col("prediction").alias("served"))
+    gap = scored.join(served, ["symbol", "date"]).agg(F.max(F.abs(F.col("served") - F.col("prediction")))).first()[0]
+    assert gap < 1e-6
+
+
+def test_constant_inputs_are_standardised_to_zero():
+    x = np.full((50, 1), 10.1)
+    z, _, sd = mdl._standardise_block(x, np.ones(50, bool))
+    assert not z.any()
+    assert sd[0] == 0

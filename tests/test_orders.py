@@ -160,3 +160,13 @@ def test_cash_audit_on_real_plan(spark, data_root):
         assert r["oversold"] == 0
         if r["cash"] >= 0:
             assert r["cash_after"] >= 0
+
+
+def test_budget_keeps_all_decimals(spark):
+    """Selling 0.1111 shares at 9.0009 gives 0.99999999, which doesn't buy a share at 1."""
+    latest = spark.createDataFrame([("t", "X", 1.1), ("t", "Y", 8.0)], "team string, symbol string, prediction double")
+    closes = spark.createDataFrame([("X", 1.0), ("Y", 9.0009)], "symbol string, close double")
+    plan = trd.plan_regression_orders(
+        _accounts(spark, "0"), _positions(spark, {"Y": "0.1111"}), trd.return_signals(latest, closes, 0.005)
+    )
+    assert [(r["side"], r["symbol"]) for r in plan.collect()] == [("sell", "Y")]
