@@ -133,7 +133,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     columns = ["list", "node", "copies", "unit", "near"]
     there = places.join(sizes, "list").select(*columns, F.lit(False).alias("asks"), every("n_here").alias("i"), own("n_there").alias("j"))
     here = asking.join(sizes, "list").select(*columns, F.lit(True).alias("asks"), own("n_here").alias("i"), every("n_there").alias("j"))
-    found = there.unionByName(here).groupBy("list", "i", "j").applyInArrow(_compare(least), "a long, b long, n long").checkpoint()
+    # Dealt out by block: the blocks of a long list would otherwise stay in the list's one task.
+    dealt = there.unionByName(here).repartition("list", "i", "j").groupBy("list", "i", "j")
+    found = dealt.applyInArrow(_compare(least), "a long, b long, n long").checkpoint()
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     known = nodes.join(counts, "node", "left").join(groups, "node", "left").select(
