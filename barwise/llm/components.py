@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes. Minima are pre-aggregated and joined back, so a node with very many links needs no task of its own.
     """
     edge = [F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")]
-    edges = links.select(*edge).where("u != v").distinct().checkpoint()
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    given = links.select(*edge).distinct().checkpoint()  # links may be costly to find
+    nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
+    edges = given.where("u != v")
     state = None
     while True:
         both = edges.union(edges.select("v", "u"))
