@@ -37,7 +37,7 @@ def vendor_bars_latest(spark: SparkSession, data_dir: str, table: str | None = N
 
     root = table or new_run_dir(spark, "bars")
     rows = inputs.current_bars(spark, data_dir).select(*BAR_COLUMNS)
-    upsert_bars(spark, rows, f"{root}/bars", f"{root}/_staging/merge")
+    upsert_bars(spark, rows, f"{root}/bars", new_run_dir(spark, "staged"))
     return read_bars(spark, root)
 
 
@@ -157,21 +157,17 @@ def newest_bar_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate(inputs.current_bars(spark, data_dir))
 
 
-def quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar of the symbols the publish gate rejects, with the reason, written to the quarantine."""
+def quarantined_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every bar of the symbols the publish gate rejects, with the reason, written to the quarantine in ``folder``."""
 
     from barwise.operators.quality import with_gate
 
-    from barwise.plans.feature_build import QUARANTINE_COLUMNS
-    from barwise.sources.sinks import new_run_dir, overwrite_partitions
+    from barwise.plans.feature_build import read_quarantine, write_quarantine
+    from barwise.sources.sinks import new_run_dir
 
-    gated = with_gate(inputs.current_bars(spark, data_dir))
-    rejected = gated.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
-    # Each rejected symbol's previous quarantine rows are replaced; other symbols' rows stay.
-    path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
-    overwrite_partitions(rejected, path, ["symbol"])
-    schema = "date date, open double, high double, low double, close double, volume double, reason string, symbol string"
-    return spark.read.schema(schema).parquet(path).select(*QUARANTINE_COLUMNS)
+    path = f"{folder or new_run_dir(spark, 'quarantine')}/quarantine"
+    write_quarantine(spark, with_gate(inputs.current_bars(spark, data_dir)), path)
+    return read_quarantine(spark, path)
 
 
 def newest_bar_summary(spark: SparkSession, data_dir: str) -> DataFrame:

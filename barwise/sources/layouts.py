@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from barwise.functions import iso_date, nan_to_null
+from barwise.functions import iso_date, nan_to_null, normalize_signal
 from barwise.operators.series import sort_series
 
 # Feature-file columns as the pipeline names them, in file order, with the canonical name of each.
@@ -185,10 +185,12 @@ def write_feature_files(features: DataFrame, path: str) -> None:
 def read_prediction_log_files(spark: SparkSession, path: str, team: str | None = None) -> DataFrame:
     """Read ``Predictions_<stock>_<model>_<team>.csv`` logs into the prediction-log table layout.
 
+    The answer column holds a price (``prediction``) or a buy, sell or hold label (``signal``).
+
     With ``team``, only files whose name contains it (ignoring case) are kept;
     the file name filter runs before any row is parsed.
     """
-    cols = FEATURE_FILE + [(PREDICTION_COLUMN, "prediction")]
+    cols = FEATURE_FILE + [(PREDICTION_COLUMN, "answer")]
     raw = _read(spark, path, _file_schema(cols))
     if team is not None:
         raw = raw.where(F.lower("_file").contains(team.lower()))
@@ -206,8 +208,8 @@ def read_prediction_log_files(spark: SparkSession, path: str, team: str | None =
         relabel["direction"].alias("direction"),
         relabel["advice"].alias("advice"),
         "next_close",
-        "prediction",
-        F.lit(None).cast("string").alias("signal"),
+        nan_to_null(F.col("answer").try_cast("double")).alias("prediction"),
+        normalize_signal("answer").alias("signal"),
     )
 
 

@@ -69,6 +69,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str] | t
     )
 
 
+def replace_groups(df: DataFrame, seen: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...]) -> None:
+    """Like :func:`overwrite_partitions`, but replaces the partition of every group in ``seen``.
+
+    All groups of ``df`` are in ``seen``. A group without rows in ``df`` gets one
+    row that is null outside the partition columns; :func:`present_rows` leaves it out.
+    """
+    groups, rows = seen.select(*partition_cols).distinct().alias("g"), df.alias("r")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"r.{c}")) for c in partition_cols]
+    columns = [F.col(f"{'g' if c in partition_cols else 'r'}.{c}") for c in df.columns]
+    overwrite_partitions(groups.join(rows, same, "left").select(*columns), path, partition_cols)
+
+
+def present_rows(df: DataFrame, partition_cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """The rows of a table written by :func:`replace_groups` without those that mark empty groups."""
+    return df.dropna("all", subset=[c for c in df.columns if c not in partition_cols])
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate rows that the calling job has just written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def append_new_keys(
     spark: SparkSession,
     df: DataFrame,

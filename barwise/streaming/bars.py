@@ -13,6 +13,10 @@ BAR_KEY = ["symbol", "date"]
 # The latest delivery wins: fetched_at, then fetch_id, then the larger close.
 BAR_ORDER = ["fetched_at", "fetch_id", "close"]
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "fetch_id", "fetched_at")
+BARS = (
+    "symbol string, date date, open double, high double, low double, close double, volume double, "
+    "fetch_id long, fetched_at timestamp"
+)
 QUARANTINE_COLUMNS = ("fetch_id", "symbol", "raw_date", "reason")
 
 
@@ -41,7 +45,7 @@ def bar_rows(batch: DataFrame) -> DataFrame:
 
 
 def upsert_bars(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> None:
-    """Merge bar rows into the current-bars table partitioned by symbol."""
+    """Merge bar rows into the current-bars table, bucketed by symbol."""
     upsert(spark, rows, table, BAR_KEY, BAR_ORDER, ["symbol"], staging)
 
 
@@ -49,7 +53,7 @@ def run_bars_upsert(spark: SparkSession, stream: DataFrame, out_root: str, check
     """Merge every arriving delivery into ``<out_root>/bars`` until the available input is consumed."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_bars(spark, bar_rows(batch), f"{out_root}/bars", f"{out_root}/_staging/{batch_id}")
+        upsert_bars(spark, bar_rows(batch), f"{out_root}/bars", f"{checkpoint}/staged/{batch_id}")
 
     (
         stream.writeStream.foreachBatch(sink)
@@ -74,7 +78,7 @@ def run_bar_validation(spark: SparkSession, stream: DataFrame, out_root: str, ch
                 "fetch_id", "symbol", F.col("date").alias("raw_date"), "reason"
             ).write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={batch_id}")
             good = tagged.where(F.col("reason").isNull()).drop("reason")
-            upsert_bars(spark, bar_rows(good), f"{out_root}/bars", f"{out_root}/_staging/{batch_id}")
+            upsert_bars(spark, bar_rows(good), f"{out_root}/bars", f"{checkpoint}/staged/{batch_id}")
         finally:
             tagged.unpersist()
 
@@ -88,7 +92,7 @@ def run_bar_validation(spark: SparkSession, stream: DataFrame, out_root: str, ch
 
 
 def read_bars(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/bars").select(*BAR_COLUMNS)
+    return spark.read.schema(BARS).parquet(f"{out_root}/bars").select(*BAR_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:

@@ -1,20 +1,29 @@
 """Keyed upserts into partitioned Parquet tables from streaming micro-batches.
 
-Plain Parquet has no MERGE. A micro-batch is merged by rewriting only the
-partitions it touches: the touched partitions' current rows and the batch's
-rows are reduced to one row per key with the table's ordering rule (a
-``max`` over an ordering struct), staged under the batch id, and then swapped
-in with a dynamic partition overwrite. The reduction is associative and
-idempotent, so replaying a batch after a failure, or splitting the input into
-different batches, gives the same table.
+Plain Parquet has no MERGE. A table is split into a fixed number of buckets by
+a hash of some key columns, and a micro-batch rewrites only the buckets it
+touches: their current rows and the batch's are reduced to one row per key
+with the table's ordering rule, staged, and swapped in with a dynamic
+partition overwrite. The reduction is associative and idempotent, so replaying
+a batch, or splitting the input into different batches, gives the same table.
+A stop during the swap loses nothing: the replay finds the staged rows whole
+and swaps them in again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from barwise.sources.sinks import path_exists
+from barwise.sources.sinks import overwrite_partitions, path_exists, remove_own
+
+#: Buckets of a table; fixed for its lifetime.
+BUCKETS = 64
+
+
+def bucket_of(columns: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
 
 
 def reduce_by_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -24,30 +33,41 @@ def reduce_by_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     return rows.groupBy(*key).agg(w.alias("_w")).select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
+def touched_buckets(spark: SparkSession, table: str, rows: DataFrame, spread: list[str]) -> DataFrame:
+    """The table's rows in the buckets that ``rows`` fall into, with the columns of ``rows``; others aren't read."""
+    touched = [r[0] for r in rows.select(bucket_of(spread)).distinct().collect()]
+    # Declared schema: partition values (model names, teams) are never re-typed by inference.
+    schema = StructType([*rows.schema, StructField("bucket", IntegerType())])
+    return spark.read.schema(schema).parquet(table).where(F.col("bucket").isin(touched)).select(*rows.columns)
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
     table: str,
     key: list[str],
     order: list[str],
-    partition_cols: list[str],
+    spread: list[str],
     staging: str,
+    partition_cols: tuple[str, ...] = (),
 ) -> None:
-    """Merge ``batch`` into the keyed table at ``table``, rewriting only the partitions it touches."""
-    columns = batch.columns
-    merged_in = batch
-    if path_exists(spark, table):
-        touched = batch.select(*partition_cols).distinct()
-        # Declared schema: partition values (model names, teams) are never re-typed by inference.
-        current = spark.read.schema(batch.schema).parquet(table).select(*columns)
-        # Null-safe match so rows whose partition value is null are found again.
-        cond = [current[c].eqNullSafe(touched[c]) for c in partition_cols]
-        merged_in = current.join(touched, cond, "left_semi").unionByName(batch)
-    reduce_by_key(merged_in, key, order).write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table)
-    )
+    """Merge ``batch`` into the keyed table at ``table``, rewriting only the buckets it touches.
+
+    Rows are dealt to buckets by the key columns ``spread``; ``partition_cols``,
+    which must be among them, split each bucket further. ``staging`` is this
+    batch's own folder: a replay of the batch must name the same one.
+    """
+    columns = [*batch.schema, StructField("bucket", IntegerType())]
+    complete = path_exists(spark, f"{staging}/_SUCCESS")
+    if not complete:
+        rows = batch
+        if path_exists(spark, table):
+            rows = touched_buckets(spark, table, batch, spread).unionByName(batch)
+        merged = reduce_by_key(rows, key, order).withColumn("bucket", bucket_of(spread))
+        merged.write.mode("overwrite").parquet(staging)
+    layout = ["bucket", *partition_cols]
+    staged = spark.read.schema(StructType(columns)).parquet(staging)
+    # One file per partition, more only where a partition is large.
+    overwrite_partitions(staged.hint("rebalance", *layout), table, layout)
+    if not complete:
+        remove_own(spark, staging)
