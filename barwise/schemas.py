@@ -94,6 +94,17 @@ PREDICTION_LOG = _struct(
     ("signal", StringType()),
 )
 
+# Exchanged prediction-log files, one row per line; the cells are text under the files' own headings.
+LOG_FILES = _struct(
+    *[
+        (c, StringType())
+        for c in (
+            "source_file", "Datum", "Eroeffnung", "Tageshoch", "Tagestief", "Schluss", "Umsatz", "RSI", "SMA", "EMA", "DEMA",
+            "Differenz", "Status", "Empfehlung", "Schluss_predictions",
+        )
+    ]
+)
+
 ACCOUNTS = _struct(
     ("account_id", StringType()),
     ("team", StringType()),
@@ -121,6 +132,7 @@ LANDED = {
     "vendor_b_bars": VENDOR_B_BARS,
     "vendor_indicators": VENDOR_INDICATORS,
     "prediction_log": PREDICTION_LOG,
+    "log_files": LOG_FILES,
     "accounts": ACCOUNTS,
     "holdings": HOLDINGS,
 }

@@ -75,7 +75,7 @@ VENDOR_A_BAR_FILE = [
 # Vendor B bar download, in the vendor's column order.
 VENDOR_B_BAR_FILE = ["timestamp", "close", "high", "low", "trade_count", "open", "volume", "vwap"]
 
-_TYPES = {"trade_count": LongType(), "date": StringType(), "direction": StringType(), "advice": StringType()}
+_TYPES = {"trade_count": LongType(), "date": StringType(), "direction": StringType(), "advice": StringType(), "answer": StringType()}
 
 
 def _file_schema(layout: list[tuple[str, str]]) -> StructType:

@@ -93,3 +93,13 @@ def test_require_history_and_union(spark):
     b = spark.createDataFrame([("z",)], "k string")
     assert {r["k"] for r in series.require_history(a, ["k"], 2).collect()} == {"x"}
     assert series.union_chunks(a, b).where(F.col("v").isNull()).count() == 1
+
+
+def test_answers_of_log_files_are_prices_or_labels(spark):
+    folder = tempfile.mkdtemp(prefix="barwise-answers-")
+    header = ",".join([name for name, _ in layouts.FEATURE_FILE] + [layouts.PREDICTION_COLUMN])
+    # Made-up rows in the log-file layout.
+    row = "2024-01-02,10,11,9,10.5,1000,55,10.2,10.1,10.3,0.5,gestiegen,kaufen,,"
+    _write(os.path.join(folder, "Predictions_Acme_signal_v1_blue.csv"), f"{header}\n{row},Kaufen\n{row},12.5\n")
+    got = layouts.read_prediction_log_files(spark, folder).collect()
+    assert {(r["prediction"], r["signal"]) for r in got} == {(None, "buy"), (12.5, None)}
