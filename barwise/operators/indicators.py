@@ -54,16 +54,8 @@ def next_value(c: str = "close", key: str = "symbol", order: str = "date") -> Co
 
 def ema_values(x: np.ndarray, span: int = EMA_SPAN) -> np.ndarray:
     """``e1 = x1``, ``e_t = (1 - a) e_(t-1) + a x_t`` with ``a = 2 / (span + 1)``; NaN input is skipped."""
-    a = 2.0 / (span + 1.0)
-    out = np.full(len(x), np.nan)
-    prev = np.nan
-    started = False
-    for i, v in enumerate(x):
-        if np.isnan(v):
-            continue
-        prev = v if not started else (1.0 - a) * prev + a * v
-        started = True
-        out[i] = prev
+    out, there = np.full(len(x), np.nan), ~np.isnan(x)
+    out[there] = pd.Series(x[there]).ewm(span=span, adjust=False).mean()
     return out
 
 
@@ -88,17 +80,10 @@ def wilder_rsi_values(x: np.ndarray, n: int = RSI_PERIOD) -> np.ndarray:
     change = np.diff(v)
     gains = np.maximum(change, 0.0)
     losses = np.maximum(-change, 0.0)
-    g = gains[:n].mean()
-    l_ = losses[:n].mean()
-    rsi = np.full(len(v), np.nan)
-    for k in range(n, len(v)):
-        if k > n:
-            g = ((n - 1) * g + gains[k - 1]) / n
-            l_ = ((n - 1) * l_ + losses[k - 1]) / n
-        total = g + l_
-        if total != 0:
-            rsi[k] = 100.0 * g / total
-    out[idx] = rsi
+    g, l_ = (
+        pd.Series(np.append(c[:n].mean(), c[n:])).ewm(alpha=1.0 / n, adjust=False).mean().to_numpy() for c in (gains, losses)
+    )
+    out[idx[n:]] = 100.0 * np.divide(g, g + l_, out=np.full(len(g), np.nan), where=g + l_ != 0)
     return out
 
 

@@ -73,6 +73,12 @@ def return_signals(latest: DataFrame, closes: DataFrame, threshold: float = DEFA
     )
 
 
+def classed_by_sign(signals: DataFrame) -> DataFrame:
+    """The signals with every positive return a gain and every other one a loss; none is neutral."""
+    by_sign = F.when(F.col("ret") > 0, F.lit("gain")).when(F.col("ret") <= 0, F.lit("loss"))
+    return signals.withColumn("signal_class", by_sign)
+
+
 def best_and_worst(signals: DataFrame) -> DataFrame:
     """Per team: the gain with the largest return and the loss with the smallest; ties to the smaller symbol."""
     gain = F.when(F.col("signal_class") == "gain", F.struct((-F.col("ret")).alias("k"), "symbol", "ret", "close"))
@@ -156,16 +162,12 @@ def loss_exits(accounts: DataFrame, positions: DataFrame, signals: DataFrame, ru
     )
 
 
-def _regression_steps(accounts: DataFrame, positions: DataFrame, signals: DataFrame, rotate: bool = True):
+def _regression_steps(
+    accounts: DataFrame, positions: DataFrame, signals: DataFrame, rotate: bool = True, exit_rule: str = "first"
+):
     """Loss exit, rebalance decision and rotation sells per account (regression mode)."""
     held = _held_signals(accounts, positions, signals)
-    first_loss = Window.partitionBy("account_id").orderBy("symbol")
-    exits = (
-        held.where(F.col("signal_class") == "loss")
-        .withColumn("rn", F.row_number().over(first_loss))
-        .where(F.col("rn") == 1)
-        .select("account_id", "symbol", "qty", "close", "ret")
-    )
+    exits = loss_exits(accounts, positions, signals, exit_rule).select("account_id", "symbol", "qty", "close")
     best = best_and_worst(signals).where(F.col("best_symbol").isNotNull()).select(
         "team", "best_symbol", "best_ret", "best_close"
     )
@@ -192,7 +194,7 @@ def _regression_steps(accounts: DataFrame, positions: DataFrame, signals: DataFr
             .select("account_id", "symbol", "qty", "close", "ret")
         )
     else:
-        rotation = held.limit(0).select("account_id", "symbol", "qty", "close", "ret")
+        rotation = held.where(F.lit(False)).select("account_id", "symbol", "qty", "close", "ret")
     return exits, rebalance, rotation
 
 
@@ -210,21 +212,27 @@ def _order_rows(df: DataFrame, side: str, rank: int) -> DataFrame:
     )
 
 
-def plan_regression_orders(
-    accounts: DataFrame,
-    positions: DataFrame,
-    signals: DataFrame,
-    rotate: bool = True,
-    reuse_proceeds: bool = True,
-) -> DataFrame:
+RULES = ("threshold", "sign", "sign_cash")
+
+
+def plan_regression_orders(accounts: DataFrame, positions: DataFrame, signals: DataFrame, rule: str = "threshold") -> DataFrame:
     """Order plan in regression mode, one row per order with ``seq`` from 1 per account.
 
     1. Sell all of the held loss with the smallest symbol.
     2. If the team has a best gain and step 1 sold or the best is not held:
        sell every other held symbol whose return is strictly below the best's,
        then buy ``floor((cash + proceeds) / best close)`` shares of the best.
+
+    With the rule ``sign`` there are no neutral returns, step 1 sells the
+    team's worst loss if held, and step 2 sells nothing. ``sign_cash`` is the
+    same, but buys with the account's cash alone.
     """
-    exits, rebalance, rotation = _regression_steps(accounts, positions, signals, rotate=rotate)
+    if rule not in RULES:
+        raise ValueError(f"unknown trading rule: {rule!r}")
+    by_sign, reuse_proceeds = rule != "threshold", rule != "sign_cash"
+    exits, rebalance, rotation = _regression_steps(
+        accounts, positions, classed_by_sign(signals) if by_sign else signals, not by_sign, "worst" if by_sign else "first"
+    )
     sold = exits.select("account_id", "qty", "close").unionByName(rotation.select("account_id", "qty", "close"))
     proceeds = sold.groupBy("account_id").agg(F.sum(_proceeds(F.col("qty"), F.col("close"))).alias("proceeds"))
     # Narrow enough that the sum keeps all eight decimals of the proceeds.
@@ -436,6 +444,29 @@ __all__ = [
 ]
 
 
+def plan_totals(accounts: DataFrame, plans: DataFrame, closes: DataFrame) -> DataFrame:
+    """Sales, purchase and remaining cash of every team account under each rule, in exact decimals.
+
+    ``plans`` holds order plans with at most one buy per account, told apart by ``rule``.
+    """
+    priced = plans.join(closes.select("symbol", to_money("close").alias("price")), "symbol")
+    value, sell, buy = F.col("qty") * F.col("price"), F.col("side") == "sell", F.col("side") == "buy"
+    # Narrow enough that sums with cash keep all eight decimals.
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(30,8)")
+    totals = priced.groupBy("account_id", "rule").agg(
+        F.count_if(sell).alias("n_sells"), money(F.sum(F.when(sell, value))).alias("proceeds"),
+        F.max(F.when(buy, F.col("symbol"))).alias("buy_symbol"), F.max(F.when(buy, F.col("qty"))).alias("shares"),
+        money(F.sum(F.when(buy, value))).alias("spent"),
+    )
+    every = _team_accounts(accounts).select("account_id", "cash", F.explode(F.array(*map(F.lit, RULES))).alias("rule"))
+    proceeds, spent = money(F.col("proceeds")), money(F.col("spent"))
+    return every.join(totals, ["account_id", "rule"], "left").select(
+        "account_id", "rule", F.coalesce("n_sells", F.lit(0)).cast("long").alias("n_sells"),
+        proceeds.cast("decimal(38,8)").alias("proceeds"), "buy_symbol", F.coalesce("shares", F.lit(0)).cast("long").alias("shares"),
+        spent.cast("decimal(38,8)").alias("spent"), (F.col("cash") + proceeds - spent).cast("decimal(38,8)").alias("cash_after"),
+    )
+
+
 def plan_cash_audit(accounts: DataFrame, positions: DataFrame, plan: DataFrame, closes: DataFrame) -> DataFrame:
     """Per account with orders: cash before, sale proceeds, spend on buys and cash after, in exact decimals.
 

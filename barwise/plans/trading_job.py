@@ -40,9 +40,9 @@ def _inputs(spark: SparkSession, data_dir: str, mode: str, threshold: float) ->
     return {"accounts": accounts, "positions": positions, "closes": closes, "signals": signals}
 
 
-def _plan(spark: SparkSession, mode: str, parts: dict[str, DataFrame]) -> DataFrame:
+def _plan(spark: SparkSession, mode: str, parts: dict[str, DataFrame], rule: str = "threshold") -> DataFrame:
     if mode == "regression":
-        return trd.plan_regression_orders(parts["accounts"], parts["positions"], parts["signals"])
+        return trd.plan_regression_orders(parts["accounts"], parts["positions"], parts["signals"], rule)
     return trd.plan_classification_orders(parts["accounts"], parts["positions"], parts["signals"], parts["closes"])
 
 
@@ -65,8 +65,9 @@ def run_trading(
     mode: str = "regression",
     threshold: float = trd.DEFAULT_THRESHOLD,
     out_root: str | None = None,
+    rule: str = "threshold",
 ) -> DataFrame:
-    """Write the order plan table under ``out_root`` and return it.
+    """Write the order plan table under ``out_root`` and return it. ``rule`` applies in regression mode.
 
     Signals (one row per team and symbol) and net positions feed several
     branches of the plan (loss exit, best gain, rotation, buy), so they are
@@ -81,7 +82,7 @@ def run_trading(
     parts = _inputs(spark, data_dir, mode, threshold)
     cached = {k: parts[k].persist(StorageLevel.MEMORY_AND_DISK) for k in ("positions", "signals", "closes")}
     try:
-        plan = _plan(spark, mode, {**parts, **cached})
+        plan = _plan(spark, mode, {**parts, **cached}, rule)
         plan.select(*PLAN_COLUMNS).write.mode("overwrite").parquet(path)
     finally:
         for df in cached.values():
@@ -99,6 +100,18 @@ def latest_prediction_exports(latest: DataFrame) -> DataFrame:
     )
 
 
+def compare_trading_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team account's orders under each regression-mode rule, as sales, purchase and remaining cash."""
+    parts = _inputs(spark, data_dir, "regression", trd.DEFAULT_THRESHOLD)
+    folder = new_run_dir(spark, "rules")
+    for name in ("positions", "signals", "closes"):  # each feeds several branches of every plan
+        parts[name].write.parquet(f"{folder}/{name}")
+        parts[name] = spark.read.parquet(f"{folder}/{name}")
+    for rule in trd.RULES:
+        _plan(spark, "regression", parts, rule).write.parquet(f"{folder}/plans/rule={rule}")
+    return trd.plan_totals(parts["accounts"], spark.read.parquet(f"{folder}/plans"), parts["closes"])
+
+
 def run_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write each team's latest predictions as a headered CSV and a JSON object; return the JSON table."""
     out_root = out_root or new_run_dir(spark, "latest_predictions")

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.operators import trading as trd
 
@@ -170,3 +171,27 @@ def test_budget_keeps_all_decimals(spark):
         _accounts(spark, "0"), _positions(spark, {"Y": "0.1111"}), trd.return_signals(latest, closes, 0.005)
     )
     assert [(r["side"], r["symbol"]) for r in plan.collect()] == [("sell", "Y")]
+
+
+def test_sign_rules_sell_the_worst_loss_and_count_proceeds_or_not(spark):
+    # Made-up accounts: one holds the worst loss, one another loss, one the best gain.
+    accounts = spark.createDataFrame(
+        [("a", "t", Decimal("10.0000")), ("b", "t", Decimal("7.0000")), ("c", "t", Decimal("9.0000"))],
+        "account_id string, team string, cash decimal(18,4)",
+    )
+    positions = spark.createDataFrame(
+        [("a", "W", Decimal("2.5000"), True), ("b", "L", Decimal("1.0000"), True), ("c", "G", Decimal("1.0000"), True)],
+        "account_id string, symbol string, qty decimal(18,4), held boolean",
+    )
+    signals = spark.createDataFrame(
+        [("t", "G", 3.0, 0.001, "neutral"), ("t", "L", 5.0, 0.0, "neutral"), ("t", "W", 4.0, -0.002, "neutral")],
+        "team string, symbol string, close double, ret double, signal_class string",
+    )
+    plans = [trd.plan_regression_orders(accounts, positions, signals, r).withColumn("rule", F.lit(r)) for r in trd.RULES]
+    totals = trd.plan_totals(accounts, plans[0].union(plans[1]).union(plans[2]), signals.select("symbol", "close")).collect()
+    got = {(r["account_id"], r["rule"]): (r["n_sells"], r["buy_symbol"], r["shares"], float(r["cash_after"])) for r in totals}
+    assert got == {
+        ("a", "threshold"): (0, None, 0, 10.0), ("b", "threshold"): (0, None, 0, 7.0), ("c", "threshold"): (0, None, 0, 9.0),
+        ("a", "sign"): (1, "G", 6, 2.0), ("b", "sign"): (0, "G", 2, 1.0), ("c", "sign"): (0, None, 0, 9.0),
+        ("a", "sign_cash"): (1, "G", 3, 11.0), ("b", "sign_cash"): (0, "G", 2, 1.0), ("c", "sign_cash"): (0, None, 0, 9.0),
+    }
