@@ -235,7 +235,7 @@ def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics of the ten-bar-average and today's-close forecasters per symbol and split."""
     from barwise.plans.training import record_stand_in_metrics
 
-    return record_stand_in_metrics(spark, _split_rows(spark, data_dir))
+    return record_stand_in_metrics(spark, data_dir, _split_rows(spark, data_dir))
 
 
 # --- prediction logs ---------------------------------------------------------------------------------
@@ -541,10 +541,10 @@ def score_newest_bars(spark: SparkSession, data_dir: str, model: str = "ridge",
     from barwise.plans.training import latest_symbol_models, run_training
 
     features = inputs.published_features(spark, data_dir)
-    models = latest_symbol_models(spark)
+    models = latest_symbol_models(spark, data_dir, model=model, team=team)
     if models is None:
         run_training(spark, data_dir, model=model, team=team)
-        models = latest_symbol_models(spark)
+        models = latest_symbol_models(spark, data_dir, model=model, team=team)
     return score(
         spark, features, models, read_table(spark, data_dir, "tickers"), inputs.prediction_log(spark, data_dir),
         model=model, team=team,

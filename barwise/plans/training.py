@@ -53,9 +53,9 @@ def stand_in_metrics(split: DataFrame) -> DataFrame:
     )
 
 
-def record_stand_in_metrics(spark: SparkSession, split: DataFrame, store: str | None = None) -> DataFrame:
+def record_stand_in_metrics(spark: SparkSession, data_dir: str, split: DataFrame, store: str | None = None) -> DataFrame:
     """Compute the stand-in metrics, append them to the run-metrics table and return this run's rows."""
-    store = store or model_store(spark)
+    store = store or model_store(spark, data_dir)
     started = run_timestamp()
     run_id = hashlib.sha256(f"stand_in|{started.isoformat()}|{id(split)}".encode()).hexdigest()[:32]
     metrics = stand_in_metrics(split)
@@ -86,8 +86,9 @@ def run_names(tickers: DataFrame, symbols: DataFrame, model: str, team: str, sta
     return named.withColumn("run_name", run_name)
 
 
-def model_store(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/models"
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the models trained on the tables in ``data_dir`` are kept, apart from those of other data."""
+    return f"{work_dir(spark)}/models/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def run_training(
@@ -104,7 +105,7 @@ def run_training(
     (reload one with :func:`load_symbol_model`), and appends to the ``runs``
     and ``run_metrics`` tables.
     """
-    store = store or model_store(spark)
+    store = store or model_store(spark, data_dir)
     started = run_timestamp()
     features = features if features is not None else inputs.published_features(spark, data_dir)
     rows = split_rows(features)
@@ -143,17 +144,17 @@ def run_training(
     return {"metrics": spark.read.parquet(f"{run_dir}/metrics"), "runs": runs_stored}
 
 
-def load_symbol_model(spark: SparkSession, run_name: str, store: str | None = None) -> DataFrame:
+def load_symbol_model(spark: SparkSession, data_dir: str, run_name: str, store: str | None = None) -> DataFrame:
     """The stored coefficients of one run, found by its run name (partition pruned)."""
-    store = store or model_store(spark)
+    store = store or model_store(spark, data_dir)
     return spark.read.parquet(f"{store}/symbol_models").where(F.col("run_name") == run_name)
 
 
 def latest_symbol_models(
-    spark: SparkSession, store: str | None = None, model: str = "ridge", team: str = "blue"
+    spark: SparkSession, data_dir: str, store: str | None = None, model: str = "ridge", team: str = "blue"
 ) -> DataFrame | None:
-    """The newest model of every symbol that was trained under these names, or None if there is none."""
-    store = store or model_store(spark)
+    """The newest model of every symbol trained on this data under these names, or None if there is none."""
+    store = store or model_store(spark, data_dir)
     if not path_exists(spark, f"{store}/symbol_models"):
         return None
     runs = spark.read.parquet(f"{store}/runs").where((F.col("model") == model) & (F.col("team") == team))
@@ -183,7 +184,7 @@ def run_pooled_training(
     features: DataFrame | None = None,
 ) -> DataFrame:
     """Fit one pooled model on the training rows, save it, and return rmse and mae per split."""
-    store = store or model_store(spark)
+    store = store or model_store(spark, data_dir)
     features = features if features is not None else inputs.published_features(spark, data_dir)
     rows, stats = pooled_rows(features)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -207,7 +208,7 @@ def batch_score(spark: SparkSession, data_dir: str, kind: str = "linear", store:
     """Score every published feature row with the saved pooled model (trained first if none is saved)."""
     from pyspark.ml import PipelineModel
 
-    store = store or model_store(spark)
+    store = store or model_store(spark, data_dir)
     path = f"{store}/pooled_{kind}"
     if not path_exists(spark, f"{path}/pipeline"):
         run_pooled_training(spark, data_dir, kind=kind, store=store)

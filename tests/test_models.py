@@ -86,11 +86,20 @@ def test_runs_are_recorded_and_reloadable_by_name(spark, mid_dir):
         assert r.run_name.startswith(f"{r.stock}_ridge_blue_")
         assert r.data_name == f"data_{r.stock}.csv"
     one = runs.iloc[0]
-    model = load_symbol_model(spark, one.run_name).collect()
+    model = load_symbol_model(spark, mid_dir, one.run_name).collect()
     assert [m["symbol"] for m in model] == [one.symbol]
     assert len(model[0]["coefs"]) == len(model[0]["inputs"])
 
 
+def test_models_of_other_data_or_teams_are_not_served(spark, small_dir, tmp_path):
+    from barwise.plans.training import latest_symbol_models, run_training
+
+    run_training(spark, small_dir, team="red")
+    assert latest_symbol_models(spark, small_dir, team="red").count() > 0
+    assert latest_symbol_models(spark, small_dir, team="nobody") is None
+    assert latest_symbol_models(spark, str(tmp_path), team="red") is None
+
+
 def test_stored_models_reproduce_the_evaluated_forecasts(spark, mid_dir):
     rows = split_rows(inputs.published_features(spark, mid_dir))
     scored, models = mdl.ridge_by_key(rows, mdl.MODEL_INPUTS, fit_split="train")
