@@ -151,3 +151,15 @@ def test_bar_validation_reasons(spark):
         ("2024-01-05", "high_below_low"),
         ("2024-1-02", "bad_date"),
     ]
+
+
+def test_scores_are_monitored_and_a_second_call_resumes(spark, small_dir, tmp_path):
+    from barwise.streaming import jobs
+
+    key = ["stock", "model", "team"]
+    first = _sorted(jobs.stream_score_and_monitor(spark, small_dir, folder=str(tmp_path)), key)
+    log = spark.read.schema(PREDICTION_LOG).parquet(f"{tmp_path}/out/log").select(*PREDICTION_LOG.names)
+    assert log.count() == sfeat.read_stream_features(spark, f"{tmp_path}/out/refresh").count() > 0
+    pd.testing.assert_frame_equal(first, _sorted(monitoring_report(log), key), check_exact=False, rtol=1e-9)
+    again = _sorted(jobs.stream_score_and_monitor(spark, small_dir, folder=str(tmp_path)), key)
+    pd.testing.assert_frame_equal(first, again)
