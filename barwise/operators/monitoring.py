@@ -7,8 +7,6 @@ aggregates and windows here add no shuffle of their own.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -133,11 +131,6 @@ def column_profile(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
     )
 
 
-def _pearson(a: Column, b: Column) -> Column:
-    sd = F.stddev_samp(a) * F.stddev_samp(b)
-    return F.when((F.count(F.lit(1)) >= 2) & (sd != 0), F.try_divide(F.covar_samp(a, b), sd))
-
-
 CORRELATION_SCHEMA = StructType(
     [StructField(c, StringType()) for c in (*IDENTITY, "col_a", "col_b")]
     + [StructField("n", LongType()), StructField("pearson", DoubleType()), StructField("spearman", DoubleType())]
@@ -351,8 +344,3 @@ def approx_bar_profile(bars: DataFrame, accuracy: int = 10_000, rsd: float = 0.0
         "symbol", "n_bars", "approx_distinct_close",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
     )
-
-
-def ks_critical(n1: int, n2: int) -> float:
-    """The drift threshold on the KS statistic for samples of ``n1`` and ``n2`` values."""
-    return KS_COEFFICIENT * math.sqrt((n1 + n2) / (n1 * n2))

@@ -2,9 +2,8 @@
 
 from barwise.sources.tables import read_table, table_path
 from barwise.sources.sinks import (
-    append_new_keys,
     overwrite_partitions,
     work_dir,
 )
 
-__all__ = ["append_new_keys", "overwrite_partitions", "read_table", "table_path", "work_dir"]
+__all__ = ["overwrite_partitions", "read_table", "table_path", "work_dir"]

@@ -4,7 +4,7 @@ Plain Parquet has no MERGE, so the writers express the two update patterns
 the jobs need as Spark writes:
 
 * replace only the partitions a run produced (dynamic partition overwrite),
-* append only rows whose key the table does not hold yet (anti-join, then append).
+* also clear the partitions of groups that have no rows any more.
 
 Both assume one writer per table at a time.
 """
@@ -92,26 +92,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def append_new_keys(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_cols: list[str] | tuple[str, ...] = (),
-) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not in the table at ``path`` yet.
-
-    A rerun with the same rows appends nothing. ``df`` must already hold one row per key.
-    """
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        df = df.join(existing, on=keys, how="left_anti")
-    writer = df.write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
-
-
 def write_team_exports(latest: DataFrame, exports: DataFrame, path: str) -> None:
     """Per team, a headered CSV of ``(prediction, symbol)`` and one JSON object file.
 

@@ -41,18 +41,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-
-
-def read_csv_layout(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
-    """Read headered CSV files with a declared schema, checking the header against it.
-
-    ``enforceSchema=False`` makes Spark match the header names instead of binding
-    by position, so the vendors' differing column orders are caught.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
