@@ -2,8 +2,9 @@
 
 One hash function orders all shingles, and a document keeps the lowest of its own. Similar documents keep mostly the
 same values in the same order, so runs of neighbouring kept values are the terms of inverted lists. Documents that
-stand together in lists are candidates; the sketch of their union estimates the similarity, and full shingle sets
-confirm it.
+stand near each other in lists are candidates; the sketch of their union estimates the similarity, and full shingle
+sets confirm it. In long lists neighbours aren't enough: what they leave in different components is first compared
+with the best linked member of the list, then every member with every other.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ KEPT, RUN = 64, 3
 #: A document is compared with so many before it in each list, or with one where the list is longer than ``LONG``:
 #: members of a large group meet in many lists. Lists are sorted by the value after the run.
 NEIGHBOURS, LONG = 3, 64
+#: Members of a long list that are compared with as many others in one group.
+BLOCK = 1024
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
 
@@ -69,6 +72,8 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(percent: int):
+    """Pairs of neighbours (a, b) and, with ``listed``, the members of long lists as (key, node)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail, reached = None, 0
         for batch in batches:
@@ -94,8 +99,13 @@ def _neighbours(percent: int):
                 good &= (rank[later] < LONG) | (lag == 1)
                 found.append(np.stack([node[later][good], node[earlier][good]]))
             pairs = np.sort(np.concatenate(found, axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-            tail, reached = [x[-NEIGHBOURS:] for x in rows], rank[-1]
+            # A list turns out to be long at its member LONG; those before it are still at hand.
+            turns = np.flatnonzero((rank == LONG) & (place >= seen))
+            members = np.append(np.flatnonzero((rank >= LONG) & (place >= seen)), turns[:, None] - np.arange(1, LONG + 1))
+            a, b = np.append(pairs[0], key[members]), np.append(pairs[1], node[members])
+            listed = np.arange(len(a)) >= pairs.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(listed)], ["a", "b", "listed"])
+            tail, reached = [x[-LONG:] for x in rows], rank[-1]
 
     return run
 
@@ -133,6 +143,84 @@ def _confirmed(percent: int, width: int):
     return run
 
 
+def _unlinked(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (list, node, component) of the long lists that hold more than one component."""
+    known = listed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = known.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    return known.join(mixed.where("low < high").select("list", "size"), "list").checkpoint()
+
+
+def _with_best_linked(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of each member with the one of its list that has most links, as an original has with its copies."""
+    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
+    best = members.join(degrees, "node").groupBy("list").agg(F.max(F.struct("links", "node", "component")).alias("best"))
+    pairs = members.join(best, "list").where("component != best.component")
+    return pairs.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
+
+
+def _padded(rows: list[np.ndarray]) -> np.ndarray:
+    """Rows of one length, filled up with the highest value."""
+    out = np.full((len(rows), max(map(len, rows))), np.iinfo(rows[0].dtype).max, rows[0].dtype)
+    for i, row in enumerate(rows):
+        out[i, : len(row)] = row
+    return out
+
+
+def _with_all(percent: int):
+    """All pairs of a block that are in different components and likely by the sketch of their union.
+
+    A pair that meets in several lists is given in the lowest of them alone.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
+        own, i, j = (table.column(c).to_numpy() for c in ("own", "i", "j"))
+        sketches = [np.frombuffer(x, np.uint64) for x in table.column("sketch").to_pylist()]
+        sizes = np.array([len(x) for x in sketches])
+        _, value, often = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+        row, common = np.repeat(np.arange(len(sizes)), sizes), often > 1
+        row, value = row[common[value]], (np.cumsum(common) - 1)[value[common[value]]]
+        here, there = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        shared = np.zeros((len(here), len(there)), np.float32)
+        for at in range(0, int(common.sum()), 4096):
+            part = (value >= at) & (value < at + 4096)
+            marks = np.zeros((len(sizes), 4096), np.float32)
+            marks[row[part], value[part] - at] = 1
+            shared += marks[here] @ marks[there].T
+        x, y = np.nonzero(shared >= (percent / 100 - SLACK) * np.maximum(sizes[here][:, None], sizes[there]))
+        x, y = here[x], there[y]
+        good = (component[x] != component[y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+        good &= (own[x] != own[y]) | (x < y)
+        x, y = x[good], y[good]
+        this, values = table.column("list")[0].as_py(), _padded(sketches)
+        lists = _padded([np.array(v, np.int64) for v in table.column("lists").to_pylist()])
+        keep = np.zeros(len(x), bool)
+        for at in range(0, len(x), 10_000):
+            p, q = x[at : at + 10_000], y[at : at + 10_000]
+            both = np.sort(np.concatenate((lists[p], lists[q]), axis=1), axis=1)
+            first = both[np.arange(len(p)), np.argmax(both[:, 1:] == both[:, :-1], axis=1)]
+            both = np.sort(np.concatenate((values[p], values[q]), axis=1), axis=1)
+            same, top = both[:, 1:] == both[:, :-1], np.maximum(sizes[p], sizes[q])
+            place = np.arange(1, both.shape[1]) - np.cumsum(same, axis=1) + 1  # in the union, from 1
+            enough = (same & (place <= top[:, None])).sum(axis=1) >= (percent / 100 - SLACK) * top
+            keep[at : at + 10_000] = enough & (first == this)
+        pairs = np.sort(np.stack([node[x][keep], node[y][keep]]), axis=0)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return run
+
+
+def _in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs among all members of each list; each pair of blocks of a list is a group of its own."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("list", "node", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    lists = members.groupBy("node").agg(F.collect_list("list").alias("lists"))
+    dealt = dealt.join(nodes.select("node", "n_shingles", "sketch").join(lists, "node"), "node").repartition("list", "i", "j")
+    return dealt.groupBy("list", "i", "j").applyInArrow(_with_all(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id linked directly or through others) and kept.
 
@@ -150,12 +238,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = nodes.checkpoint()
     terms = nodes.mapInArrow(_terms, "key long, next long, node long, n long")
     listed = terms.repartition("key").sortWithinPartitions("key", "next", "node")
-    pairs = listed.mapInArrow(_neighbours(percent), "a long, b long").groupBy("a", "b").agg(F.count("*").alias("overlap"))
-    side = lambda x: nodes.select(F.col("node").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "doc_a", "doc_b", "sketch_a", "sketch_b")
-    likely = likely.mapInArrow(_likely(percent), "a long, b long, doc_a long, doc_b long").checkpoint()
-    links = _confirm(likely, docs, width, percent)
+    met = listed.mapInArrow(_neighbours(percent), "a long, b long, listed boolean").distinct().checkpoint()
+    links = _links(met.where("not listed").select("a", "b"), nodes, docs, width, percent).checkpoint()
     groups = connected_components(links)
+    long = met.where("listed").select(F.col("a").alias("list"), F.col("b").alias("node"))
+    for pairs_of in (lambda x: _with_best_linked(x, links), lambda x: _in_blocks(x, nodes, percent)):
+        members = _unlinked(long, groups)
+        if members.isEmpty():
+            break
+        more = _links(pairs_of(members), nodes, docs, width, percent)
+        groups = connected_components(more.union(groups.select("node", "component")))
     found = nodes.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.groupBy("component").agg(F.min("doc").alias("component_id"))
     members = found.join(least, "component").select("node", "component_id")
@@ -165,6 +257,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar enough."""
+    side = lambda x: nodes.select(F.col("node").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "doc_a", "doc_b", "sketch_a", "sketch_b")
+    likely = likely.mapInArrow(_likely(percent), "a long, b long, doc_a long, doc_b long").checkpoint()
+    return _confirm(likely, docs, width, percent)
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are similar enough on full sets. Only texts in a pair are kept for the joins."""
     wanted = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()

@@ -61,6 +61,18 @@ def test_near_duplicates_match_all_pairs(spark, width, percent):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) and r["kept"] == (expected[r["doc_id"]] == r["doc_id"]) for r in found)
 
 
+def test_copies_that_are_similar_to_their_original_alone(spark):
+    rng, original = random.Random(8), invented_text(77, 400).split()
+    texts = [original]
+    for i in range(600):
+        own = list(original)
+        for k in range(7):  # seven words far apart change 35 of 396 runs of five
+            own[rng.randrange(k * 56 + 5, k * 56 + 50)] = f"edit{i}x{k}"
+        texts.append(own)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
