@@ -99,6 +99,11 @@ def test_personal_data_is_redacted_and_clean_text_stays(spark, odd_docs, no_docs
     assert personal_data.personal_data(no_docs, personal_data.fit_span_model(no_docs)).count() == 0
 
 
+def test_a_full_count_filter_is_read_up_to_its_highest_level():
+    full = ngram_model.CountFilter(np.full(8, 255, np.uint8), 1, 64, 3)
+    assert full.levels(np.arange(5, dtype=np.uint64)).tolist() == [3] * 5
+
+
 def test_scores_match_counts_and_beat_single_words(spark, data_root, odd_docs, no_docs):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = ngram_model.score_texts(docs, id_remainder(7) != 2).collect()
