@@ -89,6 +89,13 @@ def test_strict_personal_data_follows_its_patterns():
         assert list(personal_data.strict_matches(text)) == expected, text
 
 
+def test_every_separator_of_a_pattern_is_searched():
+    # Addresses are made up for the test.
+    for kind, found in [("email", "jo @ mail . example"), ("email", "jo@mail{dot}example"), ("email", "jo {AT} mail.example"), ("ip", "192(.)0(.)2(.)7")]:
+        text = f"Ask, {found}, today"
+        assert (kind, 5, 5 + len(found)) in list(personal_data.proposals(text)), found
+
+
 def test_personal_data_is_redacted_and_clean_text_stays(spark, odd_docs, no_docs):
     # Addresses and numbers are made up for the test.
     texts = ["Write to jo@mail.example now, or call +1 (555) 010-9999.", "Host 10.0.0.300 and 4111 1111 1111 1112", None, "nothing 12 here"]
