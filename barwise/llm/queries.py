@@ -16,6 +16,8 @@ from barwise.llm import (
     ngram_model,
     packing,
     personal_data,
+    ranked_search,
+    sharding,
     token_counts,
     vectors,
 )
@@ -99,3 +101,19 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies after a reproducible shuffle into 24 shards with equal numbers of documents."""
+    docs = _table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    sharded = sharding.shuffled_shards(rows, 24)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"))
