@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
     found = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the links (a, b) as connect the same nodes."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    kept = []
+    while len(a):
+        _, first = np.unique(a, return_index=True)
+        for x, y in zip(a[first].tolist(), b[first].tolist(), strict=True):
+            if root(x) != root(y):
+                parent[root(x)] = root(y)
+                kept.append((x, y))
+        label = {x: root(x) for x in np.unique(np.concatenate((a, b))).tolist()}
+        apart = np.fromiter(map(label.get, a.tolist()), np.int64) != np.fromiter(map(label.get, b.tolist()), np.int64)
+        a, b = a[apart], b[apart]
+    return kept

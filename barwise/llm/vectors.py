@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.components import connected_components
+from barwise.llm.components import connected_components, forest
 from barwise.sources.sinks import work_dir
 
 #: Pivots that describe a vector, and how many two vectors must share to be compared.
@@ -64,27 +64,6 @@ def _postings(pivots: list[bytes]):
 
 
 def _compare(least: float):
-    def forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-        """As few of the links (a, b) as connect the same vectors."""
-        parent: dict[int, int] = {}
-
-        def root(x: int) -> int:
-            while parent.setdefault(x, x) != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        kept = []
-        while len(a):
-            _, first = np.unique(a, return_index=True)
-            for x, y in zip(a[first].tolist(), b[first].tolist(), strict=True):
-                if root(x) != root(y):
-                    parent[root(x)] = root(y)
-                    kept.append((x, y))
-            label = {x: root(x) for x in np.unique(np.concatenate((a, b))).tolist()}
-            apart = np.fromiter(map(label.get, a.tolist()), np.int64) != np.fromiter(map(label.get, b.tolist()), np.int64)
-            a, b = a[apart], b[apart]
-        return kept
-
     def run(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
@@ -94,21 +73,36 @@ def _compare(least: float):
         marks = np.zeros((len(table), len(numbers)), np.float32)
         marks[np.repeat(np.arange(len(near)), [len(x) for x in near]), [numbers[p] for x in near for p in x]] = 1
         here, there = np.flatnonzero(asks), np.flatnonzero(~asks)
+        nearest = np.array([numbers[x[0]] for x in near])
         rows: list[tuple] = []
+        asked = np.zeros(len(there), np.int64)
         for at in range(0, len(here), 512):
             part = here[at : at + 512]
             good = marks[part] @ marks[there].T >= min(SHARED, len(numbers))
             good &= units[part] @ units[there].T >= least
             good &= node[part][:, None] != node[there]
             rows += [(x, None, n) for x, n in zip(node[part].tolist(), (good @ copies[there]).tolist(), strict=True) if n]
+            finds = marks[part][:, nearest[there]] > 0  # the listed vector's own search leads to the asking one
+            asked += copies[part] @ (good & ~finds)
             i, j = np.nonzero(good)
             rows += [(x, y, 0) for x, y in forest(node[part][i], node[there][j])]
+        rows += [(x, None, n) for x, n in zip(node[there].tolist(), asked.tolist(), strict=True) if n]
         a, b, n = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
     return run
 
 
+def _apart(pivots: list[bytes], least: float) -> list[bytes]:
+    """Leaves out each pivot that would be linked with one before it, so that all of a dense group have the same near ones."""
+    kept: dict[int, list[np.ndarray]] = {}
+    for pivot in pivots:
+        x, others = np.frombuffer(pivot), kept.setdefault(len(pivot), [])
+        if not others or (np.array(others) @ x).max() < least:
+            others.append(x)
+    return [x.tobytes() for others in kept.values() for x in others]
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """vec_id, n_links, component_id and kept for rows (vec_id, embedding).
 
@@ -123,7 +117,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     nodes = nodes.checkpoint()
     wanted = min(max(nodes.count() // PER_PIVOT, PIVOTS[0]), PIVOTS[1])
     pivots = [bytes(r["unit"]) for r in nodes.orderBy(F.xxhash64("unit"), "node").limit(wanted).select("unit").collect()]
-    lists = nodes.mapInArrow(_postings(pivots), "unit binary, node long, copies long, near array<int>").checkpoint()
+    lists = nodes.mapInArrow(_postings(_apart(pivots, least)), "unit binary, node long, copies long, near array<int>").checkpoint()
     places = lists.select("node", "copies", "unit", "near", F.explode("near").alias("list"))
     asking = lists.select("node", "copies", "unit", "near", F.get("near", F.lit(0)).alias("list"))
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))

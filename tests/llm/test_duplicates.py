@@ -130,3 +130,19 @@ def test_fingerprints_of_edited_texts(spark, odd_docs, no_docs):
     assert np.mean([r["near_edited"] for r in found[:29]]) > np.mean([r["near_next"] for r in found[:29]]) + 0.3
     assert fingerprint_documents(odd_docs.where("doc_id is not null")).count() == 13
     assert fingerprint_documents(no_docs).agg(F.count("*")).first()[0] == 0
+
+
+def test_links_of_a_group_with_a_third_of_all_vectors(spark):
+    rng = np.random.default_rng(11)
+    centre = rng.normal(size=64)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[::3] = centre + 0.19 * rng.normal(size=(2000, 64))  # a cosine of about 0.965 to each other
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in near_duplicate_vectors(df).collect()}
+    counted = np.array([found[i]["n_links"] for i in range(len(vectors))])
+    assert links[::3].mean() > 1000
+    assert (counted <= links).all()
+    assert counted.sum() >= 0.97 * links.sum()
+    assert all(found[i]["component_id"] == (0 if links[i] else i) for i in range(0, len(vectors), 3))
