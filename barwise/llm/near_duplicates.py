@@ -1,10 +1,10 @@
 """Near-duplicate documents by bottom-k sketches.
 
-One hash function orders all shingles, and a document keeps the lowest of its own. Similar documents keep mostly the
-same values in the same order, so runs of neighbouring kept values are the terms of inverted lists. Documents that
-stand near each other in lists are candidates; the sketch of their union estimates the similarity, and full shingle
-sets confirm it. In long lists neighbours aren't enough: what they leave in different components is first compared
-with the best linked member of the list, then every member with every other.
+One hash function orders all shingles, and a document keeps the lowest of its own. Each of its very lowest values has an
+inverted list of the documents that keep it; two similar documents meet in several lists. First, every document is
+compared with the centre of its lists, the member whose values are the most frequent, as those of an original are among
+its copies. What this leaves in different groups is compared member by member, in blocks. The sketch of the union
+estimates the similarity of two documents, and their full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -13,122 +13,84 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.components import connected_components
+from barwise.llm.components import connected_components, forest
 from barwise.llm.text import mix, shingle_sets, text_bytes
 from barwise.sources.sinks import work_dir
 
-#: Values that a sketch keeps, and neighbouring ones that make a term.
-KEPT, RUN = 64, 3
-#: A document is compared with so many before it in each list, or with one where the list is longer than ``LONG``:
-#: members of a large group meet in many lists. Lists are sorted by the value after the run.
-NEIGHBOURS, LONG = 3, 64
-#: Members of a long list that are compared with as many others in one group.
-BLOCK = 1024
+#: Values that a sketch keeps.
+KEPT = 64
+#: Chance that two documents that are just similar enough share fewer than two of the values with lists.
+MISSED = 1e-7
+#: Members of a list on either side that are compared in one group. Lists with more open ones are split first.
+BLOCK = 512
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
+#: Columns of a member of a block.
+MEMBER = ["list", "second", "i", "j", "asks", "node", "component"]
 
 
-def _sketches(width: int):
+def listed_values(percent: int) -> int:
+    """How many of its lowest values a document has a list for: ``MISSED`` gives the least number."""
+    p, n = min(percent / 100, 0.99), 2
+    while (1 - p) ** n + n * p * (1 - p) ** (n - 1) > MISSED and n < KEPT:
+        n += 1
+    return n
+
+
+def _sketches(width: int, listed: int):
+    """Size of each shingle set, a hash that equal sets share, the lowest values, and a sketch of their upper halves."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, kept = [], [], []
+            sizes, nodes, lowest, kept = [], [], [], []
             for own in shingle_sets(text_bytes(batch.column("text")), width):
                 sizes.append(len(own))
                 nodes.append(int(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else 0)
-                kept.append(own[:KEPT].tobytes())
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch"])
+                lowest.append(own[:listed].view(np.int64))
+                kept.append((own[:KEPT] >> np.uint64(32)).astype(np.uint32).tobytes())
+            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+            columns += [pa.array(lowest, pa.list_(pa.int64())), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "n_shingles", "node", "lowest", "sketch"])
 
     return run
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of each sketch. Sets of up to five shingles also give runs of two."""
-    for batch in batches:
-        for at in range(0, len(batch), 2000):
-            part = batch.slice(at, 2000)
-            keys, orders, of = [], [], []
-            nodes = part.column("node").to_numpy().view(np.uint64)
-            for i, sketch in enumerate(part.column("sketch").to_pylist()):
-                own = np.frombuffer(sketch, np.uint64)
-                for n in (RUN, 2) if len(own) <= RUN + 2 else (RUN,):
-                    n = min(n, len(own))
-                    key = np.full(len(own) - n + 1, n, np.uint64)
-                    for j in range(n):
-                        key = mix(key + own[j : len(own) - n + 1 + j])
-                    keys.append(key)
-                    # Among equal next values the order differs from list to list, so that all of a group meet.
-                    after = np.append(own[n:], np.uint64(0)) & np.uint64(0xFFFFFFFF00000000)
-                    orders.append(after | (mix(key + nodes[i]) >> np.uint64(32)))
-                    of.append(np.full(len(key), i))
-            if keys:
-                of = np.concatenate(of)
-                columns = [np.concatenate(keys).view(np.int64), np.concatenate(orders).view(np.int64)]
-                columns += [part.column(c).to_numpy()[of] for c in ("node", "n_shingles")]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "next", "node", "n"])
-
-
-def _neighbours(percent: int):
-    """Pairs of neighbours (a, b) and, with ``listed``, the members of long lists as (key, node)."""
+def _alike(ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The share of the union's sketch that lies in both sketches; rows are sketches, filled up with the highest value."""
+    both = np.sort(np.concatenate((ours, theirs), axis=1), axis=1)
+    same = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] < np.iinfo(np.int64).max)
+    place = np.arange(1, both.shape[1]) - np.cumsum(same, axis=1) + 1  # in the union, from 1
+    return (same & (place <= sizes[:, None])).sum(axis=1) / sizes
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail, reached = None, 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            rows = [batch.column(c).to_numpy() for c in ("key", "node", "n")]
-            seen = 0
-            if tail is not None:
-                seen = len(tail[0])
-                rows = [np.concatenate(x) for x in zip(tail, rows, strict=True)]
-            key, node, n = rows
-            place = np.arange(len(key))
-            begins = np.append(True, key[1:] != key[:-1])
-            rank = place - np.maximum.accumulate(np.where(begins, place, 0))
-            if seen:  # the list at the end of the last batch goes on
-                rank[key == key[seen - 1]] += reached - rank[seen - 1]
-            found = []
-            for lag in range(1, NEIGHBOURS + 1):
-                later = np.arange(max(lag, seen), len(key))
-                earlier = later - lag
-                small, large = np.minimum(n[later], n[earlier]), np.maximum(n[later], n[earlier])
-                good = (key[later] == key[earlier]) & (100 * small >= percent * large) & (node[later] != node[earlier])
-                good &= (rank[later] < LONG) | (lag == 1)
-                found.append(np.stack([node[later][good], node[earlier][good]]))
-            pairs = np.sort(np.concatenate(found, axis=1), axis=0)
-            # A list turns out to be long at its member LONG; those before it are still at hand.
-            turns = np.flatnonzero((rank == LONG) & (place >= seen))
-            members = np.append(np.flatnonzero((rank >= LONG) & (place >= seen)), turns[:, None] - np.arange(1, LONG + 1))
-            a, b = np.append(pairs[0], key[members]), np.append(pairs[1], node[members])
-            listed = np.arange(len(a)) >= pairs.shape[1]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(listed)], ["a", "b", "listed"])
-            tail, reached = [x[-LONG:] for x in rows], rank[-1]
 
-    return run
+def _rows(lists: list, kind: type = np.int64) -> np.ndarray:
+    """Number lists as rows of one length, filled up with the highest number."""
+    out = np.full((len(lists), max(map(len, lists), default=0)), np.iinfo(kind).max, kind)
+    for i, row in enumerate(lists):
+        out[i, : len(row)] = row
+    return out
 
 
-def _likely(percent: int):
-    """Keeps pairs whose similarity, estimated on the lowest values of both sketches together, may be high enough."""
+def _estimated(percent: int):
+    """Keeps pairs whose estimated similarity may be high enough, and adds it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist(), strict=True):
-                both = np.sort(np.frombuffer(x + y, np.uint64))
-                same = both[1:] == both[:-1]
-                union = both[np.append(~same, True)]
-                top = union[: max(len(x), len(y)) // 8]
-                shared = np.searchsorted(both[:-1][same], top[-1], "right")
-                keep.append(shared >= (percent / 100 - SLACK) * len(top))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b", "doc_a", "doc_b"])
+            a, b = ([np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
+            likeness = _alike(_rows(a), _rows(b), np.array([max(len(x), len(y)) for x, y in zip(a, b, strict=True)]))
+            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness)], ["a", "b", "likeness"])
+            yield found.filter(pa.array(likeness >= percent / 100 - SLACK))
 
     return run
 
 
 def _confirmed(percent: int, width: int):
+    """Keeps pairs of texts that are similar enough."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -143,82 +105,136 @@ def _confirmed(percent: int, width: int):
     return run
 
 
-def _unlinked(listed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (list, node, component) of the long lists that hold more than one component."""
-    known = listed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = known.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    return known.join(mixed.where("low < high").select("list", "size"), "list").checkpoint()
+def _shared(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
+    """How many values each of our sets has in common with each of theirs."""
+    sizes = np.array([len(x) for x in [*ours, *theirs]])
+    _, value, often = np.unique(np.concatenate([*ours, *theirs]), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(sizes)), sizes), often > 1
+    row, value = row[common[value]], (np.cumsum(common) - 1)[value[common[value]]]
+    order = np.argsort(value, kind="stable")
+    row, value = row[order], value[order]
+    shared = np.zeros((len(ours), len(theirs)), np.float32)
+    for at in range(0, int(common.sum()), 4096):
+        part = slice(*np.searchsorted(value, (at, at + 4096)))
+        marks = np.zeros((len(sizes), 4096), np.float32)
+        marks[row[part], value[part] - at] = 1
+        shared += marks[: len(ours)] @ marks[len(ours) :].T
+    return shared
 
 
-def _with_best_linked(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of each member with the one of its list that has most links, as an original has with its copies."""
-    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
-    best = members.join(degrees, "node").groupBy("list").agg(F.max(F.struct("links", "node", "component")).alias("best"))
-    pairs = members.join(best, "list").where("component != best.component")
-    return pairs.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
+def _open(table: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """Both sides of a block, and which pairs are in different groups so far."""
+    asks = table.column("asks")
+    here, there = table.filter(asks), table.filter(pc.invert(asks))
+    return here, there, here.column("component").to_numpy()[:, None] != there.column("component").to_numpy()
 
 
-def _padded(rows: list[np.ndarray]) -> np.ndarray:
-    """Rows of one length, filled up with the highest value."""
-    out = np.full((len(rows), max(map(len, rows))), np.iinfo(rows[0].dtype).max, rows[0].dtype)
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
-    return out
+def _hopeful(percent: int):
+    """Members of a block that may be similar enough to one on the other side; a pair counts in its lowest list alone."""
+    least = percent / 100 - SLACK
 
+    def run(table: pa.Table) -> pa.Table:
+        here, there, apart = _open(table)
+        sketches = [[np.frombuffer(x, np.uint32) for x in side.column("sketch").to_pylist()] for side in (here, there)]
+        sizes = [np.array([len(x) for x in side], np.int64) for side in sketches]
+        most = np.maximum(sizes[0][:, None], sizes[1])
+        x, y = np.nonzero(apart)
+        if len(x):
+            x, y = np.nonzero(apart & (_shared(*sketches) >= least * most))
+        values = [_rows(side) for side in sketches]
+        lowest = [_rows([np.array(v).view(np.uint64) for v in side.column("lowest").to_pylist()], np.uint64) for side in (here, there)]
+        wanted = [np.zeros(len(side), bool) for side in (here, there)]
+        for at in range(0, len(x), 10_000):
+            p, q = x[at : at + 10_000], y[at : at + 10_000]
+            keep = _alike(values[0][p], values[1][q], most[p, q]) >= least
+            both = np.sort(np.concatenate((lowest[0][p], lowest[1][q]), axis=1), axis=1)
+            same, every = both[:, 1:] == both[:, :-1], np.arange(len(p))
+            for list_of in ("list", "second"):
+                number = table.column(list_of)[0].as_py()
+                if number is not None:
+                    first = same.argmax(axis=1)
+                    keep &= both[every, first].view(np.int64) == number
+                    same[every, first] = False
+            wanted[0][p[keep]] = wanted[1][q[keep]] = True
+        sides = [side.filter(pa.array(w)).select(MEMBER) for side, w in zip((here, there), wanted, strict=True)]
+        return pa.concat_tables(sides)
 
-def _with_all(percent: int):
-    """All pairs of a block that are in different components and likely by the sketch of their union.
+    return run
 
-    A pair that meets in several lists is given in the lowest of them alone.
-    """
+
+def _linked(percent: int, width: int):
+    """As few links as connect all members of a block that are similar enough on full sets."""
 
     def run(table: pa.Table) -> pa.Table:
-        node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
-        own, i, j = (table.column(c).to_numpy() for c in ("own", "i", "j"))
-        sketches = [np.frombuffer(x, np.uint64) for x in table.column("sketch").to_pylist()]
-        sizes = np.array([len(x) for x in sketches])
-        _, value, often = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-        row, common = np.repeat(np.arange(len(sizes)), sizes), often > 1
-        row, value = row[common[value]], (np.cumsum(common) - 1)[value[common[value]]]
-        here, there = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        shared = np.zeros((len(here), len(there)), np.float32)
-        for at in range(0, int(common.sum()), 4096):
-            part = (value >= at) & (value < at + 4096)
-            marks = np.zeros((len(sizes), 4096), np.float32)
-            marks[row[part], value[part] - at] = 1
-            shared += marks[here] @ marks[there].T
-        x, y = np.nonzero(shared >= (percent / 100 - SLACK) * np.maximum(sizes[here][:, None], sizes[there]))
-        x, y = here[x], there[y]
-        good = (component[x] != component[y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
-        good &= (own[x] != own[y]) | (x < y)
-        x, y = x[good], y[good]
-        this, values = table.column("list")[0].as_py(), _padded(sketches)
-        lists = _padded([np.array(v, np.int64) for v in table.column("lists").to_pylist()])
-        keep = np.zeros(len(x), bool)
-        for at in range(0, len(x), 10_000):
-            p, q = x[at : at + 10_000], y[at : at + 10_000]
-            both = np.sort(np.concatenate((lists[p], lists[q]), axis=1), axis=1)
-            first = both[np.arange(len(p)), np.argmax(both[:, 1:] == both[:, :-1], axis=1)]
-            both = np.sort(np.concatenate((values[p], values[q]), axis=1), axis=1)
-            same, top = both[:, 1:] == both[:, :-1], np.maximum(sizes[p], sizes[q])
-            place = np.arange(1, both.shape[1]) - np.cumsum(same, axis=1) + 1  # in the union, from 1
-            enough = (same & (place <= top[:, None])).sum(axis=1) >= (percent / 100 - SLACK) * top
-            keep[at : at + 10_000] = enough & (first == this)
-        pairs = np.sort(np.stack([node[x][keep], node[y][keep]]), axis=0)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        here, there, apart = _open(table)
+        sets = [list(shingle_sets(text_bytes(side.column("text")), width)) for side in (here, there)]
+        ours, theirs = (np.array([len(s) for s in side], np.int64) for side in sets)
+        shared = _shared(*sets).astype(np.int64) if apart.any() else np.zeros(apart.shape, np.int64)
+        x, y = np.nonzero(apart & (100 * shared >= percent * (ours[:, None] + theirs - shared)))
+        links = forest(here.column("node").to_numpy()[x], there.column("node").to_numpy()[y])
+        return pa.table({c: pa.array([link[i] for link in links], pa.int64()) for i, c in enumerate("ab")})
 
     return run
 
 
-def _in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs among all members of each list; each pair of blocks of a list is a group of its own."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("list", "node", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    lists = members.groupBy("node").agg(F.collect_list("list").alias("lists"))
-    dealt = dealt.join(nodes.select("node", "n_shingles", "sketch").join(lists, "node"), "node").repartition("list", "i", "j")
-    return dealt.groupBy("list", "i", "j").applyInArrow(_with_all(percent), "a long, b long")
+def _with_centres(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each document and the centre that it is most alike, of all its lists."""
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "node").groupBy("list").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
+    pairs = members.join(centres, "list").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    side = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"))
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_estimated(percent), "a long, b long, likeness double")
+    return likely.groupBy("a").agg(F.max(F.struct("likeness", "b"))["b"].alias("b"))
+
+
+def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs that are similar enough on full sets."""
+    texts = _texts(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), nodes, docs)
+    text = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
+    both = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(_confirmed(percent, width), "a long, b long")
+
+
+def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each node that is wanted."""
+    found = docs.join(nodes.join(wanted.distinct(), "node").select("node", F.col("doc").alias("doc_id"), "print"), ["doc_id", "print"])
+    return found.select("node", "text")
+
+
+def _still_open(members: DataFrame) -> DataFrame:
+    """Members of lists with several groups. All but those of the largest group ask, the others are only asked."""
+    keys = ["list", "second"]
+    groups = members.groupBy(*keys, "component").agg(F.count("*").alias("n"))
+    lists = groups.groupBy(*keys).agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).where("size > main.n")
+    lists = lists.select(F.col("list").alias("l"), F.col("second").alias("s"), "size", "main")
+    joined = members.join(lists, (F.col("list") == F.col("l")) & F.col("second").eqNullSafe(F.col("s")))
+    asking = (F.col("size") - F.col("main.n")).alias("asking")
+    return joined.select(*keys, "node", "component", "size", asking, (F.col("component") != F.col("main.component")).alias("asks"))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deals members out so that each one that asks meets each other member in one group (list, second, i, j)."""
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    own = lambda n: F.array(F.pmod(F.xxhash64("node"), blocks(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    deal = lambda rows, asks, i, j: rows.withColumns({"asks": F.lit(asks), "i": F.explode(i)}).withColumn("j", F.explode(j)).select(MEMBER)
+    return deal(members.where("asks"), True, own("asking"), every("size")).union(deal(members, False, every("asking"), own("size")))
+
+
+def _remaining(lists: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents that share a list but are in different groups."""
+    known = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = _still_open(known.withColumn("second", F.lit(None).cast("long"))).checkpoint()
+    # Similar documents share two values at least, so a list in which many ask is split by the next value that it shares.
+    long = members.where(F.col("asking") > BLOCK).join(nodes.select("node", "lowest"), "node")
+    after = F.slice("lowest", F.array_position("lowest", F.col("list")).cast("int") + 1, KEPT)
+    split = _still_open(long.select("list", F.explode(after).alias("second"), "node", "component"))
+    dealt = _in_blocks(members.where(F.col("asking") <= BLOCK).union(split)).join(nodes.select("node", "lowest", "sketch"), "node")
+    fields = "list long, second long, i int, j int, asks boolean, node long, component long"
+    block = ["list", "second", "i", "j"]
+    hopeful = dealt.repartition(*block).groupBy(*block).applyInArrow(_hopeful(percent), fields).checkpoint()
+    full = hopeful.join(_texts(hopeful.select("node"), nodes, docs), "node").repartition(*block)
+    return full.groupBy(*block).applyInArrow(_linked(percent, width), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -230,45 +246,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     come out with one component if linked. A row without a doc_id has no component and is kept.
     """
     work_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    base = docs.mapInArrow(_sketches(width), "doc_id long, n_shingles long, node long, sketch binary").checkpoint()
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
+    fields = "doc_id long, print long, n_shingles long, node long, lowest array<long>, sketch binary"
+    base = docs.mapInArrow(_sketches(width, listed_values(percent)), fields).checkpoint()
     nodes = base.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc"), F.min("n_shingles").alias("n_shingles"), F.min_by("sketch", "doc_id").alias("sketch")
+        F.min("doc_id").alias("doc"), F.min_by(F.struct("print", "lowest", "sketch"), "doc_id").alias("own")
     )
-    nodes = nodes.checkpoint()
-    terms = nodes.mapInArrow(_terms, "key long, next long, node long, n long")
-    listed = terms.repartition("key").sortWithinPartitions("key", "next", "node")
-    met = listed.mapInArrow(_neighbours(percent), "a long, b long, listed boolean").distinct().checkpoint()
-    links = _links(met.where("not listed").select("a", "b"), nodes, docs, width, percent).checkpoint()
+    nodes = nodes.select("node", "doc", "own.*").checkpoint()
+    lists = nodes.select("node", F.explode("lowest").alias("list"))
+    shared = lists.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
+    members = lists.join(shared, "list").checkpoint()
+    links = _confirm(_with_centres(members, nodes, percent).checkpoint(), nodes, docs, width, percent)
     groups = connected_components(links)
-    long = met.where("listed").select(F.col("a").alias("list"), F.col("b").alias("node"))
-    for pairs_of in (lambda x: _with_best_linked(x, links), lambda x: _in_blocks(x, nodes, percent)):
-        members = _unlinked(long, groups)
-        if members.isEmpty():
-            break
-        more = _links(pairs_of(members), nodes, docs, width, percent)
-        groups = connected_components(more.union(groups.select("node", "component")))
+    more = _remaining(members.select("list", "node"), groups, nodes, docs, width, percent)
+    groups = connected_components(more.union(groups.select("node", "component")))
     found = nodes.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.groupBy("component").agg(F.min("doc").alias("component_id"))
-    members = found.join(least, "component").select("node", "component_id")
+    placed = found.join(least, "component").select("node", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return base.drop("sketch").join(members, "node", "left").select(
+    return base.select("doc_id", "n_shingles", "node").join(placed, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
-
-
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar enough."""
-    side = lambda x: nodes.select(F.col("node").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "doc_a", "doc_b", "sketch_a", "sketch_b")
-    likely = likely.mapInArrow(_likely(percent), "a long, b long, doc_a long, doc_b long").checkpoint()
-    return _confirm(likely, docs, width, percent)
-
-
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough on full sets. Only texts in a pair are kept for the joins."""
-    wanted = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()
-    texts = docs.join(wanted, "doc_id").checkpoint()
-    text = lambda x: texts.select(F.col("doc_id").alias(f"doc_{x}"), F.col("text").alias(f"text_{x}"))
-    both = pairs.join(text("a"), "doc_a").join(text("b"), "doc_b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_confirmed(percent, width), "a long, b long")
