@@ -14,13 +14,13 @@ import datetime as dt
 import hashlib
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import model as mdl
 from barwise.plans import inputs
-from barwise.schemas import RUN_METRICS
-from barwise.sources.sinks import path_exists, work_dir
+from barwise.schemas import RUN_METRICS, RUNS
+from barwise.sources.sinks import new_run_dir, path_exists, work_dir
 from barwise.sources.tables import read_table
 
 RIDGE_INPUTS = mdl.MODEL_INPUTS + mdl.DATE_INPUTS
@@ -101,9 +101,8 @@ def run_training(
 ) -> dict[str, DataFrame]:
     """Fit, evaluate and record one model per symbol; returns the ``metrics`` and ``runs`` tables.
 
-    Writes, under ``store``: the coefficient table partitioned by run name
-    (reload one with :func:`load_symbol_model`), and appends to the ``runs``
-    and ``run_metrics`` tables.
+    Appends to the tables of models (reload one with :func:`load_symbol_model`),
+    runs and run metrics under ``store``.
     """
     store = store or model_store(spark, data_dir)
     started = run_timestamp()
@@ -111,43 +110,58 @@ def run_training(
     rows = split_rows(features)
     scored, models = mdl.ridge_by_key(rows, RIDGE_INPUTS, fit_split="train", persist=True)
     try:
-        metrics = mdl.split_metrics(scored, METRIC_KEYS).select(
-            "symbol", "split", F.col("n").alias("n_rows"), "rmse", "mae"
-        )
-        train_counts = scored.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("n_train_rows"))
-        names = run_names(read_table(spark, data_dir, "tickers"), train_counts, model, team, started)
-        runs = names.select(
-            F.sha2(F.concat_ws("|", F.col("run_name"), F.lit(started.isoformat())), 256).substr(1, 32).alias("run_id"),
-            "run_name",
-            "symbol",
-            "stock",
-            F.lit(model).alias("model"),
-            F.lit(team).alias("team"),
-            F.concat(F.lit("data_"), F.col("stock"), F.lit(".csv")).alias("data_name"),
-            F.col("n_train_rows").cast("long").alias("n_train_rows"),
-            F.lit(started).cast("timestamp").alias("run_ts"),
-        )
-        run_dir = f"{store}/ridge/{hashlib.sha1(started.isoformat().encode()).hexdigest()[:12]}"
-        runs.write.mode("overwrite").parquet(f"{run_dir}/runs")
-        runs_stored = spark.read.parquet(f"{run_dir}/runs")
-        models.join(runs_stored.select("symbol", "run_name", "run_id"), "symbol").write.mode("append").partitionBy(
-            "run_name"
-        ).parquet(f"{store}/symbol_models")
-        runs_stored.write.mode("append").parquet(f"{store}/runs")
-        long = mdl.metrics_long(mdl.split_metrics(scored, METRIC_KEYS), METRIC_KEYS)
-        long.join(runs_stored.select("symbol", "run_id", "model"), "symbol").select(
-            "run_id", "symbol", "model", "split", "metric", F.lit(0).alias("step"), "value"
-        ).write.mode("append").parquet(f"{store}/run_metrics")
-        metrics.write.mode("overwrite").parquet(f"{run_dir}/metrics")
+        # A symbol without training rows has a model that forecasts today's close.
+        runs = record_runs(spark, data_dir, store, models, model, team, started)
+        path = f"{new_run_dir(spark, 'training')}/metrics"
+        mdl.split_metrics(scored, METRIC_KEYS).write.parquet(path)
     finally:
         mdl.release(scored)
-    return {"metrics": spark.read.parquet(f"{run_dir}/metrics"), "runs": runs_stored}
+    metrics = spark.read.parquet(path)
+    long = mdl.metrics_long(metrics, METRIC_KEYS).join(runs.select("symbol", "run_id", "model"), "symbol")
+    append_metrics(long.withColumn("step", F.lit(0)), store)
+    return {"metrics": metrics.select("symbol", "split", F.col("n").alias("n_rows"), "rmse", "mae"), "runs": runs}
+
+
+def append_metrics(long: DataFrame, store: str) -> None:
+    """Append (run_id, symbol, model, split, metric, step, value) rows to the run-metrics table."""
+    long.select(*[F.col(f.name).cast(f.dataType) for f in RUN_METRICS.fields]).write.mode("append").parquet(f"{store}/run_metrics")
+
+
+def record_runs(
+    spark: SparkSession, data_dir: str, store: str, models: DataFrame, model: str, team: str, started: dt.datetime
+) -> DataFrame:
+    """Append one run per symbol to the runs table, and its model to the table of models; return the runs.
+
+    Models lie in one partition per training day, however many symbols there are.
+    """
+    counts = models.select("symbol", F.col("n_fit_rows").alias("n_train_rows"))
+    names = run_names(read_table(spark, data_dir, "tickers"), counts, model, team, started)
+    values = {
+        "run_id": F.sha2(F.concat_ws("|", F.col("run_name"), F.lit(started.isoformat())), 256).substr(1, 32),
+        "model": F.lit(model),
+        "team": F.lit(team),
+        "data_name": F.concat(F.lit("data_"), F.col("stock"), F.lit(".csv")),
+        "run_ts": F.lit(started),
+    }
+    path = f"{new_run_dir(spark, 'runs')}/runs"
+    names.select(*[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in RUNS.fields]).write.parquet(path)
+    runs = spark.read.schema(RUNS).parquet(path)
+    named = models.join(runs.select("symbol", "run_name", "run_id"), "symbol").withColumn("run_date", _run_date(F.col("run_name")))
+    named.write.mode("append").partitionBy("run_date").parquet(f"{store}/symbol_models")
+    runs.write.mode("append").parquet(f"{store}/runs")
+    return runs
+
+
+def _run_date(run_name: Column) -> Column:
+    """The day in the timestamp that ends every run name."""
+    return F.substring(run_name, -19, 10).cast("date")
 
 
 def load_symbol_model(spark: SparkSession, data_dir: str, run_name: str, store: str | None = None) -> DataFrame:
-    """The stored coefficients of one run, found by its run name (partition pruned)."""
+    """The stored coefficients of one run, found by its run name; only the models of its day are read."""
     store = store or model_store(spark, data_dir)
-    return spark.read.parquet(f"{store}/symbol_models").where(F.col("run_name") == run_name)
+    models = spark.read.parquet(f"{store}/symbol_models")
+    return models.where((F.col("run_date") == _run_date(F.lit(run_name))) & (F.col("run_name") == run_name)).drop("run_date")
 
 
 def latest_symbol_models(
@@ -157,13 +171,12 @@ def latest_symbol_models(
     store = store or model_store(spark, data_dir)
     if not path_exists(spark, f"{store}/symbol_models"):
         return None
-    runs = spark.read.parquet(f"{store}/runs").where((F.col("model") == model) & (F.col("team") == team))
+    runs = spark.read.schema(RUNS).parquet(f"{store}/runs").where((F.col("model") == model) & (F.col("team") == team))
     if runs.isEmpty():
         return None
-    newest = runs.groupBy("symbol").agg(F.max(F.struct("run_ts", "run_name")).alias("r")).select(
-        "symbol", F.col("r.run_name").alias("run_name")
-    )
-    return spark.read.parquet(f"{store}/symbol_models").join(newest, ["symbol", "run_name"])
+    newest = runs.groupBy("symbol").agg(F.max(F.struct("run_ts", "run_name"))["run_name"].alias("run_name"))
+    newest = newest.withColumn("run_date", _run_date(F.col("run_name")))
+    return spark.read.parquet(f"{store}/symbol_models").join(newest, ["symbol", "run_name", "run_date"]).drop("run_date")
 
 
 # --- pooled models -------------------------------------------------------------------------------------
@@ -189,9 +202,8 @@ def run_pooled_training(
     rows, stats = pooled_rows(features)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Filled gaps (a close of 0) are scored but not learned from.
-        usable = F.col("z_label").isNotNull() & (F.col("close") > 0) & (F.col("next_close") > 0)
-        train = rows.where((F.col("split") == "train") & usable)
+        # Closes of a symbol whose training closes are all equal have no scale to learn on.
+        train = rows.where((F.col("split") == "train") & F.col("z_label").isNotNull())
         fitted = mdl.pooled_pipeline(kind).fit(train)
         path = f"{store}/pooled_{kind}"
         fitted.write().overwrite().save(f"{path}/pipeline")

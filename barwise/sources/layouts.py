@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from barwise.functions import iso_date, nan_to_null, normalize_signal
 from barwise.operators.series import sort_series
+from barwise.sources.sinks import new_run_dir, put_files
 
 # Feature-file columns as the pipeline names them, in file order, with the canonical name of each.
 FEATURE_FILE = [
@@ -82,6 +83,11 @@ def _file_schema(layout: list[tuple[str, str]]) -> StructType:
     return StructType([StructField(name, StringType(), True) for name, _ in layout])
 
 
+def _decoded(name: Column) -> Column:
+    """Text with ``%XX`` turned back into bytes. A plus sign stays one."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
@@ -89,7 +95,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
-        .withColumn("_file", F.col("_metadata.file_name"))
+        .withColumn("_file", _decoded(F.col("_metadata.file_name")))  # Spark gives it as in a URL
     )
 
 
@@ -157,29 +163,33 @@ def read_feature_files(spark: SparkSession, path: str, tickers: DataFrame, layou
     return with_symbol_from_token(rows, tickers)
 
 
-def write_feature_files(features: DataFrame, path: str) -> None:
-    """Write features in the vendor A feature-file layout, one folder of date-ordered CSV per symbol."""
-    back = {v: k for k, v in FILE_LABELS.items()}
-
-    def untranslate(c: str) -> Column:
-        out = None
-        for ours, file_label in back.items():
-            out = F.when(F.col(c) == ours, F.lit(file_label)) if out is None else out.when(F.col(c) == ours, F.lit(file_label))
-        return out.otherwise(F.col(c))
-
-    cols = [F.col("symbol")]
-    for name, ours in FEATURE_FILE:
-        c = F.date_format("date", "yyyy-MM-dd") if ours == "date" else untranslate(ours) if ours in ("direction", "advice") else F.col(ours)
-        cols.append(c.alias(name))
-    (
-        sort_series(features)
-        .select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("symbol")
-        .csv(path)
-    )
+def _file_token(symbol: Column) -> Column:
+    """A symbol as part of a file name: bytes that a file system may refuse, or a path may misread, become ``%XX``."""
+    kept = F.split(symbol, r"(?<=[^A-Za-z0-9._=+@^~-])|(?=[^A-Za-z0-9._=+@^~-])")
+    coded = F.transform(kept, lambda c: F.when(c.rlike("^[A-Za-z0-9._=+@^~-]*$"), c).otherwise(F.regexp_replace(F.hex(F.encode(c, "UTF-8")), "(..)", "%$1")))
+    return F.array_join(coded, "")
+
+
+def write_feature_files(spark: SparkSession, features: DataFrame, path: str) -> None:
+    """Write one file ``data_<symbol>.csv`` per symbol in the vendor A layout, its rows in date order.
+
+    All files are written beside ``path`` first and then moved to their names at once, each replacing the symbol's
+    earlier file; files of other symbols stay. Numbers keep every digit, and a null is an empty cell.
+    """
+    names = {v: k for k, v in FILE_LABELS.items()}
+    label = lambda c: F.coalesce(*[F.when(F.col(c) == ours, F.lit(label)) for ours, label in names.items()], F.col(c))
+    cells = {"date": F.date_format("date", "yyyy-MM-dd"), "direction": label("direction"), "advice": label("advice")}
+    columns = [cells.get(ours, F.col(ours)).alias(name) for name, ours in FEATURE_FILE]
+    staged = f"{new_run_dir(spark, 'feature_files')}/csv"
+    rows = sort_series(features).select(_file_token(F.col("symbol")).alias("file"), *columns)
+    rows.write.option("header", True).partitionBy("file").csv(staged)
+    put_files(spark, staged, path, lambda token: f"data_{token}.csv")
+
+
+def read_symbol_files(spark: SparkSession, path: str) -> DataFrame:
+    """Feature rows from ``data_<symbol>.csv`` files alone."""
+    rows = _canonical(_read(spark, path, _file_schema(FEATURE_FILE)), FEATURE_FILE)
+    return rows.withColumn("symbol", _decoded(stock_from_file())).drop("_file")
 
 
 def read_prediction_log_files(spark: SparkSession, path: str, team: str | None = None) -> DataFrame:
@@ -258,6 +268,7 @@ def read_vendor_b_bar_files(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "read_feature_files",
     "read_prediction_log_files",
+    "read_symbol_files",
     "read_vendor_a_bar_files",
     "read_vendor_b_bar_files",
     "read_vendor_indicator_files",

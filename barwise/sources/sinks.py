@@ -14,6 +14,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +94,27 @@ def remove_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def put_files(spark: SparkSession, staged: str, path: str, name: Callable[[str], str]) -> None:
+    """Move the single file of each ``<column>=<value>`` folder in ``staged`` to ``path``, named by its value.
+
+    Each file replaces an earlier one of its name in one step, so a reader sees either of them whole. A stop on the way
+    leaves some files old and some new; the same call again finishes the job.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(staged), hadoop.Path(path)
+    files = hadoop.FileContext.getFileContext(target.toUri(), conf) if target.toUri().getScheme() else hadoop.FileContext.getFileContext(conf)
+    target.getFileSystem(conf).mkdirs(target)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    found = source.getFileSystem(conf).listFiles(source, True)
+    while found.hasNext():
+        file = found.next().getPath()
+        folder = file.getParent().getName()
+        if "=" in folder and not file.getName().startswith(("_", ".")):
+            files.rename(file, hadoop.Path(target, name(unquote(folder.split("=", 1)[1]))), options)
+
+
 def write_team_exports(latest: DataFrame, exports: DataFrame, path: str) -> None:
     """Per team, a headered CSV of ``(prediction, symbol)`` and one JSON object file.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barwise.operators import features as feat
 from barwise.operators import series
 from barwise.plans import inputs
+from barwise.plans.feature_build import exchange_feature_files
 from barwise.sources import layouts
 from barwise.sources.tables import read_table
 
@@ -19,20 +20,28 @@ def _write(path, text):
         fh.write(text)
 
 
-def test_feature_files_round_trip(spark, small_dir):
-    features = inputs.published_features(spark, small_dir)
-    out = tempfile.mkdtemp(prefix="barwise-featcsv-")
-    layouts.write_feature_files(features, out)
-    back = layouts.read_feature_files(spark, out, read_table(spark, small_dir, "tickers"))
-    cols = list(feat.FEATURE_COLUMNS)
-    a = features.select(*cols).toPandas().sort_values(["symbol", "date"]).reset_index(drop=True)
-    b = back.select(*cols).toPandas().sort_values(["symbol", "date"]).reset_index(drop=True)
-    assert len(a) == len(b) > 0
-    for c in cols:
-        if a[c].dtype.kind == "f":
-            assert ((a[c] - b[c]).abs().fillna(0) < 1e-9).all(), c
-        else:
-            assert (a[c].astype(str) == b[c].astype(str)).all(), c
+def test_feature_files_hold_every_digit(spark, small_dir):
+    published = inputs.published_features(spark, small_dir)
+    back = exchange_feature_files(spark, small_dir)
+    assert back.dtypes == published.dtypes
+    assert back.count() == published.count() > 0
+    assert published.exceptAll(back).isEmpty()
+
+
+def test_feature_files_are_named_by_symbol_and_replaced_alone(spark, small_dir):
+    few = inputs.published_features(spark, small_dir).limit(4)
+    symbols = ["BRK.B", "A/B", "x y", "50%2F", "a+b", "a:b", "..", "007", "Ü日本", "a=b\\#?"]
+    rows = few.crossJoin(spark.createDataFrame([(s,) for s in symbols], "s string")).withColumn("symbol", F.col("s")).drop("s").persist()
+    folder = tempfile.mkdtemp(prefix="barwise-featcsv-")
+    layouts.write_feature_files(spark, rows, folder)
+    names = {f for f in os.listdir(folder) if not f.startswith(".")}
+    assert {"data_BRK.B.csv", "data_007.csv", "data_a+b.csv"} < names and len(names) == len(symbols)
+    assert rows.exceptAll(layouts.read_symbol_files(spark, folder).select(*rows.columns)).isEmpty()
+    layouts.write_feature_files(spark, rows.where("symbol = '007'").limit(1), folder)
+    counts = dict(layouts.read_symbol_files(spark, folder).groupBy("symbol").count().collect())
+    assert counts == {s: 1 if s == "007" else 4 for s in symbols}
+    with open(f"{folder}/data_007.csv", encoding="utf-8") as file:
+        assert file.readline().strip() == ",".join(name for name, _ in layouts.FEATURE_FILE)
 
 
 def test_company_file_names_resolve_to_symbols(spark):
