@@ -1,14 +1,15 @@
 """Near-duplicate documents by bottom-k sketches.
 
-One hash function orders all shingles, and a document keeps the lowest of its own. Each of its very lowest values has an
-inverted list of the documents that keep it; two similar documents meet in several lists. First, every document is
-compared with the centre of its lists, the member whose values are the most frequent, as those of an original are among
-its copies. What this leaves in different groups is compared member by member, in blocks. The sketch of the union
-estimates the similarity of two documents, and their full shingle sets confirm it.
+One hash function orders all shingles, and a document keeps the lowest of its own. Two similar documents keep many of
+the same values, so each needs inverted lists for its rarest ones only: a line that thousands of texts share has none.
+First, every document is compared with the centre of its lists, the member whose values are the most frequent, as those
+of an original are among its copies. What this leaves in different groups is compared member by member, in blocks. The
+sketch of the union estimates the similarity of two documents, and their full shingle sets confirm it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,27 +22,27 @@ from barwise.llm.components import connected_components, forest
 from barwise.llm.text import mix, shingle_sets, text_bytes
 from barwise.sources.sinks import work_dir
 
-#: Values that a sketch keeps.
-KEPT = 64
-#: Chance that two documents that are just similar enough share fewer than two of the values with lists.
+#: Values that a sketch keeps, and the lowest of them, from which a document's lists are chosen.
+KEPT, LISTED = 64, 24
+#: Chance that two documents which are just similar enough share fewer of the lowest values than lists are made for.
 MISSED = 1e-7
-#: Members of a list on either side that are compared in one group. Lists with more open ones are split first.
-BLOCK = 512
+#: Members of a list on either side that are compared in one group.
+BLOCK = 2048
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
 #: Columns of a member of a block.
-MEMBER = ["list", "second", "i", "j", "asks", "node", "component"]
+MEMBER = ["list", "i", "j", "asks", "node", "component"]
 
 
-def listed_values(percent: int) -> int:
-    """How many of its lowest values a document has a list for: ``MISSED`` gives the least number."""
-    p, n = min(percent / 100, 0.99), 2
-    while (1 - p) ** n + n * p * (1 - p) ** (n - 1) > MISSED and n < KEPT:
+def surely_shared(percent: int) -> int:
+    """How many of their ``LISTED`` lowest values similar documents share at least, but for a chance of ``MISSED``."""
+    p, n, chance = percent / 100, 0, 0.0
+    while n < LISTED and (chance := chance + math.comb(LISTED, n) * p**n * (1 - p) ** (LISTED - n)) <= MISSED:
         n += 1
-    return n
+    return max(1, n)
 
 
-def _sketches(width: int, listed: int):
+def _sketches(width: int):
     """Size of each shingle set, a hash that equal sets share, the lowest values, and a sketch of their upper halves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,7 @@ def _sketches(width: int, listed: int):
             for own in shingle_sets(text_bytes(batch.column("text")), width):
                 sizes.append(len(own))
                 nodes.append(int(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else 0)
-                lowest.append(own[:listed].view(np.int64))
+                lowest.append(own[:LISTED].view(np.int64))
                 kept.append((own[:KEPT] >> np.uint64(32)).astype(np.uint32).tobytes())
             columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
             columns += [pa.array(lowest, pa.list_(pa.int64())), pa.array(kept, pa.binary())]
@@ -130,31 +131,24 @@ def _open(table: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
 
 
 def _hopeful(percent: int):
-    """Members of a block that may be similar enough to one on the other side; a pair counts in its lowest list alone."""
+    """Members of a block that may be similar enough to one on the other side; a pair counts in its first common list alone."""
     least = percent / 100 - SLACK
 
     def run(table: pa.Table) -> pa.Table:
         here, there, apart = _open(table)
+        own = table.column("list")[0].as_py()
+        before = [[np.array([x for x in lists if x < own], np.int64) for lists in side.column("lists").to_pylist()] for side in (here, there)]
         sketches = [[np.frombuffer(x, np.uint32) for x in side.column("sketch").to_pylist()] for side in (here, there)]
         sizes = [np.array([len(x) for x in side], np.int64) for side in sketches]
         most = np.maximum(sizes[0][:, None], sizes[1])
-        x, y = np.nonzero(apart)
-        if len(x):
-            x, y = np.nonzero(apart & (_shared(*sketches) >= least * most))
+        if apart.any():
+            apart &= _shared(*before) == 0
+        x, y = np.nonzero(apart & (_shared(*sketches) >= least * most)) if apart.any() else ((), ())
         values = [_rows(side) for side in sketches]
-        lowest = [_rows([np.array(v).view(np.uint64) for v in side.column("lowest").to_pylist()], np.uint64) for side in (here, there)]
         wanted = [np.zeros(len(side), bool) for side in (here, there)]
         for at in range(0, len(x), 10_000):
             p, q = x[at : at + 10_000], y[at : at + 10_000]
             keep = _alike(values[0][p], values[1][q], most[p, q]) >= least
-            both = np.sort(np.concatenate((lowest[0][p], lowest[1][q]), axis=1), axis=1)
-            same, every = both[:, 1:] == both[:, :-1], np.arange(len(p))
-            for list_of in ("list", "second"):
-                number = table.column(list_of)[0].as_py()
-                if number is not None:
-                    first = same.argmax(axis=1)
-                    keep &= both[every, first].view(np.int64) == number
-                    same[every, first] = False
             wanted[0][p[keep]] = wanted[1][q[keep]] = True
         sides = [side.filter(pa.array(w)).select(MEMBER) for side, w in zip((here, there), wanted, strict=True)]
         return pa.concat_tables(sides)
@@ -177,10 +171,27 @@ def _linked(percent: int, width: int):
     return run
 
 
-def _with_centres(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _lists(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, lists, weight): the lists of each document that may have similar ones, in an order that all share.
+
+    Rare values come first. Documents that share ``n`` values, of all that more than one has, share one of those that
+    are left without the last n - 1. A list is named by how many documents have its value, and the value; ``weight``
+    adds up these numbers.
+    """
+    values = nodes.select("node", F.explode("lowest").alias("value"))
+    counts = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    name = F.shiftleft(F.least("n", F.lit(2**15 - 1)), 48).bitwiseOR(F.shiftrightunsigned("value", 16))
+    common = values.join(counts, "value").groupBy("node").agg(F.sort_array(F.collect_list(name)).alias("lists"))
+    shared = F.least(F.lit(surely_shared(percent)), F.ceil(F.size("lowest") * percent / 100))
+    left = common.join(nodes.select("node", "lowest"), "node").withColumn("left", (F.size("lists") - shared + 1).cast("int"))
+    lists = left.where("left > 0").select("node", F.slice("lists", F.lit(1), F.col("left")).alias("lists"))
+    return lists.withColumn("weight", F.aggregate("lists", F.lit(0).cast("long"), lambda sum_, x: sum_ + F.shiftright(x, 48)))
+
+
+def _with_centres(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of each document and the centre that it is most alike, of all its lists."""
-    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    centres = members.join(weights, "node").groupBy("list").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
+    members = lists.select("node", "weight", F.explode("lists").alias("list"))
+    centres = members.groupBy("list").agg(F.max(F.struct("weight", "node"))["node"].alias("b"), F.count("*").alias("n")).where("n > 1")
     pairs = members.join(centres, "list").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_estimated(percent), "a long, b long, likeness double")
@@ -203,17 +214,16 @@ def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _still_open(members: DataFrame) -> DataFrame:
     """Members of lists with several groups. All but those of the largest group ask, the others are only asked."""
-    keys = ["list", "second"]
-    groups = members.groupBy(*keys, "component").agg(F.count("*").alias("n"))
-    lists = groups.groupBy(*keys).agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).where("size > main.n")
-    lists = lists.select(F.col("list").alias("l"), F.col("second").alias("s"), "size", "main")
-    joined = members.join(lists, (F.col("list") == F.col("l")) & F.col("second").eqNullSafe(F.col("s")))
-    asking = (F.col("size") - F.col("main.n")).alias("asking")
-    return joined.select(*keys, "node", "component", "size", asking, (F.col("component") != F.col("main.component")).alias("asks"))
+    groups = members.groupBy("list", "component").agg(F.count("*").alias("n"))
+    lists = groups.groupBy("list").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).where("size > main.n")
+    return members.join(lists, "list").select(
+        "list", "node", "component", "size", (F.col("size") - F.col("main.n")).alias("asking"),
+        (F.col("component") != F.col("main.component")).alias("asks"),
+    )
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deals members out so that each one that asks meets each other member in one group (list, second, i, j)."""
+    """Deals members out so that each one that asks meets each other member in one group (list, i, j)."""
     blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
     own = lambda n: F.array(F.pmod(F.xxhash64("node"), blocks(n)).cast("int"))
     every = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
@@ -223,15 +233,10 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 def _remaining(lists: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents that share a list but are in different groups."""
-    known = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = _still_open(known.withColumn("second", F.lit(None).cast("long"))).checkpoint()
-    # Similar documents share two values at least, so a list in which many ask is split by the next value that it shares.
-    long = members.where(F.col("asking") > BLOCK).join(nodes.select("node", "lowest"), "node")
-    after = F.slice("lowest", F.array_position("lowest", F.col("list")).cast("int") + 1, KEPT)
-    split = _still_open(long.select("list", F.explode(after).alias("second"), "node", "component"))
-    dealt = _in_blocks(members.where(F.col("asking") <= BLOCK).union(split)).join(nodes.select("node", "lowest", "sketch"), "node")
-    fields = "list long, second long, i int, j int, asks boolean, node long, component long"
-    block = ["list", "second", "i", "j"]
+    known = lists.join(groups, "node", "left").select("node", F.explode("lists").alias("list"), F.coalesce("component", "node").alias("component"))
+    dealt = _in_blocks(_still_open(known).checkpoint())
+    dealt = dealt.join(lists.select("node", "lists"), "node").join(nodes.select("node", "sketch"), "node")
+    fields, block = "list long, i int, j int, asks boolean, node long, component long", ["list", "i", "j"]
     hopeful = dealt.repartition(*block).groupBy(*block).applyInArrow(_hopeful(percent), fields).checkpoint()
     full = hopeful.join(_texts(hopeful.select("node"), nodes, docs), "node").repartition(*block)
     return full.groupBy(*block).applyInArrow(_linked(percent, width), "a long, b long")
@@ -248,17 +253,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
     fields = "doc_id long, print long, n_shingles long, node long, lowest array<long>, sketch binary"
-    base = docs.mapInArrow(_sketches(width, listed_values(percent)), fields).checkpoint()
+    base = docs.mapInArrow(_sketches(width), fields).checkpoint()
     nodes = base.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc"), F.min_by(F.struct("print", "lowest", "sketch"), "doc_id").alias("own")
     )
     nodes = nodes.select("node", "doc", "own.*").checkpoint()
-    lists = nodes.select("node", F.explode("lowest").alias("list"))
-    shared = lists.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
-    members = lists.join(shared, "list").checkpoint()
-    links = _confirm(_with_centres(members, nodes, percent).checkpoint(), nodes, docs, width, percent)
+    lists = _lists(nodes, percent).checkpoint()
+    links = _confirm(_with_centres(lists, nodes, percent).checkpoint(), nodes, docs, width, percent)
     groups = connected_components(links)
-    more = _remaining(members.select("list", "node"), groups, nodes, docs, width, percent)
+    more = _remaining(lists, groups, nodes, docs, width, percent)
     groups = connected_components(more.union(groups.select("node", "component")))
     found = nodes.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.groupBy("component").agg(F.min("doc").alias("component_id"))
