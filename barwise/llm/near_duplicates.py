@@ -243,12 +243,13 @@ def _remaining(lists: DataFrame, groups: DataFrame, nodes: DataFrame, docs: Data
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest doc_id linked directly or through others) and kept.
+    """doc_id, n_shingles, component_id (the smallest doc_id linked directly or through others), kept and print.
 
     Documents are linked if ``percent`` of all their distinct ``width``-word shingles, at least, are in both. A text
     with fewer words is one shingle; one without words, or null, has none and no link. Documents with the same
     shingles share one node, so copies are compared once. Rows that repeat a doc_id are documents of their own, but
-    come out with one component if linked. A row without a doc_id has no component and is kept.
+    come out with one component if linked. A row without a doc_id has no component and is kept. ``print`` is a hash of
+    the text, which tells rows of one doc_id apart.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
@@ -267,6 +268,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = found.groupBy("component").agg(F.min("doc").alias("component_id"))
     placed = found.join(least, "component").select("node", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return base.select("doc_id", "n_shingles", "node").join(placed, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    return base.select("doc_id", "n_shingles", "node", "print").join(placed, "node", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "print"
     )

@@ -69,7 +69,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
-    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=85)
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=85).drop("print")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

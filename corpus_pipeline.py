@@ -12,21 +12,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm import language, mixing, near_duplicates, packing, personal_data
+from barwise.llm.text import id_remainder
 from barwise.sources.sinks import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language that the labelled ones teach: those without text or a single letter."""
-    found = language.identify_language(docs, language.fit_language_model(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    """Drops documents without text or a single letter, and those unlike every language that the labelled ones teach.
+
+    A third of the labelled documents don't teach; a document is dropped if its score lies below that of 999 in 1,000 of
+    those of them that are recognised. Without labels, every document with a letter stays.
+    """
+    taught = id_remainder(3) != 1
+    model = language.fit_language_model(docs.where(taught))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    right = language.identify_language(docs.where(~taught & F.col("lang").isNotNull()), model).where("lang = lang_pred")
+    least = right.agg(F.percentile_approx("score", 0.001, 10_000)).first()[0] or 0.0
+    found = language.identify_language(docs, model)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return kept.withColumn("_row", first).where((F.col("_row") == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    """Keeps the document with the smallest doc_id of each group of near duplicates, and one of rows that repeat.
+
+    Where a doc_id repeats with different texts, each text is judged for itself. Rows without a doc_id all stay.
+    """
+    text = F.xxhash64("text")
+    found = near_duplicates.near_duplicates(docs)
+    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).distinct()
+    kept = docs.join(copies, (F.col("doc_id") == F.col("_id")) & (text == F.col("_print")), "left_anti")
+    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again.select(*docs.columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +57,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the documents in training windows."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of the documents in training windows, numbered in the order in which the documents were written."""
+    place = {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+    placed = docs.select("doc_id", "text").withColumns(place)
+    in_order = placed.repartitionByRange(*place).sortWithinPartitions(*place)
+    return packing.pack_documents(in_order, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -164,3 +164,40 @@ def test_pipeline_stages_take_odd_documents(spark, odd_docs, no_docs, tmp_path):
             docs = spark.read.parquet(path)
             assert number == len(corpus_pipeline.STAGES) - 1 or docs.columns == columns
         assert (docs.count() > 0) == (start is odd_docs)
+
+
+def test_windows_follow_the_order_of_the_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, invented_text(i, 300)) for i in range(400)], "doc_id long, text string")
+    docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few documents would share one task
+    try:
+        found = corpus_pipeline.packed(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = defaultdict(set)
+    for r in found:
+        tasks[r["sequence_id"] >> 36].add(r["doc_id"])
+    in_order = [tasks[t] for t in sorted(tasks)]
+    assert len(in_order) > 1
+    assert all(max(a) < min(b) for a, b in zip(in_order[:-1], in_order[1:], strict=True))
+
+
+def test_junk_is_in_no_language(spark, data_root):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.where("lang is not null").count() >= 0.99 * docs.where("lang is not null").count()
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
+def test_rows_of_one_id_are_judged_by_their_texts(spark):
+    import corpus_pipeline
+
+    a, b = invented_text(1, 200), invented_text(2, 200)
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, None), (None, a), (None, a)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, None), (None, a), (None, a)], key=str)
