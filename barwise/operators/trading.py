@@ -7,22 +7,20 @@ integral division.
 
 Accounts can be far more numerous than symbols, and one team can own a large
 share of them. Per-account work therefore joins on (team, symbol) or
-(account, symbol) keys, never pairs every account with every team symbol; the
-one inherently sequential plan (classification mode, where each buy depends on
-the cash left by the previous one) runs as a grouped pandas fold over account
-buckets sized to each team, so a large team is spread over many tasks.
+(account, symbol) keys, never pairs every account with every team symbol. In
+classification mode, where each buy depends on the cash left by the previous
+one, each account folds over its team's list of signals.
 """
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from barwise.functions import floor_div, to_money
+from barwise.functions.columns import utc_date
 from barwise.schemas import MONEY, ORDER_PLAN
 
 DEFAULT_THRESHOLD = 0.005
@@ -51,6 +49,22 @@ def latest_close_asof(bars: DataFrame, asof=None, max_bars: int = ASOF_BARS) ->
     )
 
 
+def closes_for_requests(bars: DataFrame, requests: DataFrame, max_bars: int = ASOF_BARS) -> DataFrame:
+    """:func:`latest_close_asof` for many dates at once: one row per distinct (symbol, day) in ``requests``.
+
+    Each bar knows the newest usable close of the bars up to it, and a request takes over that of the last bar before
+    it. Bars and distinct requests of a symbol are bounded by the calendar, so one ordered pass serves them all.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("day", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    recent = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - max_bars, 0)
+    usable = F.max(F.when(F.col("close").isNotNull(), F.struct("date", "close"))).over(recent)
+    # A bar without a usable close counts too: it hides older ones.
+    known = bars.select("symbol", F.col("date").alias("day"), F.struct(usable.alias("u")).alias("known"), F.lit(False).alias("asked"))
+    asked = requests.select("symbol", "day").distinct().select("symbol", "day", F.lit(None).cast(known.schema["known"].dataType).alias("known"), F.lit(True).alias("asked"))
+    merged = known.union(asked).withColumn("at", F.last("known", ignorenulls=True).over(by_date)["u"])
+    return merged.where("asked").select("symbol", "day", F.col("at.date").alias("close_date"), F.col("at.close").alias("close"))
+
+
 def return_signals(latest: DataFrame, closes: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Expected return of each (team, symbol) prediction against the latest close, classed.
 
@@ -269,73 +283,29 @@ def _with_seq(orders: DataFrame) -> DataFrame:
 
 # --- classification mode: a running-cash fold ------------------------------------------------------
 
-_SCALE = 10**4  # decimal(18,4) as integers
-
+CASH = "decimal(38,8)"
 
-def _to_units(v) -> int:
-    # Same rounding as Spark's cast of a double to decimal(18,4): shortest decimal form, half up.
-    return int((Decimal(str(v)) * _SCALE).quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
+def _next_order(held: Column) -> Callable[[Column, Column], Column]:
+    """One step of an account's walk: takes its cash and orders so far and a signal, and gives them after it."""
 
-_FOLD_OUT = StructType(
-    [
-        StructField("account_id", StringType()),
-        StructField("seq", IntegerType()),
-        StructField("symbol", StringType()),
-        StructField("side", StringType()),
-        StructField("qty_units", LongType()),
-    ]
-)
+    def step(state: Column, signal: Column) -> Column:
+        cash, close = state["cash"], signal["close"]
+        own = F.coalesce(F.try_element_at(held, signal["symbol"]), F.lit(0).cast(MONEY))
+        shares = F.coalesce(floor_div(cash, close), F.lit(0))
+        buys = (signal["signal"] == "buy") & (own <= 0) & (shares > 0)
+        sells = (signal["signal"] == "sell") & (own > 0)
+        qty = F.when(buys, shares.cast(MONEY)).when(sells, own)
+        order = F.struct(signal["symbol"].alias("symbol"), signal["signal"].alias("side"), qty.alias("qty"))
+        after = F.when(buys, cash - qty * close).when(sells, cash + qty * close).otherwise(cash)
+        return F.struct(
+            after.cast(CASH).alias("cash"), F.when(buys | sells, F.concat(state["orders"], F.array(order))).otherwise(state["orders"]).alias("orders")
+        )
 
+    return step
 
-def _classification_fold(key, accounts_pdf: pd.DataFrame, signals_pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk the team's signals in symbol order for every account of one (team, bucket) group.
 
-    Cash and quantities are exact integers in units of 1e-4; cash after a sale
-    gains ``qty * close`` in units of 1e-8, so the fold keeps cash at that scale.
-    """
-    out = []
-    if accounts_pdf.empty or signals_pdf.empty:
-        return _fold_frame(out)
-    sig = signals_pdf.sort_values("symbol", kind="stable")
-    sig_rows = [(r.symbol, r.signal, _to_units(r.close)) for r in sig.itertuples(index=False)]
-    cash_rows = accounts_pdf[accounts_pdf["kind"] == "cash"]
-    pos_rows = accounts_pdf[accounts_pdf["kind"] == "position"]
-    held: dict[str, dict[str, int]] = {}
-    for r in pos_rows.itertuples(index=False):
-        held.setdefault(r.account_id, {})[r.symbol] = _to_units(r.amount)
-    for r in cash_rows.sort_values("account_id").itertuples(index=False):
-        cash = _to_units(r.amount) * _SCALE  # units of 1e-8
-        mine = held.get(r.account_id, {})
-        seq = 0
-        for symbol, signal, close in sig_rows:
-            qty = mine.get(symbol, 0)
-            if signal == "buy" and qty <= 0 and close > 0:
-                n = cash // (close * _SCALE) if cash > 0 else 0
-                if n > 0:
-                    seq += 1
-                    out.append((r.account_id, seq, symbol, "buy", n * _SCALE))
-                    cash -= n * close * _SCALE
-            elif signal == "sell" and qty > 0:
-                seq += 1
-                out.append((r.account_id, seq, symbol, "sell", qty))
-                cash += qty * close
-    return _fold_frame(out)
-
-
-def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
-    names = [f.name for f in _FOLD_OUT.fields]
-    frame = pd.DataFrame(rows, columns=names)
-    return frame.astype({"account_id": object, "seq": "int32", "symbol": object, "side": object, "qty_units": "int64"})
-
-
-def plan_classification_orders(
-    accounts: DataFrame,
-    positions: DataFrame,
-    team_signals: DataFrame,
-    closes: DataFrame,
-    accounts_per_bucket: int = 20_000,
-) -> DataFrame:
+def plan_classification_orders(accounts: DataFrame, positions: DataFrame, team_signals: DataFrame, closes: DataFrame) -> DataFrame:
     """Order plan in classification mode.
 
     Per account, running cash starts at its cash; taking its team's symbols
@@ -343,49 +313,23 @@ def plan_classification_orders(
     shares and pays for them, ``sell`` and held sells the whole position and
     adds the proceeds. Symbols without a signal or a close are skipped.
 
-    Each buy depends on the cash the previous step left, so the walk is
-    sequential per account. Accounts of a team are spread by a hash of the
-    account id over as many groups as the team needs to keep about
-    ``accounts_per_bucket`` accounts in each; every group receives its team's
-    signal list once, so a team holding most accounts runs on many tasks and
-    no account-by-symbol table is built.
+    Each buy depends on the cash the previous step left, so an account's walk
+    is a fold over its team's signals, in exact decimals. The signals of a team
+    are one sorted list; accounts meet it in a join and are never shuffled by team.
     """
-    sig = (
-        team_signals.select("team", "symbol", "signal")
-        .join(closes.select("symbol", "close").where(F.col("close").isNotNull()), "symbol")
-        .where(F.col("signal").isin("buy", "sell"))
-    )
-    team_accounts = _team_accounts(accounts)
-    sizes = team_accounts.groupBy("team").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(accounts_per_bucket))).cast("int").alias("n_buckets")
-    )
-    bucket = F.pmod(F.xxhash64("account_id"), F.col("n_buckets")).cast("int")
-    team_accounts = team_accounts.join(sizes, "team").withColumn("bucket", bucket).drop("n_buckets")
-    cash = team_accounts.select(
-        "team", "bucket", "account_id", F.lit(None).cast("string").alias("symbol"),
-        F.lit("cash").alias("kind"), F.col("cash").cast("string").alias("amount"),
-    )
-    pos = (
-        positions.where(F.col("held"))
-        .join(team_accounts.select("account_id", "team", "bucket"), "account_id")
-        .join(sig.select("team", "symbol"), ["team", "symbol"], "left_semi")
-        .select(
-            "team", "bucket", "account_id", "symbol", F.lit("position").alias("kind"), F.col("qty").cast("string").alias("amount")
-        )
-    )
-    sig_per_bucket = sig.join(sizes, "team").select(
-        "team", F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1)).alias("bucket"), "symbol", "signal", "close"
-    )
-    left = cash.unionByName(pos)
-    folded = left.groupBy("team", "bucket").cogroup(sig_per_bucket.groupBy("team", "bucket")).applyInPandas(
-        _classification_fold, _FOLD_OUT
-    )
-    return folded.select(
+    priced = closes.where(F.col("close").isNotNull()).select("symbol", to_money("close").alias("close"))
+    signals = team_signals.where(F.col("signal").isin("buy", "sell")).join(priced, "symbol")
+    lists = signals.groupBy("team").agg(F.sort_array(F.collect_list(F.struct("symbol", "signal", "close"))).alias("signals"))
+    held = positions.where(F.col("held")).groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("symbol", "qty"))).alias("held")
+    )
+    rows = _team_accounts(accounts).join(held, "account_id", "left").join(lists, "team")
+    start = F.struct(F.col("cash").cast(CASH).alias("cash"), F.array().cast(f"array<struct<symbol: string, side: string, qty: {MONEY.simpleString()}>>").alias("orders"))
+    orders = F.aggregate("signals", start, _next_order(F.col("held")), lambda state: state["orders"])
+    return rows.select("account_id", F.posexplode(orders).alias("place", "order")).select(
         "account_id",
-        "seq",
-        "symbol",
-        "side",
-        (F.col("qty_units").cast("decimal(38,0)") / F.lit(_SCALE)).cast(MONEY).alias("qty"),
+        (F.col("place") + 1).alias("seq"),
+        "order.*",
         F.lit("market").alias("type"),
         F.lit("gtc").alias("time_in_force"),
     )
@@ -418,6 +362,27 @@ def portfolio_valuation(accounts: DataFrame, positions: DataFrame, closes: DataF
     )
 
 
+def reconcile_equity(accounts: DataFrame, positions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each account's reported equity against its cash and positions, valued at the closes known on its snapshot's day.
+
+    Closes after that day never count, so accounts may value a symbol differently. Sums are exact decimals; positions
+    without a close are counted, not valued.
+    """
+    days = accounts.select("account_id", "equity", "cash", utc_date("updated_at").alias("day"))
+    held = positions.where(F.col("qty") != 0).select("account_id", "symbol", "qty").join(days.select("account_id", "day"), "account_id")
+    priced = held.join(closes_for_requests(bars, held), ["symbol", "day"], "left")
+    sums = priced.groupBy("account_id").agg(
+        F.count("*").alias("n_positions"), F.count_if(F.col("close").isNull()).alias("n_unpriced"),
+        F.min("close_date").alias("oldest_close"), F.sum(F.col("qty") * to_money("close")).cast("decimal(30,8)").alias("value"),
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    worth = F.col("cash") + zero(F.col("value"))
+    return days.join(sums, "account_id", "left").select(
+        "account_id", "day", zero(F.col("n_positions")).alias("n_positions"), zero(F.col("n_unpriced")).alias("n_unpriced"),
+        "oldest_close", worth.cast("decimal(38,8)").alias("computed_equity"), (F.col("equity") - worth).cast("decimal(38,8)").alias("difference"),
+    )
+
+
 def team_exposure(accounts: DataFrame, positions: DataFrame, closes: DataFrame) -> DataFrame:
     """Per team and symbol: accounts with a non-zero position, total quantity and its value."""
     rows = positions.where(F.col("qty") != 0).join(_team_accounts(accounts).select("account_id", "team"), "account_id")

@@ -112,6 +112,13 @@ def compare_trading_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return trd.plan_totals(parts["accounts"], spark.read.parquet(f"{folder}/plans"), parts["closes"])
 
 
+def reconcile_account_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between the equity the broker reports for each account and that of its cash and holdings."""
+    accounts = read_table(spark, data_dir, "accounts")
+    positions = trd.account_positions(read_table(spark, data_dir, "holdings"), accounts)
+    return trd.reconcile_equity(accounts, positions, inputs.current_bars(spark, data_dir))
+
+
 def run_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write each team's latest predictions as a headered CSV and a JSON object; return the JSON table."""
     out_root = out_root or new_run_dir(spark, "latest_predictions")

@@ -1,5 +1,7 @@
 """Order plans on the worked scenarios, with made-up accounts, holdings and predictions."""
 
+import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -146,7 +148,7 @@ def test_classification_matches_brute_force(spark):
     )
     sig_df = spark.createDataFrame([(t, s, v) for (t, s), v in signals.items()], "team string, symbol string, signal string")
     cl_df = spark.createDataFrame(list(closes.items()), "symbol string, close double")
-    plan = trd.plan_classification_orders(acc_df, pos_df, sig_df, cl_df, accounts_per_bucket=3).collect()
+    plan = trd.plan_classification_orders(acc_df, pos_df, sig_df, cl_df).collect()
     got = sorted((r["account_id"], r["seq"], r["symbol"], r["side"], r["qty"]) for r in plan)
     assert got == sorted(_brute_force_classification(accounts, holdings, signals, closes))
     assert got
@@ -195,3 +197,39 @@ def test_sign_rules_sell_the_worst_loss_and_count_proceeds_or_not(spark):
         ("a", "sign"): (1, "G", 6, 2.0), ("b", "sign"): (0, "G", 2, 1.0), ("c", "sign"): (0, None, 0, 9.0),
         ("a", "sign_cash"): (1, "G", 3, 11.0), ("b", "sign_cash"): (0, "G", 2, 1.0), ("c", "sign_cash"): (0, None, 0, 9.0),
     }
+
+
+def test_classification_stays_in_the_jvm(spark, small_dir):
+    from barwise.plans.trading_job import _inputs
+
+    parts = _inputs(spark, small_dir, "classification", trd.DEFAULT_THRESHOLD)
+    plan = trd.plan_classification_orders(parts["accounts"], parts["positions"], parts["signals"], parts["closes"])
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in text and "Pandas" not in text and "Cartesian" not in text and "NestedLoop" not in text
+
+
+def test_equity_is_valued_at_closes_known_on_the_day(spark):
+    """Against a loop over invented bars, with gaps of more than five missing closes."""
+    rng, start = random.Random(6), dt.date(2024, 1, 1)
+    bars = {(s, start + dt.timedelta(days=d)): rng.choice([None, None, 10.05, 20.5, float(d)]) for s in "ABC" for d in range(40) if rng.random() < 0.7}
+    accounts = [(f"a{i}", Decimal(1000 + i), Decimal(100), dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=rng.randint(-3, 45))) for i in range(60)]
+    holdings = [(a[0], s, Decimal(rng.randint(-3, 5))) for a in accounts[:50] for s in "ABCX" if rng.random() < 0.6]
+    found = trd.reconcile_equity(
+        spark.createDataFrame(accounts, "account_id string, equity decimal(18,4), cash decimal(18,4), updated_at timestamp"),
+        spark.createDataFrame(holdings, "account_id string, symbol string, qty decimal(18,4)"),
+        spark.createDataFrame([(*k, v) for k, v in bars.items()], "symbol string, date date, close double"),
+    )
+    found = {r["account_id"]: r for r in found.collect()}
+    assert len(found) == len(accounts)
+    for name, equity, cash, at in accounts:
+        own, dates, missing = [h for h in holdings if h[0] == name and h[2]], [], 0
+        for _, symbol, qty in own:
+            recent = sorted(d for s, d in bars if s == symbol and d <= at.date())[-5:]
+            usable = [d for d in recent if bars[symbol, d] is not None]
+            if usable:
+                cash += qty * Decimal(str(bars[symbol, usable[-1]]))
+                dates.append(usable[-1])
+            missing += not usable
+        r = found[name]
+        assert (r["day"], r["n_positions"], r["n_unpriced"]) == (at.date(), len(own), missing)
+        assert (r["oldest_close"], r["computed_equity"], r["difference"]) == (min(dates, default=None), cash, equity - cash)

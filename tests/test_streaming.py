@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -11,14 +13,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from barwise.operators import bars as bar_ops
+from barwise.operators import features as feat
 from barwise.operators import indicators as ind
 from barwise.operators import predictions as pred
 from barwise.plans.monitoring_job import monitoring_report
-from barwise.schemas import PREDICTION_LOG, VENDOR_A_BARS
+from barwise.schemas import PREDICTION_LOG, VENDOR_A_BARS, VENDOR_B_BARS
 from barwise.sources.tables import read_table, table_path
 from barwise.streaming import bars as sbars
 from barwise.streaming import features as sfeat
 from barwise.streaming import predictions as spred
+from barwise.streaming import vendor_b
 
 
 def _land_in_chunks(src: str, order: str, n_chunks: int) -> str:
@@ -163,3 +167,37 @@ def test_scores_are_monitored_and_a_second_call_resumes(spark, small_dir, tmp_pa
     pd.testing.assert_frame_equal(first, _sorted(monitoring_report(log), key), check_exact=False, rtol=1e-9)
     again = _sorted(jobs.stream_score_and_monitor(spark, small_dir, folder=str(tmp_path)), key)
     pd.testing.assert_frame_equal(first, again)
+
+
+def test_vendor_b_refresh_equals_the_batch_table(spark, small_dir):
+    """Batches of any size, and a stop after the first one, give what the batch build gives."""
+    landing = _land_in_chunks(table_path(small_dir, "vendor_b_bars"), "timestamp", 4)
+    want = _sorted(feat.build_features_from_closes(bar_ops.canonical_vendor_b(read_table(spark, small_dir, "vendor_b_bars"))), ["symbol", "date"])
+    later = sorted(os.listdir(landing))[1:]
+    for per_trigger, stops in ((1, False), (10, False), (2, True)):
+        out = tempfile.mkdtemp(prefix="barwise-vendor-b-")
+        source = landing
+        if stops:
+            source = tempfile.mkdtemp(prefix="barwise-landing-")
+            shutil.copy2(f"{landing}/part-0000.parquet", source)
+            vendor_b.run_vendor_b_refresh(spark, _stream(spark, source, VENDOR_B_BARS, per_trigger), f"{out}/bars", f"{out}/ck")
+            for name in later:
+                shutil.copy2(f"{landing}/{name}", source)
+        vendor_b.run_vendor_b_refresh(spark, _stream(spark, source, VENDOR_B_BARS, per_trigger), f"{out}/bars", f"{out}/ck")
+        got = _sorted(vendor_b.read_vendor_b_refresh(spark, f"{out}/bars"), ["symbol", "date"])
+        pd.testing.assert_frame_equal(got, want[got.columns], check_dtype=False)
+        assert vendor_b.read_vendor_b_refresh(spark, f"{out}/bars", "late").isEmpty()
+
+
+def test_vendor_b_refresh_sets_late_bars_aside(spark):
+    folder = tempfile.mkdtemp(prefix="barwise-landing-")
+    out = tempfile.mkdtemp(prefix="barwise-vendor-b-")
+    row = lambda day, close: ("S", dt.datetime(2024, 1, day, 5), close, close, close, 1, close, 1.0, None)
+    for i, rows in enumerate([[row(2, 10.0), row(4, 12.0), row(4, 13.0)], [row(3, 11.0), row(5, 14.0)]]):
+        spark.createDataFrame(rows, VENDOR_B_BARS).coalesce(1).write.parquet(part := f"{out}/{i}")
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        shutil.copy(f"{part}/{name}", f"{folder}/{i}.parquet")
+        vendor_b.run_vendor_b_refresh(spark, _stream(spark, folder, VENDOR_B_BARS, 10), f"{out}/bars", f"{out}/ck")
+    closes = lambda kind: [r["close"] for r in vendor_b.read_vendor_b_refresh(spark, f"{out}/bars", kind).orderBy("date").collect()]
+    assert closes("features") == [10.0, 13.0, 14.0]
+    assert closes("late") == [11.0]
