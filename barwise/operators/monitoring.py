@@ -100,14 +100,14 @@ def error_extremes_profile(pairs: DataFrame, features=("close", "volume", "rsi",
     )
 
 
-def _long_numeric(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
-    """(identity, column_name, value) rows; NaN counts as missing."""
+def long_numeric(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(identity, column_name, value) rows and the columns in ``keep``; NaN counts as missing."""
     return rows.select(
-        *IDENTITY,
+        *IDENTITY, *keep,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).alias("value")) for c in columns])
         ).alias("x"),
-    ).select(*IDENTITY, "x.column_name", "x.value")
+    ).select(*IDENTITY, *keep, "x.column_name", "x.value")
 
 
 def column_profile(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
@@ -115,7 +115,7 @@ def column_profile(rows: DataFrame, columns=LOG_NUMERIC_COLUMNS) -> DataFrame:
     v = F.col("value")
     # One percentile buffer serves all three quartiles.
     quartiles = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return _long_numeric(rows, columns).groupBy(*IDENTITY, "column_name").agg(
+    return long_numeric(rows, columns).groupBy(*IDENTITY, "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(v.isNull()).alias("n_missing"),
         F.count_distinct(v).alias("n_distinct"),
