@@ -141,16 +141,15 @@ def write_team_exports(latest: DataFrame, exports: DataFrame, path: str) -> None
     )
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path`` (none when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def batch_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the ``batch=<id>`` folders under ``root`` (empty when it does not exist)."""
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(int(name.split("=", 1)[1]) for name in folder_names(spark, root) if name.startswith("batch="))

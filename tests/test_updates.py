@@ -23,17 +23,32 @@ def _closes(spark, root):
     return sorted((r["symbol"], r["date"].day, r["close"]) for r in sbars.read_bars(spark, root).collect())
 
 
-def test_merge_reads_only_touched_buckets_and_keeps_symbols_as_text(spark, tmp_path):
+def test_merge_reads_only_touched_parts_and_keeps_symbols_as_text(spark, tmp_path):
     sbars.upsert_bars(spark, _bars(spark, ("005930", 2, 1.0, 1), ("7", 2, 5.0, 1)), f"{tmp_path}/bars", f"{tmp_path}/s1")
     sbars.upsert_bars(spark, _bars(spark, ("005930", 2, 2.0, 2), ("005930", 3, 3.0, 2)), f"{tmp_path}/bars", f"{tmp_path}/s2")
     assert _closes(spark, tmp_path) == [("005930", 2, 2.0), ("005930", 3, 3.0), ("7", 2, 5.0)]
     assert not (tmp_path / "s1").exists()
-    read = ups.touched_buckets(spark, f"{tmp_path}/bars", _bars(spark, ("7", 9, 1.0, 3)), ["symbol"])
-    assert len(read.inputFiles()) == 2
-    assert "PartitionFilters: [isnotnull(bucket" in read._jdf.queryExecution().toString()
+    read = ups.touched_parts(spark, f"{tmp_path}/bars", _bars(spark, ("7", 9, 1.0, 3)), ["symbol"])
+    filters = read._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "year" in filters and "bucket" in filters
     assert [r["symbol"] for r in read.collect()] == ["7"]
 
 
+def test_a_day_of_deliveries_rewrites_its_year_alone(spark, tmp_path):
+    table, at = f"{tmp_path}/bars", dt.datetime(2024, 2, 1)
+    bar = lambda s, year, close, fetch: (s, dt.date(year, 3, 1), close, close, close, close, 1.0, fetch, at)
+    symbols = [f"S{i}" for i in range(40)]
+    old = spark.createDataFrame([bar(s, y, 1.0, 1) for s in symbols for y in (2022, 2023, 2024)], sbars.BARS)
+    ups.upsert(spark, old, table, sbars.BAR_KEY, sbars.BAR_ORDER, ["symbol"], f"{tmp_path}/s1", buckets=3)
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in (tmp_path / "bars").rglob("*.parquet")}
+    before = files()
+    sbars.upsert_bars(spark, spark.createDataFrame([bar(s, 2024, 2.0, 2) for s in symbols], sbars.BARS), table, f"{tmp_path}/s2")
+    kept = {f for f, t in files().items() if before.get(f) == t}
+    assert kept == {f for f in before if "year=2024" not in f} and len(kept) == 6
+    closes = {(r["symbol"], r["date"].year): r["close"] for r in sbars.read_bars(spark, str(tmp_path)).collect()}
+    assert closes == {(s, y): 2.0 if y == 2024 else 1.0 for s in symbols for y in (2022, 2023, 2024)}
+
+
 def test_merge_that_stops_during_the_swap_loses_no_rows(spark, tmp_path, monkeypatch):
     table, staging = f"{tmp_path}/bars", f"{tmp_path}/staged/1"
     sbars.upsert_bars(spark, _bars(spark, ("A", 2, 1.0, 1)), table, f"{tmp_path}/staged/0")
