@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.components import connected_components, forest
-from barwise.llm.text import mix, shingle_sets, text_bytes
+from barwise.llm.text import join_ids, mix, shingle_sets, text_bytes
 from barwise.sources.sinks import work_dir
 
 #: Values that a sketch keeps, and the lowest of them, from which a document's lists are chosen.
@@ -208,8 +208,8 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
 
 def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """One text for each node that is wanted."""
-    found = docs.join(nodes.join(wanted.distinct(), "node").select("node", F.col("doc").alias("doc_id"), "print"), ["doc_id", "print"])
-    return found.select("node", "text")
+    ids = nodes.join(wanted.distinct(), "node").select("node", F.col("doc").alias("doc_id"), "print")
+    return join_ids(docs, ids, ["doc_id", "print"]).select("node", "text")
 
 
 def _still_open(members: DataFrame) -> DataFrame:

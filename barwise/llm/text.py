@@ -18,6 +18,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that are hashed at once; a longer text is taken alone.
 SLICE_BYTES = 1 << 21
 
+#: Rows of a table of ids (some 30 bytes each) that are sent to every task; longer ones are joined by a shuffle.
+FEW_IDS = 1 << 20
+
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 _FOLD = np.arange(256)
@@ -116,3 +119,9 @@ def with_columns(
 def id_remainder(n: int) -> Column:
     """crc32 of ``doc_id`` as text, modulo ``n``: splits documents into fixed folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def join_ids(rows: DataFrame, ids: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Joins ``rows``, as a rule with texts, and a table of ids. Up to ``FEW_IDS`` ids, the texts stay where they are."""
+    ids = ids.checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, on, how)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm import language, mixing, near_duplicates, packing, personal_data
-from barwise.llm.text import id_remainder
+from barwise.llm.text import id_remainder, join_ids
 from barwise.sources.sinks import new_run_dir
 
 
@@ -37,13 +37,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Where a doc_id repeats with different texts, each text is judged for itself. Rows without a doc_id all stay.
     """
-    text = F.xxhash64("text")
-    found = near_duplicates.near_duplicates(docs)
-    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).distinct()
-    kept = docs.join(copies, (F.col("doc_id") == F.col("_id")) & (text == F.col("_print")), "left_anti")
-    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again.select(*docs.columns))
+    columns, docs = docs.columns, docs.withColumn("_print", F.xxhash64("text"))
+    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id", F.col("print").alias("_print")).distinct()
+    kept = join_ids(docs, copies, ["doc_id", "_print"], "left_anti")
+    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = join_ids(kept, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "_print"])
+    return join_ids(kept, repeated, ["doc_id"], "left_anti").select(*columns).union(again.select(*columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
