@@ -151,24 +151,19 @@ def vendor_indicator_check(wide: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint(features: DataFrame, key: str = "symbol") -> DataFrame:
-    """Order-independent content fingerprint and row count per ``key``.
+def fingerprint(features: DataFrame, *keys: str) -> DataFrame:
+    """Order-independent content fingerprint and row count per group of ``keys``, by default per symbol.
 
     Two 64-bit row hashes with different seeds are summed exactly as decimals,
     so the value depends only on the multiset of rows, not on order or
     partitioning, and changes when any value changes unless both hashes collide.
+    Hashes skip nulls, so which values are null is hashed beside them.
     """
-    cols = [F.col(c) for c in features.columns if c != key]
-    h1 = F.xxhash64(*cols).cast("decimal(20,0)")
-    h2 = F.xxhash64(F.lit("second-seed"), *cols).cast("decimal(20,0)")
-    return features.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(h1).alias("s1"),
-        F.sum(h2).alias("s2"),
-    ).select(
-        key,
-        "n_rows",
-        F.concat_ws(":", F.col("n_rows").cast("string"), F.col("s1").cast("string"), F.col("s2").cast("string")).alias(
-            "fingerprint"
-        ),
+    keys = keys or ("symbol",)
+    cols = [F.col(c) for c in features.columns if c not in keys]
+    cols.append(F.array(*[c.isNull() for c in cols]))
+    total = lambda *seed: F.sum(F.xxhash64(*seed, *cols).cast("decimal(20,0)")).cast("string")
+    n = F.count(F.lit(1))
+    return features.groupBy(*keys).agg(
+        n.alias("n_rows"), F.concat_ws(":", n.cast("string"), total(), total(F.lit("second-seed"))).alias("fingerprint")
     )

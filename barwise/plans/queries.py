@@ -538,13 +538,10 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_newest_bars(spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue") -> DataFrame:
     """Train per-symbol models if none are stored, score each symbol's newest row and append it to the log."""
     from barwise.plans.scoring import score_newest_bars as score
-    from barwise.plans.training import latest_symbol_models, run_training
+    from barwise.plans.training import symbol_models
 
     features = inputs.published_features(spark, data_dir)
-    models = latest_symbol_models(spark, data_dir, model=model, team=team)
-    if models is None:
-        run_training(spark, data_dir, model=model, team=team)
-        models = latest_symbol_models(spark, data_dir, model=model, team=team)
+    models = symbol_models(spark, data_dir, model, team)
     return score(
         spark, features, models, read_table(spark, data_dir, "tickers"), inputs.prediction_log(spark, data_dir),
         model=model, team=team,

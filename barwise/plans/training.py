@@ -179,6 +179,21 @@ def latest_symbol_models(
     return spark.read.parquet(f"{store}/symbol_models").join(newest, ["symbol", "run_name", "run_date"]).drop("run_date")
 
 
+def symbol_models(
+    spark: SparkSession, data_dir: str, model: str = "ridge", team: str = "blue", features: DataFrame | None = None
+) -> DataFrame:
+    """The newest model of every symbol under these names, trained first if there is none; no rows without symbols."""
+    names = {"model": model, "team": team}
+    found = latest_symbol_models(spark, data_dir, **names)
+    if found is None:
+        run_training(spark, data_dir, **names, features=features)
+        found = latest_symbol_models(spark, data_dir, **names)
+    if found is None:
+        fields = "symbol string, inputs array<string>, means array<double>, sds array<double>, coefs array<double>, intercept double"
+        found = spark.createDataFrame([], fields)
+    return found
+
+
 # --- pooled models -------------------------------------------------------------------------------------
 
 

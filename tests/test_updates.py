@@ -6,7 +6,8 @@ import pytest
 
 from barwise.plans.feature_build import read_quarantine, write_quarantine
 from barwise.plans.monitoring_job import run_monitoring
-from barwise.schemas import PREDICTION_LOG
+from barwise.plans.team_logs_job import import_team_logs
+from barwise.schemas import LOG_FILES, PREDICTION_LOG
 from barwise.streaming import bars as sbars
 from barwise.streaming import predictions as spred
 from barwise.streaming import upsert as ups
@@ -104,3 +105,19 @@ def test_recovered_symbol_leaves_the_quarantine(spark, tmp_path):
     write_quarantine(spark, gated(A=False, B=False, C=True), path)
     write_quarantine(spark, gated(A=True, C=True), path)
     assert [r["symbol"] for r in read_quarantine(spark, path).collect()] == ["B"]
+
+
+def test_importing_log_files_twice_adds_nothing_and_keeps_bad_cells(spark, tmp_path):
+    """Made-up lines: a label without a close, a price, the same price again, and a heading among the data."""
+    file = "Predictions_Acme_signal_blue.csv"
+    cells = [("2024-01-02", "?", "kaufen"), ("2024-01-03", "10.5", "11.0"), ("2024-01-03", "10.5", "11.0"), ("Datum", "Schluss", "x")]
+    names = [f.name for f in LOG_FILES.fields]
+    rows = [tuple({"source_file": file, "Datum": d, "Schluss": c, "Schluss_predictions": a}.get(n) for n in names) for d, c, a in cells]
+    spark.createDataFrame(rows, LOG_FILES).write.parquet(f"{tmp_path}/in/log_files.parquet")
+    for _ in range(2):
+        found = import_team_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+        assert [(r["prediction"], r["copies"]) for r in found] == [(11.0, 2)]
+        assert spred.read_keyed_log(spark, f"{tmp_path}/out/log").count() == 1
+        rejected = {r["Datum"]: r for r in spark.read.parquet(f"{tmp_path}/out/rejected").collect()}
+        assert (rejected["2024-01-02"]["reason"], rejected["2024-01-02"]["Schluss_predictions"]) == ("bad_close", "kaufen")
+        assert rejected["Datum"]["reason"] == "bad_date" and len(rejected) == 2
