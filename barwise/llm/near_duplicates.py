@@ -28,6 +28,8 @@ KEPT, LISTED = 64, 24
 MISSED = 1e-7
 #: Members of a list on either side that are compared in one group.
 BLOCK = 2048
+#: Members that are compared with all of the other side at once, and shared values that are looked at together.
+SLICE, MARKS = 256, 2048
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
 #: Columns of a member of a block.
@@ -115,19 +117,24 @@ def _shared(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(value, kind="stable")
     row, value = row[order], value[order]
     shared = np.zeros((len(ours), len(theirs)), np.float32)
-    for at in range(0, int(common.sum()), 4096):
-        part = slice(*np.searchsorted(value, (at, at + 4096)))
-        marks = np.zeros((len(sizes), 4096), np.float32)
+    for at in range(0, int(common.sum()), MARKS):
+        part = slice(*np.searchsorted(value, (at, at + MARKS)))
+        marks = np.zeros((len(sizes), MARKS), np.float32)
         marks[row[part], value[part] - at] = 1
         shared += marks[: len(ours)] @ marks[len(ours) :].T
     return shared
 
 
-def _open(table: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
-    """Both sides of a block, and which pairs are in different groups so far."""
+def _slices(table: pa.Table) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
+    """Some of the asking members of a block at a time, all others, and which pairs are in different groups so far."""
     asks = table.column("asks")
-    here, there = table.filter(asks), table.filter(pc.invert(asks))
-    return here, there, here.column("component").to_numpy()[:, None] != there.column("component").to_numpy()
+    asking, there = table.filter(asks), table.filter(pc.invert(asks))
+    groups = there.column("component").to_numpy()
+    for at in range(0, len(asking), SLICE):
+        here = asking.slice(at, SLICE)
+        apart = here.column("component").to_numpy()[:, None] != groups
+        if apart.any():
+            yield here, there, apart
 
 
 def _hopeful(percent: int):
@@ -135,37 +142,40 @@ def _hopeful(percent: int):
     least = percent / 100 - SLACK
 
     def run(table: pa.Table) -> pa.Table:
-        here, there, apart = _open(table)
-        own = table.column("list")[0].as_py()
-        before = [[np.array([x for x in lists if x < own], np.int64) for lists in side.column("lists").to_pylist()] for side in (here, there)]
-        sketches = [[np.frombuffer(x, np.uint32) for x in side.column("sketch").to_pylist()] for side in (here, there)]
-        sizes = [np.array([len(x) for x in side], np.int64) for side in sketches]
-        most = np.maximum(sizes[0][:, None], sizes[1])
-        if apart.any():
+        own, found, asked = table.column("list")[0].as_py(), [], None
+        for here, there, apart in _slices(table):
+            sides = (here, there)
+            before = [[np.array([x for x in lists if x < own], np.int64) for lists in s.column("lists").to_pylist()] for s in sides]
             apart &= _shared(*before) == 0
-        x, y = np.nonzero(apart & (_shared(*sketches) >= least * most)) if apart.any() else ((), ())
-        values = [_rows(side) for side in sketches]
-        wanted = [np.zeros(len(side), bool) for side in (here, there)]
-        for at in range(0, len(x), 10_000):
-            p, q = x[at : at + 10_000], y[at : at + 10_000]
-            keep = _alike(values[0][p], values[1][q], most[p, q]) >= least
-            wanted[0][p[keep]] = wanted[1][q[keep]] = True
-        sides = [side.filter(pa.array(w)).select(MEMBER) for side, w in zip((here, there), wanted, strict=True)]
-        return pa.concat_tables(sides)
+            sketches = [[np.frombuffer(x, np.uint32) for x in s.column("sketch").to_pylist()] for s in sides]
+            most = np.maximum(*np.ix_(*[[len(x) for x in s] for s in sketches]))
+            x, y = np.nonzero(apart & (_shared(*sketches) >= least * most))
+            ours, theirs = (_rows(s) for s in sketches)
+            asks, asked = np.zeros(len(here), bool), np.zeros(len(there), bool) if asked is None else asked
+            for at in range(0, len(x), 10_000):
+                p, q = x[at : at + 10_000], y[at : at + 10_000]
+                keep = _alike(ours[p], theirs[q], most[p, q]) >= least
+                asks[p[keep]] = asked[q[keep]] = True
+            found.append(here.filter(pa.array(asks)).select(MEMBER))
+        if asked is not None:
+            found.append(there.filter(pa.array(asked)).select(MEMBER))
+        return pa.concat_tables([table.slice(0, 0).select(MEMBER), *found])
 
     return run
 
 
 def _linked(percent: int, width: int):
-    """As few links as connect all members of a block that are similar enough on full sets."""
+    """Links that connect all members of a block that are similar enough on full sets, and few more."""
 
     def run(table: pa.Table) -> pa.Table:
-        here, there, apart = _open(table)
-        sets = [list(shingle_sets(text_bytes(side.column("text")), width)) for side in (here, there)]
-        ours, theirs = (np.array([len(s) for s in side], np.int64) for side in sets)
-        shared = _shared(*sets).astype(np.int64) if apart.any() else np.zeros(apart.shape, np.int64)
-        x, y = np.nonzero(apart & (100 * shared >= percent * (ours[:, None] + theirs - shared)))
-        links = forest(here.column("node").to_numpy()[x], there.column("node").to_numpy()[y])
+        links, theirs = [], None
+        for here, there, apart in _slices(table):
+            ours = list(shingle_sets(text_bytes(here.column("text")), width))
+            theirs = theirs or list(shingle_sets(text_bytes(there.column("text")), width))
+            both = np.add(*np.ix_([len(s) for s in ours], [len(s) for s in theirs]))
+            shared = _shared(ours, theirs).astype(np.int64)
+            x, y = np.nonzero(apart & (100 * shared >= percent * (both - shared)))
+            links += forest(here.column("node").to_numpy()[x], there.column("node").to_numpy()[y])
         return pa.table({c: pa.array([link[i] for link in links], pa.int64()) for i, c in enumerate("ab")})
 
     return run
