@@ -342,17 +342,14 @@ def score_with_coefficients(df: DataFrame, models: DataFrame, key: str = "symbol
 
 
 def pooled_inputs(df: DataFrame, stats: DataFrame, key: str = "symbol") -> DataFrame:
-    """Inputs of the pooled model: per-symbol z-scores, date parts and the symbol's close level.
+    """Inputs of the pooled model: per-symbol z-scores, date parts and how much the symbol's close spreads.
 
-    The label is the next close in the symbol's own z units, so one model
-    fits symbols of any price level; :func:`pooled_forecast` maps it back.
+    The label is the move to the next close in units of that spread, so one model fits symbols of any price level, also
+    at prices that its training rows never reached; :func:`pooled_forecast` maps it back.
     """
-    z = apply_stats(df, stats, MODEL_INPUTS, key)
-    mean, sd = F.col("close__mean"), F.col("close__sd")
-    has_scale = sd.isNotNull() & (sd > 0)
-    return z.withColumn("close_mean", F.coalesce(mean, F.col("close"))).withColumn(
-        "close_sd", F.when(has_scale, sd).otherwise(F.lit(0.0))
-    ).withColumn("z_label", F.when(has_scale, (F.col(LABEL) - mean) / sd))
+    z, sd = apply_stats(df, stats, MODEL_INPUTS, key), F.col("close__sd")
+    spread = F.when(sd > 0, sd).otherwise(F.lit(0.0))
+    return z.withColumn("close_sd", spread).withColumn("z_label", F.when(sd > 0, (F.col(LABEL) - F.col("close")) / sd))
 
 
 POOLED_FEATURES = tuple(f"z_{c}" for c in MODEL_INPUTS) + DATE_INPUTS
@@ -375,9 +372,8 @@ def pooled_pipeline(kind: str = "linear", seed: int = 42):
 
 
 def pooled_forecast(scored: DataFrame) -> DataFrame:
-    """Map the pooled model's z-scored output back to a price: ``mean + sd * z``."""
-    pred = F.col("close_mean") + F.col("close_sd") * F.col("z_pred")
-    return scored.withColumn("prediction", F.when(F.col("close_sd") > 0, pred).otherwise(F.col("close_mean")))
+    """Map the pooled model's output back to a price: the close and the forecast move. Without a spread it's the close."""
+    return scored.withColumn("prediction", F.col("close") + F.col("close_sd") * F.col("z_pred"))
 
 
 __all__ = [

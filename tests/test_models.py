@@ -113,3 +113,17 @@ def test_constant_inputs_are_standardised_to_zero():
     z, _, sd = mdl._standardise_block(x, np.ones(50, bool))
     assert not z.any()
     assert sd[0] == 0
+
+
+@pytest.mark.parametrize("kind", ["linear", "gbt"])
+def test_pooled_models_are_no_worse_than_todays_close_by_much(spark, data_root, tmp_path, kind):
+    from barwise.plans import inputs
+    from barwise.plans.training import run_pooled_training, split_rows
+
+    data_dir = f"{data_root}/sf0.01"
+    features = inputs.published_features(spark, data_dir)
+    found = {r["split"]: r for r in run_pooled_training(spark, data_dir, kind, str(tmp_path), features).collect()}
+    naive = F.sqrt(F.avg((F.col("close") - F.col("next_close")) ** 2)).alias("rmse")
+    for r in split_rows(features).groupBy("split").agg(naive, F.count("*").alias("n")).collect():
+        assert found[r["split"]]["n_rows"] == r["n"]
+        assert found[r["split"]]["rmse"] < 1.5 * r["rmse"]
