@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Ids of so many words are remembered by a worker.
+#: Ids of so many words are remembered by a worker, at some 250 bytes a word.
 REMEMBERED = 1_000_000
 #: So many partly filled windows are kept open before they are joined.
 OPEN_WINDOWS = 4096
@@ -32,7 +32,8 @@ _ODD_SPACES = regex.compile("[\x1c-\x1f]")
 class WordEncoder:
     """Token ids of texts whose tokenizer drops white space and lowers case: each distinct word is encoded once."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -72,7 +73,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them without added tokens; null counts as empty."""
-        if len(self.rows) > REMEMBERED:
+        if len(self.rows) > self.remembered:
             self._forget()
         lowered = [(x.lower() if x.isascii() else x) if x else "" for x in texts]
         words = [[x] if _ODD_SPACES.search(x) else x.split() for x in lowered]
@@ -172,22 +173,24 @@ class Packer:
 _encoders: dict[int, WordEncoder] = {}
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, remembered: int = REMEMBERED
+) -> DataFrame:
     """One row per piece of a document: doc_id, start, ids (binary, little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset.
 
     A document's ids are those of its whole text, then ``end_id``; a null or empty text has ``end_id`` alone. Rows
     that repeat a doc_id are packed one by one. Windows never span tasks, so no row is shuffled; a task that runs
-    again gives the same windows.
+    again gives the same windows. Workers keep the ids of ``remembered`` words for later tasks, which costs memory.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
-    key = hash(definition.value)
+    key = hash((definition.value, remembered))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:
             _encoders.clear()
-            _encoders[key] = WordEncoder(definition.value)
+            _encoders[key] = WordEncoder(definition.value, remembered)
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         id_kind = pa.int64()
 

@@ -60,7 +60,8 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     place = {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
     placed = docs.select("doc_id", "text").withColumns(place)
     in_order = placed.repartitionByRange(*place).sortWithinPartitions(*place)
-    return packing.pack_documents(in_order, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(in_order, tokenizer, remembered=200_000)  # other stages share the workers' memory
 
 
 STAGES = [
