@@ -75,6 +75,43 @@ def fit_in_steps(rows: DataFrame, inputs: tuple[str, ...], penalty: float = RIDG
     return rows.select(*columns).groupBy("symbol").applyInPandas(fit, FITTED)
 
 
+TUNED = (
+    "symbol string, n_fit_rows long, inputs array<string>, means array<double>, sds array<double>, coefs array<double>, "
+    "intercept double, setting string, n_validation long, validation_rmse double, test_rmse double, chosen boolean"
+)
+
+
+def fit_settings(rows: DataFrame, inputs: tuple[str, ...], penalties: dict[str, float]) -> DataFrame:
+    """A ridge model of the next move per symbol and penalty, fitted on its training rows alone, as :data:`TUNED`.
+
+    ``chosen`` marks the smallest error on the validation rows, of equals the smaller name. Symbols without training or
+    validation rows are left out. A penalty counts per training row; a high one forecasts little more than today's close.
+    """
+    names = [c.split()[0] for c in TUNED.split(", ")]
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = {name: (pdf["split"] == name).to_numpy() for name in SPLITS}
+        train, validation = part["train"], part["validation"]
+        if not (train.any() and validation.any()):
+            return pd.DataFrame(columns=names)
+        x = pdf[list(inputs)].to_numpy(dtype="float64", na_value=0.0)
+        z, mean, sd = _standardise_block(x, train)
+        z = np.hstack([z, np.ones((len(z), 1))])
+        move = pdf[LABEL].to_numpy("float64") - pdf["close"].to_numpy("float64", na_value=0.0)
+        a, b = z[train].T @ z[train], z[train].T @ move[train]
+        models = []
+        for setting, penalty in penalties.items():
+            w = np.linalg.solve(a + penalty * train.sum() * np.eye(len(b)), b)
+            rmse = {k: float(np.sqrt(np.mean((z[own] @ w - move[own]) ** 2))) if own.any() else None for k, own in part.items()}
+            model = [pdf["symbol"].iloc[0], int(train.sum()), list(inputs), mean.tolist(), sd.tolist(), w[:-1].tolist(), float(w[-1])]
+            models.append([*model, setting, int(validation.sum()), rmse["validation"], rmse["test"]])
+        best = min(models, key=lambda m: (m[-2], m[-4]))
+        return pd.DataFrame([[*m, m is best] for m in models], columns=names)
+
+    columns = list(dict.fromkeys(["symbol", "split", "close", LABEL, *inputs]))
+    return rows.select(*columns).groupBy("symbol").applyInPandas(fit, TUNED)
+
+
 def product_sums(rows: DataFrame, keys: list[str], inputs: dict[str, Column], target: Column) -> DataFrame:
     """``n`` and, per group, the sums of the products of all inputs (and 1) with each other and the target.
 

@@ -35,6 +35,28 @@ def training_curves(spark: SparkSession, data_dir: str, model: str = "stepwise",
     return curve
 
 
+#: Penalties that are tried, by name.
+SETTINGS = {f"ridge{p:g}": p for p in (0.01, 0.1, 1.0, 10.0, 1000.0)}
+
+
+def tune_next_close_model(spark: SparkSession, data_dir: str, team: str = "blue", store: str | None = None) -> DataFrame:
+    """Errors of every symbol's next-close model under each setting, and which one its validation rows choose.
+
+    The chosen models are saved and their runs recorded under the setting's name; all errors go to the run-metrics table.
+    """
+    store, started = store or model_store(spark, data_dir), run_timestamp()
+    path = f"{new_run_dir(spark, 'tuning')}/fitted"
+    learning.fit_settings(split_rows(inputs.published_features(spark, data_dir)), RIDGE_INPUTS, SETTINGS).write.parquet(path)
+    fitted = spark.read.parquet(path)
+    result = fitted.select("symbol", "setting", "n_validation", "validation_rmse", "test_rmse", "chosen")
+    chosen = fitted.where("chosen").drop(*[c for c in result.columns if c not in ("symbol", "setting")])
+    runs = record_runs(spark, data_dir, store, chosen, F.col("setting"), team, started)
+    errors = F.explode(F.create_map(F.lit("validation"), "validation_rmse", F.lit("test"), "test_rmse")).alias("split", "value")
+    long = result.select("symbol", F.col("setting").alias("model"), errors).join(runs.select("symbol", "run_id"), "symbol")
+    append_metrics(long.withColumns({"metric": F.lit("rmse"), "step": F.lit(0)}), store)
+    return result
+
+
 def _relative(c: str) -> Column:
     """A price as its distance from the close, in shares of it; 0 where there is no close to compare with."""
     return F.when(F.col("close") > 0, F.greatest(F.lit(-0.5), F.least(F.lit(0.5), F.col(c) / F.col("close") - 1))).otherwise(0.0)

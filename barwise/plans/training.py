@@ -74,7 +74,7 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def run_names(tickers: DataFrame, symbols: DataFrame, model: str, team: str, started: dt.datetime) -> DataFrame:
+def run_names(tickers: DataFrame, symbols: DataFrame, model: str | Column, team: str, started: dt.datetime) -> DataFrame:
     """Run name ``<stock>_<model>_<team>_<yyyy-MM-dd_HH-mm-ss>`` per symbol.
 
     The stock is the company of the symbol's primary listing, or the symbol itself.
@@ -128,17 +128,17 @@ def append_metrics(long: DataFrame, store: str) -> None:
 
 
 def record_runs(
-    spark: SparkSession, data_dir: str, store: str, models: DataFrame, model: str, team: str, started: dt.datetime
+    spark: SparkSession, data_dir: str, store: str, models: DataFrame, model: str | Column, team: str, started: dt.datetime
 ) -> DataFrame:
     """Append one run per symbol to the runs table, and its model to the table of models; return the runs.
 
+    ``model`` names the model, or is a column of ``models`` that does.
     Models lie in one partition per training day, however many symbols there are.
     """
-    counts = models.select("symbol", F.col("n_fit_rows").alias("n_train_rows"))
-    names = run_names(read_table(spark, data_dir, "tickers"), counts, model, team, started)
+    counts = models.select("symbol", F.col("n_fit_rows").alias("n_train_rows"), F.lit(model).alias("model"))
+    names = run_names(read_table(spark, data_dir, "tickers"), counts, F.col("model"), team, started)
     values = {
         "run_id": F.sha2(F.concat_ws("|", F.col("run_name"), F.lit(started.isoformat())), 256).substr(1, 32),
-        "model": F.lit(model),
         "team": F.lit(team),
         "data_name": F.concat(F.lit("data_"), F.col("stock"), F.lit(".csv")),
         "run_ts": F.lit(started),

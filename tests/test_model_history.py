@@ -89,3 +89,27 @@ def test_sums_give_the_direct_solution(spark):
     sums = learning.product_sums(df, ["g"], {c: F.col(c) for c in "abc"}, F.col("y")).collect()
     found = learning.solve(np.sum([r["sums"] for r in sums], axis=0), 3, penalty=1e-9)
     assert np.allclose(found, [2, -1, 0, 3], atol=1e-4)
+
+
+def test_validation_rows_choose_the_setting(spark, data_root, tmp_path):
+    store, data_dir = str(tmp_path), f"{data_root}/sf0.01"
+    found = model_history.tune_next_close_model(spark, data_dir, store=store).toPandas()
+    assert (found.groupby("symbol")["chosen"].sum() == 1).all()
+    assert (found.groupby("symbol")["setting"].nunique() == len(model_history.SETTINGS)).all()
+    best = found.sort_values(["validation_rmse", "setting"]).groupby("symbol").first()
+    chosen = found[found["chosen"]].set_index("symbol").sort_index()
+    assert (best["setting"] == chosen["setting"]).all()
+    # The saved model gives the chosen error, and is no worse than today's close by much.
+    from barwise.operators import model as mdl
+    from barwise.plans.training import split_rows
+
+    rows = split_rows(inputs.published_features(spark, data_dir)).where("split = 'test'")
+    models = spark.read.parquet(f"{store}/symbol_models")
+    error = lambda c: F.sqrt(F.avg((F.col(c) - F.col("next_close")) ** 2)).alias(c)
+    scored = mdl.score_with_coefficients(rows, models).groupBy("symbol").agg(error("prediction"), error("close"), F.count("*").alias("n"))
+    scored = scored.toPandas().set_index("symbol").join(chosen, how="inner")
+    assert np.allclose(scored["prediction"], scored["test_rmse"])
+    large = scored[scored["n"] >= 100]
+    assert len(large) and (large["prediction"] <= 1.5 * large["close"]).all()
+    runs = {r["symbol"]: r["model"] for r in spark.read.parquet(f"{store}/runs").collect()}
+    assert runs == chosen["setting"].to_dict()
