@@ -12,7 +12,6 @@ from barwise.operators import series
 from barwise.plans import inputs
 from barwise.plans.feature_build import exchange_feature_files
 from barwise.sources import layouts
-from barwise.sources.tables import read_table
 
 
 def _write(path, text):

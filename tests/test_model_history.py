@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import learning
 from barwise.plans import inputs, model_history
-from barwise.plans.training import latest_symbol_models, model_store
+from barwise.plans.training import latest_symbol_models
 
 
 def test_steps_approach_the_solution():
