@@ -1,9 +1,9 @@
 """Scores texts with a bigram model whose counts are held in a log-frequency Bloom filter.
 
 A bigram seen c times enters the filter with the levels 1, 2, ... up to the number of binary digits of c. To read a
-count back, levels are probed in turn until one is missing. The filter has a fixed largest size, so it can be sent to
-every worker; as it fills up, false hits become likelier, and a hit may then raise a probability by less. Counts of
-single words are exact: they return to the documents in chunks, each with only the words that occur in it.
+count back, levels are probed in turn until one is missing. The filter grows with the training texts and is dealt over
+tasks by bigram: none holds more than its part. Documents are scored in chunks. Each chunk asks every part for its own
+bigrams and gets their levels back, in the same way as it gets the exact counts of its single words.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from barwise.sources.sinks import work_dir
 
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Bits of the filter for each training token, probes for each level, and bytes the filter has at most.
-BITS, PROBES, MOST_BYTES = 5, 4, 48 << 20
+#: Bits of the filter for each training token, and probes for each level.
+BITS, PROBES = 5, 4
 #: Text of one chunk of documents and of what one task counts, in bytes.
 CHUNK, SHARE = 8 << 20, 16 << 20
 #: Weights of the bigrams among which the corpus decides.
@@ -90,22 +90,38 @@ def _totals(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": table.column("chunk"), "words": table.column("words"), "counts": [x.tobytes() for x in answers], **only_first})
 
 
-def _bigrams_of_batches(parts: int):
-    """(part, grams, counts): low halves of the distinct bigram hashes of some texts."""
+def _keys(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """What tells bigrams apart: the part, then the low half of the hash."""
+    return (_part(hashes, parts).astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
+
+
+def _bigrams_of_chunks(parts: int):
+    """(part, chunk, grams, counts): the distinct bigrams of a chunk's texts, with their counts in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            chunks, learned = batch.column("chunk").to_numpy(), batch.column("learned").to_numpy(zero_copy_only=False)
             texts = text_bytes(batch.column("text"))
-            for at in range(0, len(texts), 2500):
-                own = texts[at : at + 2500]
-                grams = np.concatenate([_bigrams(*_tokens(own[lo:hi]))[0] for lo, hi in slices(own)])
-                grams, counts = np.unique(grams, return_counts=True)
+            for chunk in np.unique(chunks):
+                rows = np.flatnonzero(chunks == chunk)
+                keys, counts = [], []
+                own = [texts[i] for i in rows]
+                for lo, hi in slices(own):
+                    tokens, at = _tokens(own[lo:hi])
+                    grams, second = _bigrams(tokens, at)
+                    found, which = np.unique(_keys(grams, parts), return_inverse=True)
+                    keys.append(found)
+                    counts.append(np.bincount(which, np.repeat(learned[rows[lo:hi]], np.diff(at))[second], len(found)))
+                keys, which = np.unique(np.concatenate(keys), return_inverse=True)
+                counts = np.bincount(which, np.concatenate(counts), len(keys)).astype(np.uint32)
+                grams = keys.astype(np.uint32)
+                edges = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
                 out = [
-                    (i, grams[s].astype(np.uint32).tobytes(), counts[s].astype(np.uint32).tobytes())
-                    for i, s in _by_part(grams, parts)
+                    (i, int(chunk), grams[a:b].tobytes(), counts[a:b].tobytes())
+                    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b
                 ]
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["part", "grams", "counts"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["part", "chunk", "grams", "counts"])
 
     return run
 
@@ -116,57 +132,74 @@ def _places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
     return (x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
 
 
-def _filter_part(bits: int):
-    def run(table: pa.Table) -> pa.Table:
-        grams = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("grams").to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
-        grams, which = np.unique(grams, return_inverse=True)
-        digits = np.frexp(np.bincount(which, counts, len(grams)))[1]
-        held = np.zeros(bits, bool)
-        for level in range(1, int(digits.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                held[_places(grams[digits >= level], level, probe, bits)] = True
-        held = np.packbits(held, bitorder="little").tobytes()
-        return pa.table({"part": table.column("part")[:1], "held": [held], "highest": [int(digits.max(initial=0))]})
-
-    return run
+def filter_bits(tokens: int, parts: int) -> int:
+    """Bits of each part of a filter for so many training tokens."""
+    return max(64, BITS * tokens // parts // 8 * 8)
 
 
 class CountFilter:
-    """The whole filter: ``bits`` for each part, one after the other. ``highest`` is the last level that entered it."""
+    """One part of the filter. ``highest`` is the last level that entered it."""
+
+    def __init__(self, held: np.ndarray, highest: int) -> None:
+        self.held, self.highest = held, highest
 
-    def __init__(self, held: np.ndarray, parts: int, bits: int, highest: int) -> None:
-        self.held, self.parts, self.bits, self.highest = held, parts, bits, highest
-        full = np.bitwise_count(held).sum() / max(1, parts * bits)
-        #: Chance that a bigram which was never seen is found.
-        self.false_hits = max(float(full) ** PROBES, 1e-6)
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray, bits: int) -> CountFilter:
+        """Holds distinct bigrams with their counts; a count of 0 leaves no trace."""
+        digits = np.frexp(counts)[1]
+        held, highest = np.zeros(bits, bool), int(digits.max(initial=0))
+        for level in range(1, highest + 1):
+            for probe in range(PROBES):
+                held[_places(grams[digits >= level], level, probe, bits)] = True
+        return cls(held, highest)
 
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
+    def levels(self, grams: np.ndarray) -> np.ndarray:
         """The highest level up to which every level is found; 0 for an unseen bigram."""
-        found = np.zeros(len(hashes), np.int64)
-        start = _part(hashes, self.parts).astype(np.uint64) * np.uint64(self.bits)
-        grams, alive = hashes.astype(np.uint32), np.arange(len(hashes))
+        found, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
         for level in range(1, self.highest + 1):
             for probe in range(PROBES):
-                bit = start[alive] + _places(grams[alive], level, probe, self.bits)
-                alive = alive[(self.held[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+                alive = alive[self.held[_places(grams[alive], level, probe, len(self.held))]]
             found[alive] = level
         return found
 
 
-def _scores(shared, totals: dict[str, int]):
+def _levels(bits: int):
+    """Gives each chunk the levels of its distinct bigrams in ascending order. The first row also has the bits set."""
+
+    def run(table: pa.Table) -> pa.Table:
+        chunks = table.column("chunk").to_numpy()
+        asked = [np.frombuffer(x, np.uint32) for x in table.column("grams").to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        grams, which = np.unique(np.concatenate(asked), return_inverse=True)
+        part = CountFilter.of(grams, np.bincount(which, counts, len(grams)), bits)
+        levels = part.levels(grams)
+        places = np.split(which, np.cumsum([len(x) for x in asked])[:-1])
+        order = np.argsort(chunks, kind="stable")
+        own, starts = np.unique(chunks[order], return_index=True)
+        # A chunk whose texts lie in several batches asks several times and gets one answer.
+        answers = [levels[np.unique(np.concatenate([places[i] for i in rows]))].tobytes() for rows in np.split(order, starts[1:])]
+        held = [int(part.held.sum())] + [0] * (len(own) - 1)
+        return pa.table({"part": pa.array([table.column("part")[0].as_py()] * len(own), pa.int64()), "chunk": own, "levels": answers, "held": held})
+
+    return run
+
+
+def _scores(totals: dict[str, int], parts: int, false_hits: float):
     n, known = totals["tokens"], totals["known"]
     discount = totals["once"] / max(1, totals["once"] + 2 * totals["twice"])
     discount = min(max(discount, 0.1), 0.9)
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        counts_of = shared.value
-        words = np.concatenate([np.frombuffer(x, np.uint64) for x in answers.column("words").to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.float32) for x in answers.column("counts").to_pylist()])
+        words = np.concatenate([np.frombuffer(x or b"", np.uint64) for x in answers.column("words").to_pylist()])
+        counts = np.concatenate([np.frombuffer(x or b"", np.float32) for x in answers.column("counts").to_pylist()])
         order = np.argsort(words)
         words, counts = words[order], counts[order].astype(float)
         texts = text_bytes(docs.column("text").combine_chunks())
         learned = docs.column("learned").to_numpy()
+        # Parts answer for the bigrams in ascending order, so the levels fit the chunk's own sorted bigrams.
+        keys = np.unique(np.concatenate([np.unique(_keys(_bigrams(*_tokens(texts[lo:hi]))[0], parts)) for lo, hi in slices(texts)]))
+        by_part = answers.filter(answers.column("levels").is_valid()).sort_by("part")
+        levels = np.frombuffer(b"".join(by_part.column("levels").to_pylist()), np.uint8).astype(np.int64)
         sizes, seen, base, scores = [], [], [], []
         for lo, hi in slices(texts):
             tokens, at = _tokens(texts[lo:hi])
@@ -178,12 +211,12 @@ def _scores(shared, totals: dict[str, int]):
             # Absolute discounting leaves a share for all unseen words together.
             single = np.where(c > 0, c - discount, discount * known + 1) / (n + 1)
             grams, second = _bigrams(tokens, at)
-            level, before = counts_of.levels(grams), c[second - 1]
+            level, before = levels[np.searchsorted(keys, _keys(grams, parts))], c[second - 1]
             own = np.repeat(learned[lo:hi], np.diff(at))[second]
             # The least count of a level; a training text doesn't count its own bigram when weights are chosen.
             count = np.where(level > 0, 2.0 ** (level - 1), 0.0)
             honest = np.where(own, np.maximum(count - 1, 0), count)
-            most = 0.5 / counts_of.false_hits
+            most = 0.5 / false_hits
             trust = before / (before + 5)
             sums = []
             for held in (count, honest):
@@ -225,15 +258,14 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     kinds = "chunk long, words binary, counts binary, " + ", ".join(f"{x} long" for x in sums)
     answers = words.groupBy("part").applyInArrow(_totals, kinds).checkpoint()
     totals = answers.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in sums]).first().asDict()
-    bits = max(64, min(BITS * totals["tokens"], 8 * MOST_BYTES) // parts // 8 * 8)
-    grams = docs.where("learned").mapInArrow(_bigrams_of_batches(parts), "part long, grams binary, counts binary")
-    held, highest = np.zeros(parts * bits // 8, np.uint8), 0
-    for row in grams.groupBy("part").applyInArrow(_filter_part(bits), "part long, held binary, highest long").toLocalIterator():
-        held[row["part"] * bits // 8 : (row["part"] + 1) * bits // 8] = np.frombuffer(row["held"], np.uint8)
-        highest = max(highest, row["highest"])
-    shared = spark.sparkContext.broadcast(CountFilter(held, parts, bits, highest))
-    scored = docs.groupBy("chunk").cogroup(answers.select("chunk", "words", "counts").groupBy("chunk")).applyInArrow(
-        _scores(shared, totals),
+    bits = filter_bits(totals["tokens"], parts)
+    grams = docs.mapInArrow(_bigrams_of_chunks(parts), "part long, chunk long, grams binary, counts binary")
+    levels = grams.groupBy("part").applyInArrow(_levels(bits), "part long, chunk long, levels binary, held long").checkpoint()
+    # Its power is the chance that a bigram which was never seen is found.
+    full = (levels.agg(F.sum("held")).first()[0] or 0) / (parts * bits)
+    answers = answers.select("chunk", "words", "counts").unionByName(levels.select("chunk", "part", "levels"), allowMissingColumns=True)
+    scored = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _scores(totals, parts, max(full**PROBES, 1e-6)),
         "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, scores array<double>, honest array<double>",
     )
     scored = scored.checkpoint()

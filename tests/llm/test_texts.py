@@ -107,8 +107,19 @@ def test_personal_data_is_redacted_and_clean_text_stays(spark, odd_docs, no_docs
 
 
 def test_a_full_count_filter_is_read_up_to_its_highest_level():
-    full = ngram_model.CountFilter(np.full(8, 255, np.uint8), 1, 64, 3)
-    assert full.levels(np.arange(5, dtype=np.uint64)).tolist() == [3] * 5
+    full = ngram_model.CountFilter(np.ones(64, bool), 3)
+    assert full.levels(np.arange(5, dtype=np.uint32)).tolist() == [3] * 5
+
+
+def test_the_count_filter_grows_with_the_training_texts():
+    for tokens in (10**6, 10**9, 10**11):
+        parts = tokens // 10**6 + 8
+        assert ngram_model.filter_bits(tokens, parts) * parts >= 0.99 * ngram_model.BITS * tokens
+    grams, counts = np.arange(50_000, dtype=np.uint32), np.arange(50_000) % 9
+    levels = ngram_model.CountFilter.of(grams, counts, ngram_model.filter_bits(int(counts.sum()), 1)).levels(grams)
+    least = np.frexp(counts)[1]
+    assert (levels >= least).all()
+    assert (levels == least).mean() > 0.9
 
 
 def test_scores_match_counts_and_beat_single_words(spark, data_root, odd_docs, no_docs):
