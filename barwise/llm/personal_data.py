@@ -8,6 +8,7 @@ refuse in the same corpus, judge a proposal by its format and context, and a thr
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm.text import with_columns
 from barwise.llm.trees import BoostedTrees
+from barwise.sources.sinks import work_dir
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: long, stop: long, strict: boolean>>"
@@ -119,8 +121,9 @@ class SpanModel:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(x, y, test): features and answer of each strict match. Copies of a text are on the same side of the test."""
     for batch in batches:
-        rows, answers = [], []
+        rows, answers, tests = [], [], []
         for text in batch.column("text").to_pylist():
             spans = list(strict_matches(text or ""))
             good = [s for s in spans if valid(s[0], text[s[1] : s[2]])]
@@ -131,33 +134,41 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if kind != "phone" and text[start] in "0123456789":  # other numbers aren't phone numbers
                     rows.append(features(text, "phone", start, stop))
                     answers.append(False)
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(answers, pa.bool_())], ["x", "y"])
+            if spans:
+                tests += [zlib.crc32(text.encode()) % 5 == 0] * (len(rows) - len(tests))
+        columns = [pa.array(rows, pa.list_(pa.float64())), pa.array(answers, pa.bool_()), pa.array(tests, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["x", "y", "test"])
 
 
-def fit_span_model(docs: DataFrame, sample: int = 20_000, precision: float = 0.99) -> SpanModel | None:
-    """Learns from strict matches in about ``sample`` documents, chosen by a hash of ``doc_id``.
+def fit_span_model(docs: DataFrame, precision: float = 0.99) -> SpanModel | None:
+    """Learns from the strict matches in all documents.
 
-    A fifth of the examples sets each kind's threshold: the lowest at which ``precision`` of the accepted are right.
-    Without examples of both answers there is no model, and nothing is added to the strict spans.
+    Matches between which no question of the trees can tell are counted together, so what is fitted doesn't grow with
+    the documents. A fifth of the texts sets each kind's threshold: the lowest at which ``precision`` of the accepted
+    are right. Without examples of both answers there is no model, and nothing is added to the strict spans.
     """
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-    found = chosen.mapInArrow(_examples, "x array<double>, y boolean")
-    found = found.orderBy(F.xxhash64("x"), "y").limit(2 * sample).toPandas()
-    if found["y"].nunique() < 2:
+    work_dir(docs.sparkSession)
+    found = docs.select("text").mapInArrow(_examples, "x array<double>, y boolean, test boolean")
+    found = found.groupBy("x", "y", "test").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    value = lambda i: F.get("x", F.lit(i))
+    width, shares = len(features("", "email", 0, 0)), [i / 16 for i in range(16)]
+    ranks = found.where("not test").agg(*[F.percentile(value(i), shares, F.col("n")) for i in range(width)]).first()
+    if ranks[0] is None:
         return None
-    x, y = np.stack(found["x"]), found["y"].to_numpy(float)
-    test = np.arange(len(y)) % 5 == 0
+    cuts = [np.unique(np.floor(x)).tolist() for x in ranks]  # all features are whole numbers
+    cell = F.array(*[F.size(F.filter(F.lit(c), lambda v, i=i: v < value(i))) for i, c in enumerate(cuts)])
+    cells = found.groupBy(cell.alias("cell"), "y", "test").agg(F.min("x").alias("x"), F.sum("n").alias("n")).orderBy("cell", "y", "test").toPandas()
+    x, y, n, test = np.stack(cells["x"]), cells["y"].to_numpy(float), cells["n"].to_numpy(float), cells["test"].to_numpy(bool)
     if len(set(y[~test])) < 2:
         return None
-    trees = BoostedTrees().fit(x[~test], y[~test])
+    trees = BoostedTrees().fit(x[~test], y[~test], n[~test], cuts)
     thresholds = {}
     for i, kind in enumerate(KINDS):
         own = test & (x[:, i] == 1)
-        order = np.argsort(-(p := trees.predict(x[own])), kind="stable")
-        right = np.cumsum(y[own][order]) / np.arange(1, len(order) + 1)
+        chances, which = np.unique(-trees.predict(x[own]), return_inverse=True)
+        right = np.cumsum(np.bincount(which, y[own] * n[own], len(chances))) / np.cumsum(np.bincount(which, n[own], len(chances)))
         enough = np.flatnonzero(right >= precision)
-        thresholds[kind] = max(0.5, float(p[order][enough[-1]])) if len(enough) else 2.0
+        thresholds[kind] = max(0.5, float(-chances[enough[-1]])) if len(enough) else 2.0
     return SpanModel(trees, thresholds)
 
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes-or-no answer, fitted on a bounded sample and small enough to send to every task."""
+"""Gradient-boosted trees for a yes-or-no answer, fitted on weighted rows and small enough to send to every task."""
 
 from __future__ import annotations
 
@@ -20,16 +20,19 @@ class BoostedTrees:
     def _leaves(self, x: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         return ((x[:, columns] > cuts) << np.arange(len(columns))).sum(axis=1)
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        """Newton steps on the log loss; each question is the one that gains most over all leaves so far."""
-        share = min(max(y.mean(), 1e-3), 1 - 1e-3)
+    def fit(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray, cuts: list[list[float]]) -> BoostedTrees:
+        """Newton steps on the log loss; each question is the one that gains most over all leaves so far.
+
+        A row counts ``weights`` times. ``cuts`` has the values of each column that a question may compare with.
+        """
+        share = min(max(np.average(y, weights=weights), 1e-3), 1 - 1e-3)
         self.start = float(np.log(share / (1 - share)))
         scores = np.full(len(y), self.start)
-        questions = [(c, v) for c in range(x.shape[1]) for v in np.unique(np.quantile(x[:, c], np.linspace(0, 1, 17)[:-1], method="lower"))]
+        questions = [(c, v) for c, values in enumerate(cuts) for v in values]
         answers = np.array([x[:, c] > v for c, v in questions])
         for _ in range(self.rounds):
             p = 1 / (1 + np.exp(-scores))
-            slope, curve = y - p, p * (1 - p)
+            slope, curve = weights * (y - p), weights * p * (1 - p)
             leaf, asked = np.zeros(len(y), np.int64), []
             for level in range(self.depth):
                 gains = np.zeros(len(questions))
@@ -41,8 +44,8 @@ class BoostedTrees:
                 asked.append(int(gains.argmax()))
                 leaf += answers[asked[-1]].astype(np.int64) << level
             values = np.bincount(leaf, slope, 1 << self.depth) / (np.bincount(leaf, curve, 1 << self.depth) + 1)
-            columns, cuts = np.array([questions[i][0] for i in asked]), np.array([questions[i][1] for i in asked])
-            self.trees.append((columns, cuts, self.rate * values))
+            columns, limits = np.array([questions[i][0] for i in asked]), np.array([questions[i][1] for i in asked])
+            self.trees.append((columns, limits, self.rate * values))
             scores += self.rate * values[leaf]
         return self
 

@@ -106,6 +106,18 @@ def test_personal_data_is_redacted_and_clean_text_stays(spark, odd_docs, no_docs
     assert personal_data.personal_data(no_docs, personal_data.fit_span_model(no_docs)).count() == 0
 
 
+def test_personal_data_is_learned_from_every_document(spark):
+    # Addresses are made up for the test.
+    rows = [(i, f"Host {'1' * (i % 3 + 1)}.0.0.{200 + 2 * i} and 4111 1111 1111 {1000 + i}, jo{i}@mail.example") for i in range(60)]
+    few = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = personal_data.fit_span_model(few)
+    others = spark.range(1000, 200_000).select(F.col("id").alias("doc_id"), F.lit("nothing").alias("text"))
+    among = personal_data.fit_span_model(few.union(others))
+    assert alone.thresholds == among.thresholds
+    assert alone.trees.start == among.trees.start
+    assert [[part.tolist() for part in tree] for tree in alone.trees.trees] == [[part.tolist() for part in tree] for tree in among.trees.trees]
+
+
 def test_a_full_count_filter_is_read_up_to_its_highest_level():
     full = ngram_model.CountFilter(np.ones(64, bool), 3)
     assert full.levels(np.arange(5, dtype=np.uint32)).tolist() == [3] * 5
