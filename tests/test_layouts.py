@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from barwise.operators import series
 from barwise.plans import inputs
 from barwise.plans.feature_build import exchange_feature_files
 from barwise.sources import layouts
+from barwise.sources.sinks import put_files
 
 
 def _write(path, text):
@@ -43,6 +45,27 @@ def test_feature_files_are_named_by_symbol_and_replaced_alone(spark, small_dir):
         assert file.readline().strip() == ",".join(name for name, _ in layouts.FEATURE_FILE)
 
 
+def test_new_files_take_less_time_than_replacements_one_by_one(spark):
+    staged, target = tempfile.mkdtemp(prefix="barwise-staged-"), tempfile.mkdtemp(prefix="barwise-put-")
+    for i in range(200):
+        os.mkdir(f"{staged}/file={i}")
+        _write(f"{staged}/file={i}/part.csv", str(i))
+    start = time.perf_counter()
+    put_files(spark, staged, target, lambda token: f"{token}.csv")
+    each = (time.perf_counter() - start) / 200
+    for i in range(200):
+        with open(f"{target}/{i}.csv") as file:
+            assert file.read() == str(i)
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    options[0] = fs.Options.Rename.OVERWRITE
+    context = fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
+    start = time.perf_counter()
+    for i in range(10):
+        context.rename(fs.Path(f"{target}/{i}.csv"), fs.Path(f"{target}/{i + 1}.csv"), options)
+    assert each < (time.perf_counter() - start) / 10 / 2
+
+
 def test_company_file_names_resolve_to_symbols(spark):
     folder = tempfile.mkdtemp(prefix="barwise-companies-")
     header = ",".join(name for name, _ in layouts.FEATURE_FILE)
