@@ -1,13 +1,14 @@
 """Trained models against the naive forecast, plus splits, scaling and scoring properties."""
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import model as mdl
-from barwise.plans import inputs, queries
+from barwise.plans import inputs, queries, training
 from barwise.plans.training import split_rows
 
 
@@ -49,6 +50,15 @@ def test_pooled_model_and_batch_scores(spark, mid_dir):
     assert len(first) == inputs.published_features(spark, mid_dir).count()
 
 
+def test_a_first_batch_score_builds_its_features_once(spark, small_dir, monkeypatch):
+    builds, build = [], inputs.published_features
+    monkeypatch.setattr(training.inputs, "published_features", lambda *args: builds.append(args) or build(*args))
+    store = tempfile.mkdtemp(prefix="barwise-models-")
+    first = training.batch_score(spark, small_dir, store=store)
+    assert len(builds) == 1
+    assert first.exceptAll(training.batch_score(spark, small_dir, store=store)).isEmpty()
+
+
 def test_random_split_shares_and_stability(spark, mid_dir):
     split = queries.random_split(spark, mid_dir)
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
