@@ -8,6 +8,7 @@ from barwise.plans.feature_build import read_quarantine, write_quarantine
 from barwise.plans.monitoring_job import run_monitoring
 from barwise.plans.team_logs_job import import_team_logs
 from barwise.schemas import LOG_FILES, PREDICTION_LOG
+from barwise.sources.sinks import replace_groups
 from barwise.streaming import bars as sbars
 from barwise.streaming import predictions as spred
 from barwise.streaming import upsert as ups
@@ -97,6 +98,13 @@ def test_log_that_loses_its_last_prediction_loses_its_results(spark, tmp_path):
     assert run_monitoring(spark, "", f"{tmp_path}/batch", log=first.union(rerun)).count() == 0
 
 
+def test_small_groups_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(64).selectExpr("concat('s', id) as symbol", "id as n")
+    replace_groups(rows, rows, f"{tmp_path}/t", ["symbol"])
+    files = [f.name for f in tmp_path.glob("t/symbol=*/*.parquet")]
+    assert len(files) == 64 and len({name.split("-")[1] for name in files}) > 1
+
+
 def test_recovered_symbol_leaves_the_quarantine(spark, tmp_path):
     schema = "symbol string, date date, open double, high double, low double, close double, volume double, reason string, accepted boolean"
     day = dt.date(2024, 1, 2)
