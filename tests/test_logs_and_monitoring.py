@@ -195,3 +195,9 @@ def test_latest_signals_normalise_labels(spark):
     got = {(r["team"], r["symbol"]): (r["model"], r["signal"]) for r in pred.latest_signals(pred.dedup_log(_log(spark, rows)), tickers).collect()}
     # The junk row is newer but not a signal; same date ties go to the larger model name; no team, no row.
     assert got == {("blue", "ACM"): ("signal_v1", "buy"), ("blue", "BLT"): ("signal_v2", "hold")}
+
+
+def test_profile_counts_both_zeros_as_one_value(spark):
+    rows = spark.createDataFrame([("A", "m", "t", x) for x in (0.0, -0.0, 1.0, float("nan"), None)], "stock string, model string, team string, close double")
+    (r,) = mon.column_profile(rows, ["close"]).collect()
+    assert (r["n_rows"], r["n_missing"], r["n_distinct"]) == (5, 2, 2)
