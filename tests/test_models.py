@@ -118,6 +118,16 @@ def test_stored_models_reproduce_the_evaluated_forecasts(spark, mid_dir):
     assert gap < 1e-6
 
 
+def test_scoring_looks_inputs_up_once_per_model(spark):
+    model = [("A", ["close", "rsi", "year"], [10.0, 1.0, 2000.0], [2.0, 0.0, 1000.0], [3.0, 5.0, 1.0], 0.5)]
+    schema = "symbol string, inputs array<string>, means array<double>, sds array<double>, coefs array<double>, intercept double"
+    rows = spark.createDataFrame([("A", 14.0, None), ("B", 7.0, 1.0)], "symbol string, close double, rsi double")
+    scored = mdl.score_with_coefficients(rows, spark.createDataFrame(model, schema))
+    assert {r["symbol"]: r["prediction"] for r in scored.collect()} == {"A": 14.0 + 6.0 - 2.0 + 0.5, "B": 7.0}
+    per_row = scored._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[0]
+    assert "lambda" not in per_row
+
+
 def test_constant_inputs_are_standardised_to_zero():
     x = np.full((50, 1), 10.1)
     z, _, sd = mdl._standardise_block(x, np.ones(50, bool))
