@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge (u, v), and (v, u); ``up`` tells the first from the second."""
+    ways = [F.struct(F.col(a).alias("u"), F.col(b).alias("v"), F.lit(a == "u").alias("up")) for a, b in ("uv", "vu")]
+    return edges.select(F.inline(F.array(*ways)))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``u`` has this one edge alone."""
+    ends = _both_ways(edges).groupBy("u").agg(F.max("up").alias("up"), F.count("*").alias("n"))
+    return ends.where("up and n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in ``links`` (a, b); ``component`` is the smallest node reachable.
 
@@ -16,22 +28,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edge = [F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")]
     given = links.select(*edge).distinct().checkpoint()  # links may be costly to find
-    nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
     edges = given.where("u != v")
-    state = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
+    while not _are_stars(edges):
+        both = _both_ways(edges).select("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        wide = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-        wide = wide.union(least.where("m < u").select("u", "m")).distinct()
+        # The smallest neighbour's own row ties the node itself.
+        wide = both.join(least, "u").where("v > u or v = m").select(F.greatest("u", "v").alias("u"), F.col("m").alias("v"))
         least = wide.groupBy("u").agg(F.min("v").alias("m"))
-        low = wide.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = low.union(least.select("u", "m")).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    found = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+        tied = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+        edges = wide.join(least, "u").select(tied.alias("u"), F.col("m").alias("v")).distinct().checkpoint()
+    nodes = _both_ways(given).select(F.col("u").alias("node")).distinct()
+    found = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 

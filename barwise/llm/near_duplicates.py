@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.components import connected_components, forest
-from barwise.llm.text import join_ids, mix, shingle_sets, text_bytes
+from barwise.llm.text import join_ids, mix, shingle_sets, text_bytes, tidy
 from barwise.sources.sinks import work_dir
 
 #: Values that a sketch keeps, and the lowest of them, from which a document's lists are chosen.
@@ -30,6 +30,8 @@ MISSED = 1e-7
 BLOCK = 2048
 #: Members that are compared with all of the other side at once, and shared values that are looked at together.
 SLICE, MARKS = 256, 2048
+#: Pairs of sketches that are compared at once, at some 5 KB each.
+PAIRS = 2000
 #: Estimates so far below the wanted similarity rule a pair out: over four standard errors.
 SLACK = 0.2
 #: Columns of a member of a block.
@@ -83,10 +85,12 @@ def _estimated(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = ([np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
-            likeness = _alike(_rows(a), _rows(b), np.array([max(len(x), len(y)) for x, y in zip(a, b, strict=True)]))
-            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness)], ["a", "b", "likeness"])
-            yield found.filter(pa.array(likeness >= percent / 100 - SLACK))
+            for at in range(0, len(batch), PAIRS):
+                part = batch.slice(at, PAIRS)
+                a, b = ([np.frombuffer(x, np.uint32) for x in part.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
+                likeness = _alike(_rows(a), _rows(b), np.array([max(len(x), len(y)) for x, y in zip(a, b, strict=True)]))
+                found = pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(likeness)], ["a", "b", "likeness"])
+                yield found.filter(pa.array(likeness >= percent / 100 - SLACK))
 
     return run
 
@@ -152,8 +156,8 @@ def _hopeful(percent: int):
             x, y = np.nonzero(apart & (_shared(*sketches) >= least * most))
             ours, theirs = (_rows(s) for s in sketches)
             asks, asked = np.zeros(len(here), bool), np.zeros(len(there), bool) if asked is None else asked
-            for at in range(0, len(x), 10_000):
-                p, q = x[at : at + 10_000], y[at : at + 10_000]
+            for at in range(0, len(x), PAIRS):
+                p, q = x[at : at + PAIRS], y[at : at + PAIRS]
                 keep = _alike(ours[p], theirs[q], most[p, q]) >= least
                 asks[p[keep]] = asked[q[keep]] = True
             found.append(here.filter(pa.array(asks)).select(MEMBER))
@@ -204,7 +208,7 @@ def _with_centres(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     centres = members.groupBy("list").agg(F.max(F.struct("weight", "node"))["node"].alias("b"), F.count("*").alias("n")).where("n > 1")
     pairs = members.join(centres, "list").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_estimated(percent), "a long, b long, likeness double")
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(tidy(_estimated(percent)), "a long, b long, likeness double")
     return likely.groupBy("a").agg(F.max(F.struct("likeness", "b"))["b"].alias("b"))
 
 
@@ -213,7 +217,7 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
     texts = _texts(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), nodes, docs)
     text = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
     both = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_confirmed(percent, width), "a long, b long")
+    return both.mapInArrow(tidy(_confirmed(percent, width)), "a long, b long")
 
 
 def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -264,7 +268,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
     fields = "doc_id long, print long, n_shingles long, node long, lowest array<long>, sketch binary"
-    base = docs.mapInArrow(_sketches(width), fields).checkpoint()
+    base = docs.mapInArrow(tidy(_sketches(width)), fields).checkpoint()
     nodes = base.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc"), F.min_by(F.struct("print", "lowest", "sketch"), "doc_id").alias("own")
     )

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from barwise.llm.text import tidy
+
 #: Ids of so many words are remembered by a worker, at some 250 bytes a word.
 REMEMBERED = 1_000_000
 #: So many partly filled windows are kept open before they are joined.
@@ -82,8 +84,8 @@ class WordEncoder:
         rows = np.fromiter(map(self.rows.get, flat, repeat(-1)), np.int64, len(flat))
         missing = np.flatnonzero(rows < 0).tolist()
         new = list({flat[i] for i in missing})
-        for at in range(0, len(new), 20_000):
-            part, ids, lengths = self._encode_words(new[at : at + 20_000])
+        for at in range(0, len(new), 5000):
+            part, ids, lengths = self._encode_words(new[at : at + 5000])
             self.rows.update(zip(part, range(len(self.rows), len(self.rows) + len(part)), strict=True))
             self.ids = np.concatenate((self.ids, ids))
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
@@ -216,4 +218,4 @@ def pack_documents(
 
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [id_type, "long", "binary", "long", "long", "long"]
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(map(" ".join, zip(names, kinds, strict=True))))
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), ", ".join(map(" ".join, zip(names, kinds, strict=True))))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.text import with_columns
+from barwise.llm.text import tidy, with_columns
 from barwise.llm.trees import BoostedTrees
 from barwise.sources.sinks import work_dir
 
@@ -148,7 +148,7 @@ def fit_span_model(docs: DataFrame, precision: float = 0.99) -> SpanModel | None
     are right. Without examples of both answers there is no model, and nothing is added to the strict spans.
     """
     work_dir(docs.sparkSession)
-    found = docs.select("text").mapInArrow(_examples, "x array<double>, y boolean, test boolean")
+    found = docs.select("text").mapInArrow(tidy(_examples), "x array<double>, y boolean, test boolean")
     found = found.groupBy("x", "y", "test").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     value = lambda i: F.get("x", F.lit(i))
     width, shares = len(features("", "email", 0, 0)), [i / 16 for i in range(16)]

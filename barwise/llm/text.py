@@ -6,6 +6,8 @@ apart by 64-bit hashes that are computed for a whole batch of texts at once.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that are hashed at once; a longer text is taken alone.
 SLICE_BYTES = 1 << 21
+#: The same where shingles are made; it takes some 40 bytes of memory for each.
+SHINGLED_BYTES = 1 << 18
 
 #: Rows of a table of ids (some 30 bytes each) that are sent to every task; longer ones are joined by a shuffle.
 FEW_IDS = 1 << 20
@@ -34,7 +38,8 @@ _powers: dict[int, np.ndarray] = {}
 def _power(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2**64."""
     if base not in _powers or len(_powers[base]) < n:
-        factors = np.full(max(n, SLICE_BYTES + 4096), base, np.uint64)
+        step = SHINGLED_BYTES + 4096
+        factors = np.full(-(-n // step) * step, base, np.uint64)
         factors[0] = 1
         _powers[base] = np.cumprod(factors, dtype=np.uint64)
     return _powers[base][:n]
@@ -53,11 +58,11 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
-def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``SLICE_BYTES`` together."""
+def slices(texts: list[bytes], most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of about ``most`` bytes together."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text) + 1
@@ -91,12 +96,26 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
     """The shingle set of each text, in order."""
-    for lo, hi in slices(texts):
+    for lo, hi in slices(texts, SHINGLED_BYTES):
         hashes, at = word_hashes(texts[lo:hi])
         for i in range(hi - lo):
             yield shingles(hashes[at[i] : at[i + 1]], width)
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, after which free memory goes back to the system: Python workers outlive their tasks and would keep it."""
+
+    @functools.wraps(run)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+        if trim:
+            trim(0)
+
+    return whole
+
+
 def with_columns(
     df: DataFrame, make: Callable[[pa.RecordBatch], list[pa.Array]], fields: str, keep: list[str] | None = None
 ) -> DataFrame:
@@ -113,7 +132,7 @@ def with_columns(
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], *make(batch)], schema.names)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(tidy(run), schema)
 
 
 def id_remainder(n: int) -> Column:

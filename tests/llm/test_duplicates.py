@@ -1,6 +1,7 @@
 """Near duplicates of texts, vectors and fingerprints against comparisons of all pairs."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from barwise.llm.components import connected_components
 from barwise.llm.fingerprints import fingerprint_documents, within_radius
 from barwise.llm.near_duplicates import near_duplicates
+from barwise.llm.text import shingle_sets
 from barwise.llm.vectors import near_duplicate_vectors
 from tests.llm.conftest import invented_text
 
@@ -73,6 +75,16 @@ def test_copies_that_are_similar_to_their_original_alone(spark):
     assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [invented_text(i % 50, 300).encode() for i in range(2500)]
+    tracemalloc.start()
+    try:
+        assert sum(len(x) for x in shingle_sets(texts, 5)) > 500_000
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
@@ -103,6 +115,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {r["node"]: r["component"] for r in found.collect()} == components({x for p in links for x in p}, links)
 
 
+def test_components_of_many_links(spark):
+    rng = random.Random(5)
+    for nodes, n in ((400, 250), (400, 390), (60, 600), (5, 0)):
+        links = [(rng.randrange(-nodes, nodes), rng.randrange(-nodes, nodes)) for _ in range(n)]
+        found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert len(found) == len({x for p in links for x in p})
+        assert {r["node"]: r["component"] for r in found} == components({x for p in links for x in p}, links)
+
+
 def test_radius_search_matches_all_pairs(spark):
     rng = random.Random(2)
     prints = [rng.getrandbits(64) for _ in range(40)]
