@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,10 @@ from tokenizers import Tokenizer
 
 from barwise.llm.text import tidy
 
-#: Ids of so many words are remembered by a worker, at some 250 bytes a word.
+#: Ids of so many words are remembered by a task, at some 250 bytes a word.
 REMEMBERED = 1_000_000
+#: Texts that are split into words at once, at some ten times their size in memory.
+TEXTS = 100
 #: So many partly filled windows are kept open before they are joined.
 OPEN_WINDOWS = 4096
 
@@ -44,12 +46,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for x, i in vocabulary.items() if suffix and x.endswith(suffix)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.known: dict[str, bytes] = {}
 
     def _encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The words in another order, their joined ids, and how many ids each has.
@@ -75,25 +72,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them without added tokens; null counts as empty."""
-        if len(self.rows) > self.remembered:
-            self._forget()
+        if len(self.known) > self.remembered:
+            self.known.clear()
         lowered = [(x.lower() if x.isascii() else x) if x else "" for x in texts]
         words = [[x] if _ODD_SPACES.search(x) else x.split() for x in lowered]
-        sizes = np.array([len(x) for x in words])
-        flat = list(chain.from_iterable(words))
-        rows = np.fromiter(map(self.rows.get, flat, repeat(-1)), np.int64, len(flat))
-        missing = np.flatnonzero(rows < 0).tolist()
-        new = list({flat[i] for i in missing})
+        new = list(set(chain.from_iterable(words)).difference(self.known))
         for at in range(0, len(new), 5000):
             part, ids, lengths = self._encode_words(new[at : at + 5000])
-            self.rows.update(zip(part, range(len(self.rows), len(self.rows) + len(part)), strict=True))
-            self.ids = np.concatenate((self.ids, ids))
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
-        rows[missing] = [self.rows[flat[i]] for i in missing]
-        lengths = self.starts[rows + 1] - self.starts[rows]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = self.ids[np.repeat(self.starts[rows] - ends[:-1], lengths) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum(sizes)[:-1]])
+            data, ends = ids.tobytes(), (np.cumsum(lengths) * ids.itemsize).tolist()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, x)), np.uint32) for x in words]
 
 
 class Packer:
@@ -172,9 +160,6 @@ class Packer:
         self.n_open = 0
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, remembered: int = REMEMBERED
 ) -> DataFrame:
@@ -183,16 +168,14 @@ def pack_documents(
 
     A document's ids are those of its whole text, then ``end_id``; a null or empty text has ``end_id`` alone. Rows
     that repeat a doc_id are packed one by one. Windows never span tasks, so no row is shuffled; a task that runs
-    again gives the same windows. Workers keep the ids of ``remembered`` words for later tasks, which costs memory.
+    again gives the same windows. A task remembers the ids of ``remembered`` words, and its worker gives that memory back
+    when it ends.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
-    key = hash((definition.value, remembered))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = WordEncoder(definition.value, remembered)
+        encoder = WordEncoder(definition.value, remembered)  # not global: what a task leaves there is never found again
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         id_kind = pa.int64()
 
@@ -205,9 +188,10 @@ def pack_documents(
         rows: list[tuple] = []
         for batch in batches:
             id_kind = batch.column("doc_id").type
-            docs_, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for at in range(0, len(texts), 500):
-                for doc, ids in zip(docs_[at : at + 500], _encoders[key].encode(texts[at : at + 500]), strict=True):
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                encoded = encoder.encode(part.column("text").to_pylist())
+                for doc, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
                     rows.extend(packer.add(doc, np.append(ids, np.uint32(end_id))))
                     if len(rows) >= 2000:
                         yield batch_of(rows)

@@ -6,7 +6,9 @@ below the session's checkpoint folder, so a lost executor never takes a run back
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,20 @@ from barwise.llm.text import id_remainder, join_ids
 from barwise.sources.sinks import new_run_dir
 
 
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable:
+    """``stage``, with texts going to Python some megabytes at a time: by default a task's may all go at once, and executors
+    hold them several times over. The session keeps this setting, as a stage's result is computed later.
+    """
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+        return stage(spark, docs, data_dir)
+
+    return run
+
+
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without text or a single letter, and those unlike every language that the labelled ones teach.
 
@@ -32,6 +48,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
 
 
+@in_small_batches
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near duplicates, and one of rows that repeat.
 
@@ -45,6 +62,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return join_ids(kept, repeated, ["doc_id"], "left_anti").select(*columns).union(again.select(*columns))
 
 
+@in_small_batches
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data in the texts."""
     return personal_data.redact(docs, personal_data.fit_span_model(docs))
@@ -55,13 +73,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return mixing.training_order(mixing.mix_sources(docs)).select(*docs.columns)
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of the documents in training windows, numbered in the order in which the documents were written."""
     place = {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
     placed = docs.select("doc_id", "text").withColumns(place)
     in_order = placed.repartitionByRange(*place).sortWithinPartitions(*place)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(in_order, tokenizer, remembered=200_000)  # other stages share the workers' memory
+    return packing.pack_documents(in_order, tokenizer, remembered=100_000)
 
 
 STAGES = [

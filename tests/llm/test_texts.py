@@ -1,11 +1,14 @@
 """Tokens, windows, languages, licenses, personal data, scores and mixes of texts."""
 
+import gc
 import math
 import os
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,6 +56,15 @@ def test_windows_hold_every_token_once(spark):
         assert end.bit_count() == 1  # full, or a power of two: no padding
 
 
+def test_a_task_leaves_no_words_behind_after_packing(spark, monkeypatch):
+    docs, tasks = spark.range(1).selectExpr("id as doc_id", "'one two' as text"), []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: tasks.append(run))
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    assert sum(map(len, tasks[0](iter([pa.RecordBatch.from_pydict({"doc_id": [0], "text": ["one two"]})])))) == 2  # 3 ids
+    assert not [x for x in gc.get_objects() if isinstance(x, packing.WordEncoder)]
+
+
 def test_languages_of_held_out_documents(spark, data_root, odd_docs, no_docs):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("test", id_remainder(3) == 1)
     model = language.fit_language_model(docs.where("not test"))
